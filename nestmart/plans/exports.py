@@ -54,23 +54,19 @@ def _asc_nulls_first(c: Column):
     return (c, lambda x: x.asc_nulls_first())
 
 
-def export_category_gaps_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The category gap mart as CSV, most creatures first."""
-    c = catalogue(spark, root)
-    mart = marts.category_rank_gaps_of(c)
+def category_gaps_csv(mart: DataFrame, path: str) -> DataFrame:
+    """Category gap mart rows as CSV lines, most creatures first, then by name."""
     return write_csv_export(
         mart,
         "CATEGORY_NAME,ENTITY_COUNT,NEXT_DIFF,PREV_DIFF",
         [F.col("category_name"), F.col("entity_count"), F.col("next_diff"), F.col("prev_diff")],
         [_desc(F.col("entity_count")), _asc_nulls_last(F.col("category_name"))],
-        c.workspace.export("category_rank_gaps"),
+        path,
     )
 
 
-def export_tag_gaps_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The tag gap mart as CSV, most creatures first; the nameless row starts with a comma."""
-    c = catalogue(spark, root)
-    mart = marts.tag_row_gaps_of(c)
+def tag_gaps_csv(mart: DataFrame, path: str) -> DataFrame:
+    """Tag gap mart rows as CSV lines; the nameless row starts with a comma."""
     return write_csv_export(
         mart,
         "TAG_NAME,ENTITY_COUNT,NEXT_DIFF,PREV_DIFF",
@@ -79,30 +75,48 @@ def export_tag_gaps_csv(spark: SparkSession, root: str) -> DataFrame:
             _desc(F.col("entity_count")), _asc_nulls_last(F.col("tag_name")),
             _asc_nulls_first(F.col("next_diff")), _asc_nulls_first(F.col("prev_diff")),
         ],
-        c.workspace.export("tag_row_gaps"),
+        path,
     )
 
 
-def export_total_score_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The total score mart as CSV, highest score first."""
-    c = catalogue(spark, root)
-    mart = marts.total_scores(c)
+def total_score_csv(mart: DataFrame, path: str) -> DataFrame:
+    """Total score mart rows as CSV lines, highest score first."""
     return write_csv_export(
         mart,
         "ENTITY_NAME,RATING",
         [F.col("entity_name"), F.col("rating")],
         [_desc(F.col("rating")), _asc_nulls_last(F.col("entity_name"))],
-        c.workspace.export("entity_total_score"),
+        path,
     )
 
 
-def export_category_by_era_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The category-by-era cross-tab as CSV; the header names the eras in id order."""
-    c = catalogue(spark, root)
-    mart = marts.category_by_era_of(c)
+def category_by_era_csv(mart: DataFrame, path: str) -> DataFrame:
+    """Cross-tab rows as CSV lines; the header names the era columns in their order."""
     eras = mart.columns[1:]
     header = ",".join(["CATEGORY_NAME", *eras])
     fields = [F.col("category_name"), *[F.col(f"`{e}`") for e in eras]]
-    return write_csv_export(
-        mart, header, fields, [_asc_nulls_last(F.col("category_name"))], c.workspace.export("category_by_era")
-    )
+    return write_csv_export(mart, header, fields, [_asc_nulls_last(F.col("category_name"))], path)
+
+
+def export_category_gaps_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The category gap mart as one CSV file with a header, nulls as empty fields."""
+    c = catalogue(spark, root)
+    return category_gaps_csv(marts.category_rank_gaps_of(c), c.workspace.export("category_rank_gaps"))
+
+
+def export_tag_gaps_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The tag gap mart as one CSV file with a header, nulls as empty fields."""
+    c = catalogue(spark, root)
+    return tag_gaps_csv(marts.tag_row_gaps_of(c), c.workspace.export("tag_row_gaps"))
+
+
+def export_total_score_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The total score mart as one CSV file, highest score first."""
+    c = catalogue(spark, root)
+    return total_score_csv(marts.total_scores(c), c.workspace.export("entity_total_score"))
+
+
+def export_category_by_era_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The category-by-era cross-tab as one CSV file whose header carries the era names."""
+    c = catalogue(spark, root)
+    return category_by_era_csv(marts.category_by_era_of(c), c.workspace.export("category_by_era"))

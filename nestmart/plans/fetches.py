@@ -15,7 +15,7 @@ from nestmart.operators.sequence import previous_within
 from nestmart.operators.topk import top_k
 from nestmart.plans.catalogue import CONTENT_COLUMNS, staged_resource
 from nestmart.plans.session import catalogue
-from nestmart.sources.tables import read_table, write_table
+from nestmart.sources.tables import read_table, read_table_or_empty, write_table
 
 _CREATURE_COLUMNS = [
     "file_name", "line_no", "entity_id", "fetched_at", "entity_name", "family_id",
@@ -180,33 +180,30 @@ def route_by_url(spark: SparkSession, root: str) -> DataFrame:
     return routed.groupBy("source", "resource", "kind").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return read_table(spark, path)
-    except Exception:  # the table has not been written yet
-        return spark.createDataFrame([], schema)
-
-
 STAGED_SCHEMA = (
-    "resource string, file_name string, line_no int, payload string,"
-    " copied_at timestamp, copied_by string"
+    "resource string, file_name string, line_no int, url string, fetched_at timestamp,"
+    " status int, payload string, copied_at timestamp, copied_by string"
 )
+STAGED_COLUMNS = ["resource", "file_name", "line_no", "payload", "copied_at", "copied_by"]
 
 
 def stage_files(spark: SparkSession, rows: DataFrame, staging_root: str) -> DataFrame:
     """Append landed rows to one staging table per resource, never loading a file twice.
 
-    ``rows`` has ``file_name, line_no, body``.  Files that match no landing pattern are
-    skipped; files whose name is already staged are left out whole; repeated lines are
-    staged once.  Returns the rows appended by this load.
+    ``rows`` has ``file_name, line_no, url, fetched_at, status, body``.  Files that match no
+    landing pattern are skipped; files whose name is already staged are left out whole;
+    repeated lines are staged once.  The payload is the body unchanged; the fetch columns
+    ride along so that later merges can order and validate the rows.  Returns the rows
+    appended by this load.
     """
     routed = rows.select(
-        staged_resource(F.col("file_name")).alias("resource"), "file_name", "line_no", F.col("body").alias("payload")
+        staged_resource(F.col("file_name")).alias("resource"), "file_name", "line_no", "url", "fetched_at",
+        "status", F.col("body").alias("payload"),
     ).filter(F.col("resource").isNotNull())
-    loaded = _existing(spark, staging_root, STAGED_SCHEMA).select("file_name").distinct()
+    loaded = read_table_or_empty(spark, staging_root, STAGED_SCHEMA).select("file_name").distinct()
     fresh = routed.join(loaded, "file_name", "left_anti").dropDuplicates(["file_name", "line_no"])
     stamped = fresh.select(
-        "resource", "file_name", "line_no", "payload",
+        "resource", "file_name", "line_no", "url", "fetched_at", "status", "payload",
         F.current_timestamp().alias("copied_at"), F.current_user().alias("copied_by"),
     )
     stamped.write.mode("append").partitionBy("resource").parquet(staging_root)
@@ -216,13 +213,11 @@ def stage_files(spark: SparkSession, rows: DataFrame, staging_root: str) -> Data
 def stage_documents(spark: SparkSession, root: str) -> DataFrame:
     """Load the landed creature and era files into their staging tables by file pattern."""
     c = catalogue(spark, root)
-    rows = c.raw("creature_fetches").select("file_name", "line_no", "body").unionByName(
-        c.raw("generation_fetches").select("file_name", "line_no", "body")
-    )
+    cols = ["file_name", "line_no", "url", "fetched_at", "status", "body"]
+    rows = c.raw("creature_fetches").select(*cols).unionByName(c.raw("generation_fetches").select(*cols))
     staging_root = c.workspace.table("staging")
     stage_files(spark, rows, staging_root)
-    staged = read_table(spark, staging_root)
-    return staged.select("resource", "file_name", "line_no", "payload", "copied_at", "copied_by")
+    return read_table(spark, staging_root).select(*STAGED_COLUMNS)
 
 
 __all__ = [
@@ -238,5 +233,6 @@ __all__ = [
     "most_refetched_creatures",
     "route_by_url",
     "stage_files",
+    "STAGED_SCHEMA",
     "stage_documents",
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,6 +28,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one with ``schema`` when nothing was written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err).lower():
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` under ``name`` and return the scan of that name."""
     df.createOrReplaceTempView(name)

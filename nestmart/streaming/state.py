@@ -1,0 +1,61 @@
+"""Snapshots written by streaming micro-batches, with a commit log naming the newest.
+
+A micro-batch may run again after a failure, so a batch never overwrites anything: each
+attempt writes its snapshot to a new folder and then appends one commit row per table.
+Readers take the newest committed snapshot.  Because every merge in this package is
+idempotent (latest-wins by fetch position), replaying a batch on top of its own result
+changes nothing.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from nestmart.sources.tables import read_table_or_empty
+
+COMMIT_SCHEMA = "batch_id bigint, table_name string, path string, committed_at timestamp"
+
+
+class SnapshotLog:
+    """Committed snapshots of named tables below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.commits = posixpath.join(self.root, "_commits")
+
+    def latest_paths(self) -> dict[str, str]:
+        """Newest committed snapshot path of each table (one small row per table).
+
+        A table whose newest commit has an empty path is left out: it was emptied.
+        """
+        log = read_table_or_empty(self.spark, self.commits, COMMIT_SCHEMA)
+        newest = log.groupBy("table_name").agg(
+            F.max_by("path", F.struct("batch_id", "committed_at")).alias("path")
+        )
+        return {r["table_name"]: r["path"] for r in newest.collect() if r["path"]}
+
+    def read(self, table: str, schema: str) -> DataFrame:
+        path = self.latest_paths().get(table)
+        if path is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def write(self, batch_id: int, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write a snapshot to a folder no other attempt uses and return its path."""
+        path = posixpath.join(self.root, table, f"batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return path
+
+    def record(self, batch_id: int, paths: dict[str, str]) -> None:
+        """Make the written snapshots the newest ones."""
+        rows = [(int(batch_id), name, path) for name, path in paths.items()]
+        log = self.spark.createDataFrame(rows, "batch_id bigint, table_name string, path string")
+        log.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self.commits)
