@@ -404,3 +404,154 @@ __all__ = [
     "is_json_object",
     "staged_resource",
 ]
+
+
+# -- Reference SQL (DuckDB) ---------------------------------------------------------------
+# The same relations stated in SQL over the raw tables, as an independent check of the
+# DataFrame jobs.  A body written with single quotes is turned into JSON by swapping the
+# quotes that sit next to JSON punctuation (in such bodies, strings holding an apostrophe
+# keep double quotes).
+
+def sql_json(col: str) -> str:
+    """DuckDB expression: the body as JSON, NULL when it is not valid JSON text."""
+    swapped = (
+        f"regexp_replace(regexp_replace({col}, '([\\[{{,:]\\s*)''', '\\1\"', 'g'),"
+        f" '''(\\s*[\\]}},:])', '\"\\1', 'g')"
+    )
+    # An apostrophe between word characters outside double-quoted strings breaks the body.
+    broken = f"regexp_matches(regexp_replace({col}, '\"[^\"]*\"', '\"\"', 'g'), '\\w''\\w')"
+    return (
+        f"TRY_CAST(CASE WHEN {col} LIKE '{{''%' THEN (CASE WHEN {broken} THEN NULL ELSE {swapped} END)"
+        f" ELSE {col} END AS JSON)"
+    )
+
+
+def sql_id(expr: str) -> str:
+    """DuckDB expression: the URL's last numeric path segment as BIGINT, else NULL."""
+    return f"TRY_CAST(NULLIF(regexp_extract({expr}, '/([0-9]+)/*(?:[?#].*)?$', 1), '') AS BIGINT)"
+
+
+def sql_resource(expr: str) -> str:
+    return f"NULLIF(regexp_extract({expr}, '/api/v2/([^/?#]+)', 1), '')"
+
+
+CREATURE_CTES_SQL = f"""
+cf_parsed AS (
+    SELECT file_name, line_no, url, fetched_at, status, body,
+           {sql_id('url')} AS entity_id,
+           {sql_json('body')} AS j
+    FROM creature_fetches
+),
+cf_checked AS (
+    SELECT *,
+        CASE
+            WHEN NOT ends_with(file_name, '.jsonl') THEN 'partial_file'
+            WHEN entity_id IS NULL THEN 'no_id'
+            WHEN status IS NULL OR status <> 200 THEN 'http_error'
+            WHEN body IS NULL THEN 'no_body'
+            WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'unparsable'
+            WHEN json_type(j, '$.name') IS NULL OR json_type(j, '$.name') = 'NULL' THEN 'no_name'
+        END AS reason
+    FROM cf_parsed
+),
+cf_trim_all AS (
+    SELECT file_name, line_no, entity_id, fetched_at,
+        j->>'$.name' AS entity_name,
+        {sql_id("j->>'$.species.url'")} AS family_id,
+        COALESCE(list_transform(CAST(j->'$.moves' AS JSON[]), lambda m: {sql_id("m->>'$.move.url'")}), []::BIGINT[]) AS tag_ids,
+        COALESCE(list_transform(CAST(j->'$.types' AS JSON[]), lambda t: {sql_id("t->>'$.type.url'")}), []::BIGINT[]) AS category_ids,
+        COALESCE(list_transform(CAST(j->'$.stats' AS JSON[]), lambda s: {{
+            'metric_id': {sql_id("s->>'$.stat.url'")},
+            'metric_name': s->>'$.stat.name',
+            'value': TRY_CAST(s->>'$.base_stat' AS BIGINT)}}), []) AS metrics,
+        COALESCE(list_transform(CAST(j->'$.past_types' AS JSON[]), lambda h: {{
+            'era_id': {sql_id("h->>'$.generation.url'")},
+            'category_ids': COALESCE(list_transform(CAST(h->'$.types' AS JSON[]), lambda t: {sql_id("t->>'$.type.url'")}), []::BIGINT[])}}), []) AS history
+    FROM cf_checked WHERE reason IS NULL
+),
+cf_trim AS (
+    SELECT * FROM cf_trim_all
+    QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY fetched_at) = 1
+),
+cf_current AS (
+    SELECT * FROM cf_trim
+    QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY fetched_at DESC, file_name DESC, line_no DESC) = 1
+)"""
+
+GENERATION_CTES_SQL = f"""
+gf_parsed AS (
+    SELECT file_name, line_no, url, fetched_at, status, body, {sql_json('body')} AS j
+    FROM generation_fetches
+),
+gf_trim AS (
+    SELECT file_name, line_no, {sql_id('url')} AS era_id, fetched_at, j->>'$.name' AS era_name,
+        COALESCE(list_transform(CAST(j->'$.member_species' AS JSON[]), lambda s: {{
+            'family_id': {sql_id("s->>'$.url'")}, 'family_name': s->>'$.name'}}), []) AS families
+    FROM gf_parsed
+    WHERE ends_with(file_name, '.jsonl') AND status = 200 AND body IS NOT NULL
+      AND j IS NOT NULL AND json_type(j) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY fetched_at) = 1
+),
+gf_current AS (
+    SELECT * FROM gf_trim
+    QUALIFY row_number() OVER (PARTITION BY era_id ORDER BY fetched_at DESC, file_name DESC, line_no DESC) = 1
+)"""
+
+LISTING_CTES_SQL = f"""
+lf_parsed AS (
+    SELECT page_url, fetched_at, status, body, {sql_json('body')} AS j, {sql_resource('page_url')} AS resource
+    FROM listing_fetches
+),
+lf_ok AS (
+    SELECT * FROM lf_parsed
+    WHERE status = 200 AND body IS NOT NULL AND j IS NOT NULL AND json_type(j) = 'OBJECT'
+),
+name_lists AS (
+    SELECT resource, {sql_id("e->>'$.url'")} AS id, e->>'$.name' AS name
+    FROM (
+        SELECT resource, unnest(CAST(j->'$.results' AS JSON[])) AS e FROM lf_ok
+        WHERE resource IN ('type', 'move')
+        QUALIFY row_number() OVER (PARTITION BY resource ORDER BY fetched_at DESC, page_url DESC) = 1
+    )
+)"""
+
+STAR_CTES_SQL = f"""
+{CREATURE_CTES_SQL},
+{GENERATION_CTES_SQL},
+{LISTING_CTES_SQL},
+dim_era AS (SELECT era_id, era_name FROM gf_current),
+dim_family AS (
+    SELECT f.family_id, f.family_name FROM (SELECT unnest(families) AS f FROM gf_current)
+),
+dim_tag AS (SELECT id AS tag_id, name AS tag_name FROM name_lists WHERE resource = 'move'),
+dim_category AS (SELECT id AS category_id, name AS category_name FROM name_lists WHERE resource = 'type'),
+dim_entity AS (SELECT entity_id, entity_name FROM cf_current),
+dim_metric AS (
+    SELECT DISTINCT m.metric_id, m.metric_name FROM (SELECT unnest(metrics) AS m FROM cf_current)
+),
+bridge_era_family AS (
+    SELECT era_id, f.family_id FROM (SELECT era_id, unnest(families) AS f FROM gf_current)
+),
+bridge_entity_family AS (SELECT entity_id, family_id FROM cf_current),
+bridge_entity_tag AS (SELECT entity_id, unnest(tag_ids) AS tag_id FROM cf_current),
+bridge_entity_category AS (SELECT entity_id, unnest(category_ids) AS category_id FROM cf_current),
+bridge_entity_history AS (
+    SELECT entity_id, h.era_id AS past_era_id, unnest(h.category_ids) AS past_category_id
+    FROM (SELECT entity_id, unnest(history) AS h FROM cf_current)
+),
+bridge_entity_metric AS (
+    SELECT entity_id, m.metric_id, m.value FROM (SELECT entity_id, unnest(metrics) AS m FROM cf_current)
+),
+spine AS (
+    SELECT ef.entity_id, ef.family_id, ea.era_id
+    FROM bridge_entity_family ef FULL JOIN bridge_era_family ea ON ef.family_id = ea.family_id
+),
+wide_fact AS (
+    SELECT s.entity_id, s.family_id, s.era_id, t.tag_id, c.category_id, h.past_category_id, h.past_era_id,
+           m.metric_id, m.value AS metric_value
+    FROM spine s
+    LEFT JOIN bridge_entity_tag t ON t.entity_id = s.entity_id
+    LEFT JOIN bridge_entity_category c ON c.entity_id = s.entity_id
+    LEFT JOIN bridge_entity_history h ON h.entity_id = s.entity_id
+    LEFT JOIN bridge_entity_metric m ON m.entity_id = s.entity_id
+)"""

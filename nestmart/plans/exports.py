@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from nestmart.functions.csvtext import csv_line
 from nestmart.operators.sequence import number_rows
 from nestmart.plans import marts
+from nestmart.plans.catalogue import STAR_CTES_SQL
 from nestmart.plans.session import catalogue
 from nestmart.workspace import checkpoint_dir
 
@@ -120,3 +121,61 @@ def export_category_by_era_csv(spark: SparkSession, root: str) -> DataFrame:
     """The category-by-era cross-tab as one CSV file whose header carries the era names."""
     c = catalogue(spark, root)
     return category_by_era_csv(marts.category_by_era_of(c), c.workspace.export("category_by_era"))
+
+
+# -- Reference SQL (DuckDB over the raw tables) -------------------------------------------
+
+def _sql_field(expr: str) -> str:
+    text = f"CAST({expr} AS VARCHAR)"
+    quoted = f"'\"' || replace({text}, '\"', '\"\"') || '\"'"
+    return f"COALESCE(CASE WHEN regexp_matches({text}, '[,\"\\r\\n]') THEN {quoted} ELSE {text} END, '')"
+
+
+def _sql_lines(ctes: str, source: str, header: str, fields: list[str], order: str) -> str:
+    line = " || ',' || ".join(_sql_field(f) for f in fields)
+    return f"""WITH {ctes},
+body AS (SELECT {line} AS line, row_number() OVER (ORDER BY {order}) AS n FROM {source})
+SELECT 1 AS line_no, '{header}' AS line
+UNION ALL SELECT CAST(n + 1 AS INTEGER), line FROM body
+"""
+
+
+EXPORT_CATEGORY_GAPS_CSV_SQL = _sql_lines(
+    f"{STAR_CTES_SQL},{marts._CATEGORY_GROUPS_SQL},{marts._CATEGORY_GAPS_SQL}",
+    "cat_gaps", "CATEGORY_NAME,ENTITY_COUNT,NEXT_DIFF,PREV_DIFF",
+    ["category_name", "entity_count", "next_diff", "prev_diff"],
+    "entity_count DESC, category_name ASC NULLS LAST",
+)
+
+EXPORT_TAG_GAPS_CSV_SQL = _sql_lines(
+    f"{STAR_CTES_SQL},{marts._TAG_RANKED_SQL}", "tag_gaps", "TAG_NAME,ENTITY_COUNT,NEXT_DIFF,PREV_DIFF",
+    ["tag_name", "entity_count", "next_diff", "prev_diff"],
+    "entity_count DESC, tag_name ASC NULLS LAST, next_diff ASC NULLS FIRST, prev_diff ASC NULLS FIRST",
+)
+
+EXPORT_TOTAL_SCORE_CSV_SQL = _sql_lines(
+    f"{STAR_CTES_SQL},{marts._SCORES_SQL}", "scores", "ENTITY_NAME,RATING", ["entity_name", "rating"],
+    "rating DESC NULLS LAST, entity_name ASC NULLS LAST",
+)
+
+EXPORT_CATEGORY_BY_ERA_CSV_SQL = f"""WITH {STAR_CTES_SQL},{marts._ASSIGNMENTS_SQL},
+eras AS (SELECT DISTINCT era_id, era_name FROM dim_era),
+named AS (
+    SELECT a.entity_id, a.era_id, d.category_name
+    FROM assigned a JOIN dim_era e ON e.era_id = a.era_id JOIN dim_category d ON d.category_id = a.category_id
+),
+cats AS (SELECT DISTINCT category_name FROM named),
+cells AS (
+    SELECT c.category_name, e.era_id,
+        (SELECT count(n.entity_id) FROM named n WHERE n.category_name IS NOT DISTINCT FROM c.category_name
+            AND n.era_id = e.era_id) AS cnt
+    FROM cats c, eras e
+),
+body AS (
+    SELECT category_name, {_sql_field('category_name')} || ',' || string_agg(CAST(cnt AS VARCHAR), ',' ORDER BY era_id) AS line
+    FROM cells GROUP BY category_name
+)
+SELECT 1 AS line_no, 'CATEGORY_NAME,' || (SELECT string_agg(era_name, ',' ORDER BY era_id) FROM eras) AS line
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY category_name ASC NULLS LAST) + 1 AS INTEGER), line FROM body
+"""

@@ -13,7 +13,15 @@ from nestmart.functions.jsontext import is_json_object
 from nestmart.functions.urls import is_listing_url, last_numeric_id, resource_of
 from nestmart.operators.sequence import previous_within
 from nestmart.operators.topk import top_k
-from nestmart.plans.catalogue import CONTENT_COLUMNS, staged_resource
+from nestmart.plans.catalogue import (
+    CONTENT_COLUMNS,
+    CREATURE_CTES_SQL,
+    GENERATION_CTES_SQL,
+    sql_id,
+    sql_json,
+    sql_resource,
+    staged_resource,
+)
 from nestmart.plans.session import catalogue
 from nestmart.sources.tables import read_table, read_table_or_empty, write_table
 
@@ -236,3 +244,128 @@ __all__ = [
     "STAGED_SCHEMA",
     "stage_documents",
 ]
+
+
+# -- Reference SQL (DuckDB over the raw tables) -------------------------------------------
+
+DEDUPE_REPEATED_LOADS_SQL = """
+SELECT file_name, line_no, url, fetched_at, status, body
+FROM creature_fetches
+WHERE ends_with(file_name, '.jsonl')
+QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY fetched_at) = 1
+"""
+
+QUARANTINE_BAD_FETCHES_SQL = f"""
+WITH {CREATURE_CTES_SQL}
+SELECT DISTINCT file_name, line_no, url, reason FROM cf_checked WHERE reason IS NOT NULL
+"""
+
+TRIM_CREATURE_DOCUMENTS_SQL = f"""
+WITH {CREATURE_CTES_SQL}
+SELECT file_name, line_no, entity_id, fetched_at, entity_name, family_id, tag_ids, category_ids, metrics, history
+FROM cf_trim
+"""
+
+CURRENT_CREATURES_SQL = f"""
+WITH {CREATURE_CTES_SQL}
+SELECT entity_id, fetched_at, entity_name, family_id, tag_ids, category_ids, metrics, history
+FROM cf_current
+"""
+
+DOCUMENT_CHANGES_SQL = f"""
+WITH {CREATURE_CTES_SQL},
+ordered AS (
+    SELECT entity_id, fetched_at, len(tag_ids) AS tag_count,
+        {{'n': entity_name, 'f': family_id, 't': tag_ids, 'c': category_ids, 'm': metrics, 'h': history}} AS content,
+        lag({{'n': entity_name, 'f': family_id, 't': tag_ids, 'c': category_ids, 'm': metrics, 'h': history}})
+            OVER (PARTITION BY entity_id ORDER BY fetched_at, file_name, line_no) AS previous,
+        row_number() OVER (PARTITION BY entity_id ORDER BY fetched_at, file_name, line_no) AS n
+    FROM cf_trim
+)
+SELECT entity_id, fetched_at, CASE WHEN n = 1 THEN 'created' ELSE 'changed' END AS change,
+       CAST(tag_count AS INTEGER) AS tag_count
+FROM ordered
+WHERE n = 1 OR content IS DISTINCT FROM previous
+"""
+
+_OUTCOME_SQL = f"""
+    CASE
+        WHEN status IS NULL THEN 'no_response'
+        WHEN status BETWEEN 400 AND 499 THEN 'client_error'
+        WHEN status BETWEEN 500 AND 599 THEN 'server_error'
+        WHEN status = 200 AND {sql_json('body')} IS NOT NULL AND json_type({sql_json('body')}) = 'OBJECT' THEN 'ok'
+        WHEN status = 200 THEN 'bad_body'
+        ELSE 'other'
+    END"""
+
+FETCH_ERROR_SUMMARY_SQL = f"""
+WITH once AS (
+    SELECT * FROM creature_fetches WHERE ends_with(file_name, '.jsonl')
+    QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY fetched_at) = 1
+)
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, {_OUTCOME_SQL} AS outcome,
+       count(*) AS fetches, count(DISTINCT url) AS urls
+FROM once GROUP BY ALL
+"""
+
+CRAWL_BATCH_STATS_SQL = f"""
+WITH flagged AS (
+    SELECT file_name, line_no, fetched_at,
+        status = 200 AND {sql_json('body')} IS NOT NULL AND json_type({sql_json('body')}) = 'OBJECT' AS ok,
+        TRY_CAST(regexp_extract(file_name, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS file_date
+    FROM creature_fetches
+)
+SELECT file_name, any_value(file_date) AS file_date, count(*) AS rows,
+    count(DISTINCT line_no) AS distinct_lines,
+    count(DISTINCT CASE WHEN ok THEN line_no END) AS ok_lines,
+    min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
+    count(DISTINCT CASE WHEN CAST(timezone('UTC', fetched_at) AS DATE) < file_date THEN line_no END) AS late_lines
+FROM flagged GROUP BY file_name
+"""
+
+MOST_REFETCHED_CREATURES_SQL = f"""
+WITH once AS (
+    SELECT * FROM creature_fetches WHERE ends_with(file_name, '.jsonl')
+    QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY fetched_at) = 1
+),
+per AS (
+    SELECT {sql_id('url')} AS entity_id, count(*) AS fetches, max(fetched_at) AS last_fetched
+    FROM once WHERE {sql_id('url')} IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY fetches DESC, entity_id) AS INTEGER) AS position,
+       entity_id, fetches, last_fetched
+FROM per ORDER BY fetches DESC, entity_id LIMIT 10
+"""
+
+ROUTE_BY_URL_SQL = f"""
+WITH urls AS (
+    SELECT 'creature_fetches' AS source, url FROM creature_fetches
+    UNION ALL SELECT 'generation_fetches', url FROM generation_fetches
+    UNION ALL SELECT 'listing_fetches', page_url FROM listing_fetches
+)
+SELECT source, {sql_resource('url')} AS resource,
+    CASE WHEN regexp_matches(url, '/api/v2/[^/?#]+/*([?#].*)?$') THEN 'listing' ELSE 'document' END AS kind,
+    count(*) AS rows
+FROM urls GROUP BY ALL
+"""
+
+STAGE_DOCUMENTS_SQL = """
+SELECT regexp_extract(file_name, '^landing/([^/]+)/dt=[^/]+/[^/]+\\.jsonl$', 1) AS resource,
+       file_name, line_no, body AS payload
+FROM (
+    SELECT file_name, line_no, body FROM creature_fetches
+    UNION ALL SELECT file_name, line_no, body FROM generation_fetches
+)
+WHERE regexp_matches(file_name, '^landing/(creature|generation)/dt=[^/]+/[^/]+\\.jsonl$')
+QUALIFY row_number() OVER (PARTITION BY file_name, line_no) = 1
+"""
+
+TRIM_GENERATION_DOCUMENTS_SQL = f"""
+WITH {GENERATION_CTES_SQL}
+SELECT file_name, line_no, era_id, fetched_at, era_name, families FROM gf_trim
+"""
+
+CURRENT_GENERATIONS_SQL = f"""
+WITH {GENERATION_CTES_SQL}
+SELECT era_id, fetched_at, era_name, families FROM gf_current
+"""

@@ -9,6 +9,7 @@ from nestmart.functions.logtext import format_log_line
 from nestmart.functions.urls import last_numeric_id, strip_query
 from nestmart.operators.latest import latest_by_key
 from nestmart.operators.sequence import walk_chains
+from nestmart.plans.catalogue import CREATURE_CTES_SQL, LISTING_CTES_SQL, sql_id
 from nestmart.plans.session import catalogue
 from nestmart.sources.tables import append_table
 
@@ -126,3 +127,94 @@ def listing_coverage(spark: SparkSession, root: str) -> DataFrame:
     state = F.when(F.col("_current").isNull(), "not_fetched").when(F.col("_listed").isNull(), "not_listed")
     out = j.select(F.coalesce("_listed", "_current").alias("entity_id"), state.alias("state"))
     return out.filter(F.col("state").isNotNull())
+
+
+# -- Reference SQL (DuckDB over the raw tables) -------------------------------------------
+
+LISTING_NAME_LISTS_SQL = f"""
+WITH {LISTING_CTES_SQL}
+SELECT resource, id, name FROM name_lists
+"""
+
+LISTING_WORK_LIST_SQL = f"""
+WITH {LISTING_CTES_SQL},
+creature AS (
+    SELECT *, CAST(timezone('UTC', fetched_at) AS DATE) AS day FROM lf_ok WHERE resource = 'creature'
+),
+crawl AS (
+    SELECT * FROM creature WHERE day = (SELECT max(day) FROM creature)
+    QUALIFY row_number() OVER (PARTITION BY page_url ORDER BY fetched_at DESC) = 1
+),
+generation AS (
+    SELECT * FROM lf_ok WHERE resource = 'generation'
+    QUALIFY row_number() OVER (ORDER BY fetched_at DESC, page_url DESC) = 1
+),
+pages AS (SELECT resource, j FROM crawl UNION ALL SELECT resource, j FROM generation),
+urls AS (SELECT DISTINCT resource, unnest(CAST(j->'$.results' AS JSON[]))->>'$.url' AS url FROM pages)
+SELECT resource, url, {sql_id('url')} AS entity_id FROM urls WHERE url IS NOT NULL
+"""
+
+_DAILY_COUNTS_SQL = f"""
+checks AS (
+    SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, resource, fetched_at, page_url,
+           TRY_CAST(j->>'$.count' AS BIGINT) AS count
+    FROM lf_ok
+    WHERE NOT contains(page_url, 'offset=') AND TRY_CAST(j->>'$.count' AS BIGINT) IS NOT NULL AND resource IS NOT NULL
+),
+daily AS (
+    SELECT day, resource, arg_max(count, (fetched_at, page_url)) AS count, count(*) AS checks
+    FROM checks GROUP BY day, resource
+)"""
+
+DAILY_RESOURCE_COUNT_SQL = f"""
+WITH {LISTING_CTES_SQL}, {_DAILY_COUNTS_SQL}
+SELECT day, resource, count, checks FROM daily
+"""
+
+RESOURCE_COUNT_CHANGES_SQL = f"""
+WITH {LISTING_CTES_SQL}, {_DAILY_COUNTS_SQL},
+prev AS (SELECT *, lag(count) OVER (PARTITION BY resource ORDER BY day) AS previous_count FROM daily)
+SELECT resource, day, previous_count, count FROM prev
+WHERE previous_count IS NOT NULL AND previous_count <> count
+"""
+
+FORMAT_RUN_LOG_SQL = f"""
+WITH {LISTING_CTES_SQL}
+SELECT fetched_at, page_url,
+    '[' || strftime(timezone('UTC', fetched_at), '%d-%m-%Y %H:%M:%S') || ': INFO] Got '
+        || COALESCE(json_array_length(j, '$.results'), 0)
+        || CASE WHEN resource = 'generation' THEN ' urls from ' ELSE ' names from ' END
+        || regexp_replace(page_url, '[?#].*$', '') AS line
+FROM lf_ok WHERE resource IN ('generation', 'type', 'move')
+"""
+
+LISTING_COVERAGE_SQL = f"""
+WITH {CREATURE_CTES_SQL}, work AS ({LISTING_WORK_LIST_SQL}),
+listed AS (SELECT DISTINCT entity_id FROM work WHERE resource = 'creature' AND entity_id IS NOT NULL),
+current_ids AS (SELECT entity_id FROM cf_current)
+SELECT COALESCE(l.entity_id, c.entity_id) AS entity_id,
+       CASE WHEN c.entity_id IS NULL THEN 'not_fetched' ELSE 'not_listed' END AS state
+FROM listed l FULL JOIN current_ids c ON l.entity_id = c.entity_id
+WHERE l.entity_id IS NULL OR c.entity_id IS NULL
+"""
+
+LISTING_PAGE_CHAIN_SQL = f"""
+WITH RECURSIVE {LISTING_CTES_SQL},
+pages AS (
+    SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS crawl_day, page_url,
+           j->>'$.next' AS next_url, j->>'$.previous' AS previous_url,
+           CAST(COALESCE(json_array_length(j, '$.results'), 0) AS INTEGER) AS results
+    FROM lf_ok
+    WHERE regexp_extract(page_url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) = '/api/v2/creature/'
+    QUALIFY row_number() OVER (PARTITION BY CAST(timezone('UTC', fetched_at) AS DATE), page_url ORDER BY fetched_at DESC) = 1
+),
+walk AS (
+    SELECT crawl_day, page_url, page_url AS chain_start, 1 AS position, next_url FROM pages WHERE previous_url IS NULL
+    UNION ALL
+    SELECT p.crawl_day, p.page_url, w.chain_start, w.position + 1, p.next_url
+    FROM walk w JOIN pages p ON p.crawl_day = w.crawl_day AND p.page_url = w.next_url AND p.previous_url IS NOT NULL
+    WHERE w.position < 100000
+)
+SELECT p.crawl_day, p.page_url, w.chain_start, CAST(w.position AS INTEGER) AS position, p.next_url, p.results
+FROM pages p LEFT JOIN walk w ON w.crawl_day = p.crawl_day AND w.page_url = p.page_url
+"""

@@ -14,7 +14,7 @@ from nestmart.operators.approx import approx_distinct_per_group
 from nestmart.operators.gaps import adjacent_row_gaps, distinct_value_gaps
 from nestmart.operators.pivot import pivot_by_dimension
 from nestmart.operators.topk import top_k
-from nestmart.plans.catalogue import Catalogue
+from nestmart.plans.catalogue import STAR_CTES_SQL, Catalogue
 from nestmart.plans.session import catalogue
 from nestmart.sources.tables import publish_view
 
@@ -228,3 +228,129 @@ def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
         F.inline(F.arrays_zip(F.array(*[F.lit(x) for x in QUANTILES]).alias("quantile"), F.col("_q").alias("rating")))
     )
     return pairs.select(F.col("quantile").cast("double"), F.col("rating").cast("bigint"))
+
+
+# -- Reference SQL (DuckDB over the raw tables) -------------------------------------------
+# Stated directly on the fan-out fact, as the marts are defined, so they also check that the
+# narrow facts used above give the same distinct rows.
+
+_CATEGORY_GROUPS_SQL = """
+cat_pairs AS (SELECT DISTINCT entity_id, category_id FROM wide_fact),
+cat_members AS (SELECT DISTINCT category_id AS gid, category_name AS name FROM dim_category),
+cat_counted AS (
+    SELECT m.gid, count(p.entity_id) AS entity_count
+    FROM cat_pairs p LEFT JOIN (SELECT DISTINCT gid FROM cat_members) m ON p.category_id = m.gid
+    GROUP BY m.gid
+),
+cat_groups AS (
+    SELECT m.gid, m.name, COALESCE(c.entity_count, 0) AS entity_count
+    FROM cat_members m LEFT JOIN cat_counted c ON c.gid = m.gid
+    UNION ALL SELECT NULL, NULL, entity_count FROM cat_counted WHERE gid IS NULL
+)"""
+
+_CATEGORY_GAPS_SQL = """
+cat_values AS (SELECT DISTINCT entity_count AS v FROM cat_groups),
+cat_nb AS (SELECT v, lead(v) OVER (ORDER BY v) AS higher, lag(v) OVER (ORDER BY v) AS lower FROM cat_values),
+cat_gaps AS (
+    SELECT DISTINCT g.name AS category_name, g.entity_count, cat_nb.higher - g.entity_count AS next_diff,
+           g.entity_count - cat_nb.lower AS prev_diff
+    FROM cat_groups g JOIN cat_nb ON cat_nb.v = g.entity_count
+)"""
+
+CATEGORY_RANK_GAPS_SQL = f"""WITH {STAR_CTES_SQL},{_CATEGORY_GROUPS_SQL},{_CATEGORY_GAPS_SQL}
+SELECT category_name, entity_count, next_diff, prev_diff FROM cat_gaps
+"""
+
+_TAG_RANKED_SQL = """
+tag_pairs AS (SELECT DISTINCT entity_id, tag_id FROM wide_fact),
+tag_members AS (SELECT DISTINCT tag_id AS gid, tag_name AS name FROM dim_tag),
+tag_counted AS (
+    SELECT m.gid, count(p.entity_id) AS entity_count
+    FROM tag_pairs p LEFT JOIN (SELECT DISTINCT gid FROM tag_members) m ON p.tag_id = m.gid
+    GROUP BY m.gid
+),
+tag_groups AS (
+    SELECT m.gid, m.name, COALESCE(c.entity_count, 0) AS entity_count
+    FROM tag_members m LEFT JOIN tag_counted c ON c.gid = m.gid
+    UNION ALL SELECT NULL, NULL, entity_count FROM tag_counted WHERE gid IS NULL
+),
+tag_ranked AS (
+    SELECT name AS tag_name, entity_count,
+        lag(entity_count) OVER w - entity_count AS next_diff,
+        entity_count - lead(entity_count) OVER w AS prev_diff
+    FROM tag_groups
+    WINDOW w AS (ORDER BY entity_count DESC, name ASC NULLS LAST, gid ASC NULLS LAST)
+),
+tag_gaps AS (SELECT * FROM tag_ranked WHERE entity_count > 0)"""
+
+TAG_ROW_GAPS_SQL = f"""WITH {STAR_CTES_SQL},{_TAG_RANKED_SQL}
+SELECT tag_name, entity_count, next_diff, prev_diff FROM tag_gaps
+"""
+
+TOP_TAGS_SQL = f"""WITH {STAR_CTES_SQL},{_TAG_RANKED_SQL}
+SELECT CAST(row_number() OVER (ORDER BY entity_count DESC, tag_name ASC NULLS LAST, next_diff ASC NULLS FIRST) AS INTEGER)
+           AS position, tag_name, entity_count, next_diff, prev_diff
+FROM tag_gaps ORDER BY position LIMIT 10
+"""
+
+_SCORES_SQL = """
+triples AS (SELECT DISTINCT entity_id, metric_id, metric_value FROM wide_fact),
+scores AS (
+    SELECT t.entity_id, d.entity_name, sum(t.metric_value) AS rating
+    FROM triples t LEFT JOIN dim_entity d ON d.entity_id = t.entity_id
+    GROUP BY t.entity_id, d.entity_name
+)"""
+
+ENTITY_TOTAL_SCORE_SQL = f"""WITH {STAR_CTES_SQL},{_SCORES_SQL}
+SELECT entity_name, CAST(rating AS BIGINT) AS rating FROM scores
+"""
+
+TOP_RATED_CREATURES_SQL = f"""WITH {STAR_CTES_SQL},{_SCORES_SQL}
+SELECT CAST(row_number() OVER (ORDER BY rating DESC NULLS LAST, entity_name ASC NULLS LAST, entity_id) AS INTEGER)
+           AS position, entity_id, entity_name, CAST(rating AS BIGINT) AS rating
+FROM scores ORDER BY position LIMIT 10
+"""
+
+_ASSIGNMENTS_SQL = """
+facts AS (SELECT DISTINCT entity_id, era_id AS g, category_id AS c, past_era_id AS p, past_category_id AS q FROM wide_fact),
+assigned AS (
+    SELECT entity_id, CASE WHEN q IS NOT NULL THEN p + 1 ELSE g END AS era_id, c AS category_id FROM facts
+    UNION
+    SELECT entity_id, g, q FROM facts WHERE q IS NOT NULL AND p IS NOT NULL AND g IS NOT NULL AND p <> g
+)"""
+
+EFFECTIVE_ASSIGNMENTS_SQL = f"""WITH {STAR_CTES_SQL},{_ASSIGNMENTS_SQL}
+SELECT entity_id, era_id, category_id FROM assigned
+"""
+
+TAG_COUNTS_BY_DEBUT_ERA_SQL = f"""WITH {STAR_CTES_SQL},
+triples AS (
+    SELECT DISTINCT entity_id, tag_id, era_id FROM wide_fact
+    WHERE entity_id IS NOT NULL AND tag_id IS NOT NULL AND era_id IS NOT NULL
+)
+SELECT t.tag_id, d.tag_name, t.era_id, e.era_name, count(DISTINCT t.entity_id) AS creatures
+FROM triples t JOIN dim_tag d ON d.tag_id = t.tag_id JOIN dim_era e ON e.era_id = t.era_id
+GROUP BY ALL
+"""
+
+CATEGORY_HISTORY_CHANGES_SQL = f"""WITH {STAR_CTES_SQL}
+SELECT DISTINCT h.entity_id, h.past_era_id, h.past_category_id AS lost_category_id
+FROM bridge_entity_history h
+WHERE NOT EXISTS (
+    SELECT 1 FROM bridge_entity_category c WHERE c.entity_id = h.entity_id AND c.category_id = h.past_category_id
+)
+"""
+
+ENTITY_PROFILE_SQL = f"""WITH {STAR_CTES_SQL},
+fam_eras AS (
+    SELECT family_id, list_sort(list(DISTINCT era_id) FILTER (WHERE era_id IS NOT NULL)) AS era_ids
+    FROM bridge_era_family GROUP BY family_id
+)
+SELECT c.entity_id, c.entity_name, c.family_id,
+    COALESCE(f.era_ids, []::BIGINT[]) AS era_ids,
+    list_sort(list_distinct(list_filter(c.category_ids, lambda x: x IS NOT NULL))) AS category_ids,
+    CAST(len(list_distinct(list_filter(c.tag_ids, lambda x: x IS NOT NULL))) AS BIGINT) AS distinct_tags,
+    (SELECT CAST(sum(v) AS BIGINT) FROM (
+        SELECT DISTINCT m.metric_id AS i, m.value AS v FROM (SELECT unnest(c.metrics) AS m))) AS rating
+FROM cf_current c LEFT JOIN fam_eras f ON f.family_id = c.family_id
+"""

@@ -115,3 +115,62 @@ def crawl_run_durations(spark: SparkSession, root: str) -> DataFrame:
     c = catalogue(spark, root)
     parsed, _ = parse_lines(c.raw("crawl_log").select("file_name", "line_no", "line").distinct())
     return run_durations(parsed)
+
+
+# -- Reference SQL (DuckDB over the raw tables) -------------------------------------------
+
+_RECORDS_SQL = r"""
+lines AS (SELECT DISTINCT file_name, line_no, line FROM crawl_log WHERE trim(line) <> ''),
+kinds AS (
+    SELECT *,
+        CASE
+            WHEN regexp_matches(line, '^\[(\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}): ([A-Z]+)\] (.*)$')
+                 AND try_strptime(regexp_extract(line, '^\[(\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2})', 1), '%d-%m-%Y %H:%M:%S') IS NOT NULL
+                THEN 'record'
+            WHEN starts_with(line, '[') THEN 'malformed'
+            ELSE 'continuation'
+        END AS kind
+    FROM lines
+),
+anchored AS (
+    SELECT *,
+        last_value(CASE WHEN kind <> 'continuation' THEN line_no END IGNORE NULLS)
+            OVER (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS anchor_no,
+        last_value(CASE WHEN kind <> 'continuation' THEN kind END IGNORE NULLS)
+            OVER (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS anchor_kind
+    FROM kinds
+),
+records AS (
+    SELECT r.file_name, r.line_no,
+        timezone('UTC', strptime(regexp_extract(r.line, '^\[(\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2})', 1), '%d-%m-%Y %H:%M:%S')) AS ts,
+        regexp_extract(r.line, '^\[[^\]]*: ([A-Z]+)\] ', 1) AS level,
+        regexp_extract(r.line, '^\[(\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}): ([A-Z]+)\] (.*)$', 3)
+            || COALESCE((SELECT string_agg(chr(10) || c.line, '' ORDER BY c.line_no) FROM anchored c
+                         WHERE c.file_name = r.file_name AND c.kind = 'continuation'
+                           AND c.anchor_kind = 'record' AND c.anchor_no = r.line_no), '') AS message
+    FROM kinds r WHERE r.kind = 'record'
+)"""
+
+PARSE_RUN_LOG_SQL = f"""WITH {_RECORDS_SQL}
+SELECT file_name, line_no, ts, level, message FROM records
+"""
+
+CRAWL_RUN_DURATIONS_SQL = f"""WITH {_RECORDS_SQL},
+starts AS (
+    SELECT file_name, line_no, ts, CAST(regexp_extract(message, '^Start getting content for (\\d+) urls$', 1) AS BIGINT) AS urls
+    FROM records WHERE regexp_matches(message, '^Start getting content for (\\d+) urls$')
+    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) = 1
+),
+finishes AS (
+    SELECT s.file_name, min_by(r.ts, r.line_no) AS finished
+    FROM starts s JOIN records r ON r.file_name = s.file_name AND r.line_no > s.line_no
+        AND starts_with(r.message, 'Finish getting content.')
+    GROUP BY s.file_name
+),
+failures AS (
+    SELECT file_name, count(*) AS failures FROM records WHERE level IN ('WARNING', 'ERROR') GROUP BY file_name
+)
+SELECT s.file_name, s.urls, s.ts AS started, f.finished,
+    CAST(epoch(f.finished) - epoch(s.ts) AS BIGINT) AS seconds, COALESCE(x.failures, 0) AS failures
+FROM starts s LEFT JOIN finishes f ON f.file_name = s.file_name LEFT JOIN failures x ON x.file_name = s.file_name
+"""

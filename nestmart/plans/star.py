@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmart.operators.checks import key_violations
-from nestmart.plans.catalogue import Catalogue
+from nestmart.plans.catalogue import STAR_CTES_SQL, Catalogue
 from nestmart.plans.session import catalogue
 from nestmart.sources.tables import write_table
 
@@ -170,3 +170,86 @@ def family_era_conflicts(spark: SparkSession, root: str) -> DataFrame:
     creatures = c.bridge_entity_family.groupBy("family_id").agg(F.count(F.lit(1)).alias("creatures"))
     out = eras.join(creatures, "family_id", "left")
     return out.select("family_id", "era_ids", F.coalesce("creatures", F.lit(0)).cast("bigint").alias("creatures"))
+
+
+# -- Reference SQL (DuckDB over the raw tables) -------------------------------------------
+
+def _over_star(select: str) -> str:
+    return f"WITH {STAR_CTES_SQL}\n{select}"
+
+
+DIM_ERA_SQL = _over_star("SELECT era_id, era_name FROM dim_era")
+DIM_FAMILY_SQL = _over_star("SELECT family_id, family_name FROM dim_family")
+DIM_TAG_SQL = _over_star("SELECT tag_id, tag_name FROM dim_tag")
+DIM_CATEGORY_SQL = _over_star("SELECT category_id, category_name FROM dim_category")
+DIM_ENTITY_SQL = _over_star("SELECT entity_id, entity_name FROM dim_entity")
+DIM_METRIC_SQL = _over_star("SELECT metric_id, metric_name FROM dim_metric")
+BRIDGE_ERA_FAMILY_SQL = _over_star("SELECT era_id, family_id FROM bridge_era_family")
+BRIDGE_ENTITY_FAMILY_SQL = _over_star("SELECT entity_id, family_id FROM bridge_entity_family")
+BRIDGE_ENTITY_TAG_SQL = _over_star("SELECT entity_id, tag_id FROM bridge_entity_tag")
+BRIDGE_ENTITY_CATEGORY_SQL = _over_star("SELECT entity_id, category_id FROM bridge_entity_category")
+BRIDGE_ENTITY_HISTORY_SQL = _over_star("SELECT entity_id, past_era_id, past_category_id FROM bridge_entity_history")
+BRIDGE_ENTITY_METRIC_SQL = _over_star("SELECT entity_id, metric_id, value FROM bridge_entity_metric")
+WIDE_FACT_SQL = _over_star(
+    "SELECT entity_id, family_id, era_id, tag_id, category_id, past_category_id, past_era_id, metric_id, metric_value"
+    " FROM wide_fact"
+)
+
+_KEY_REPORT_SQL = """
+keyed AS (
+    SELECT 'era' AS dimension, era_id AS k, era_name AS n FROM dim_era
+    UNION ALL SELECT 'family', family_id, family_name FROM dim_family
+    UNION ALL SELECT 'tag', tag_id, tag_name FROM dim_tag
+    UNION ALL SELECT 'category', category_id, category_name FROM dim_category
+    UNION ALL SELECT 'entity', entity_id, entity_name FROM dim_entity
+    UNION ALL SELECT 'metric', metric_id, metric_name FROM dim_metric
+)"""
+
+DIMENSION_KEY_VIOLATIONS_SQL = f"""WITH {STAR_CTES_SQL},{_KEY_REPORT_SQL}
+SELECT dimension, k AS key_value, count(*) AS occurrences, count(DISTINCT n) AS distinct_names
+FROM keyed GROUP BY dimension, k
+HAVING k IS NULL OR count(*) > 1
+"""
+
+LOAD_STAR_SCHEMA_SQL = f"""WITH {STAR_CTES_SQL}
+SELECT 'dim_era' AS table_name, count(*) AS rows FROM dim_era
+UNION ALL SELECT 'dim_family', count(*) FROM dim_family
+UNION ALL SELECT 'dim_tag', count(*) FROM dim_tag
+UNION ALL SELECT 'dim_category', count(*) FROM dim_category
+UNION ALL SELECT 'dim_entity', count(*) FROM dim_entity
+UNION ALL SELECT 'dim_metric', count(*) FROM dim_metric
+UNION ALL SELECT 'wide_fact', count(*) FROM wide_fact
+"""
+
+ORPHAN_REFERENCES_SQL = f"""WITH {STAR_CTES_SQL},
+refs AS (
+    SELECT 'tag' AS reference, entity_id, tag_id AS missing_id FROM bridge_entity_tag
+        WHERE tag_id NOT IN (SELECT tag_id FROM dim_tag WHERE tag_id IS NOT NULL)
+    UNION ALL SELECT 'category', entity_id, category_id FROM bridge_entity_category
+        WHERE category_id NOT IN (SELECT category_id FROM dim_category WHERE category_id IS NOT NULL)
+    UNION ALL SELECT 'past_category', entity_id, past_category_id FROM bridge_entity_history
+        WHERE past_category_id NOT IN (SELECT category_id FROM dim_category WHERE category_id IS NOT NULL)
+    UNION ALL SELECT 'past_era', entity_id, past_era_id FROM bridge_entity_history
+        WHERE past_era_id NOT IN (SELECT era_id FROM dim_era WHERE era_id IS NOT NULL)
+    UNION ALL SELECT 'family', entity_id, family_id FROM bridge_entity_family
+        WHERE family_id NOT IN (SELECT family_id FROM dim_family WHERE family_id IS NOT NULL)
+    UNION ALL SELECT 'metric', entity_id, metric_id FROM bridge_entity_metric
+        WHERE metric_id NOT IN (SELECT metric_id FROM dim_metric WHERE metric_id IS NOT NULL)
+)
+SELECT reference, missing_id, count(DISTINCT entity_id) AS entities
+FROM refs WHERE missing_id IS NOT NULL GROUP BY reference, missing_id
+"""
+
+FAMILIES_WITHOUT_CREATURES_SQL = f"""WITH {STAR_CTES_SQL}
+SELECT DISTINCT era_id, family_id FROM bridge_era_family
+WHERE family_id IS NULL OR family_id NOT IN (SELECT family_id FROM bridge_entity_family WHERE family_id IS NOT NULL)
+"""
+
+FAMILY_ERA_CONFLICTS_SQL = f"""WITH {STAR_CTES_SQL},
+eras AS (
+    SELECT family_id, list_sort(list(DISTINCT era_id)) AS era_ids FROM bridge_era_family
+    GROUP BY family_id HAVING count(DISTINCT era_id) >= 2
+)
+SELECT e.family_id, e.era_ids, (SELECT count(*) FROM bridge_entity_family b WHERE b.family_id = e.family_id) AS creatures
+FROM eras e
+"""

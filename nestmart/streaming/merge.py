@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nestmart.operators.latest import latest_by_key
 from nestmart.plans.catalogue import (
+    CREATURE_CTES_SQL,
     CREATURE_DOC_SCHEMA,
     CURRENT_CREATURE_COLUMNS,
     DOC_ORDER,
@@ -112,3 +113,13 @@ def current_snapshot(spark: SparkSession, state_root: str) -> DataFrame:
 def category_counts_snapshot(spark: SparkSession, state_root: str) -> DataFrame:
     """The newest number of current creatures per category."""
     return SnapshotLog(spark, state_root).read(COUNTS, COUNTS_SCHEMA)
+
+
+# Reference SQL (DuckDB over the raw tables): the counts the stream converges to.
+CURRENT_CATEGORY_COUNTS_SQL = f"""
+WITH {CREATURE_CTES_SQL}
+SELECT category_id, count(DISTINCT entity_id) AS creatures
+FROM (SELECT entity_id, unnest(category_ids) AS category_id FROM cf_current)
+WHERE category_id IS NOT NULL
+GROUP BY category_id
+"""
