@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,15 +56,19 @@ class BucketedBridges:
     def bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("entity_id"), F.lit(self.buckets)).cast("int")
 
-    def _paths(self, table: str) -> list[str]:
+    @staticmethod
+    def _paths(paths: dict[str, str], table: str) -> list[str]:
         prefix = f"{table}#"
-        return sorted(p for name, p in self.log.latest_paths().items() if name.startswith(prefix) and p)
+        return sorted(p for name, p in paths.items() if name.startswith(prefix) and p)
 
-    def read(self, table: str, schema: str) -> DataFrame:
-        paths = self._paths(table)
-        if not paths:
+    def _read(self, paths: dict[str, str], table: str, schema: str) -> DataFrame:
+        found = self._paths(paths, table)
+        if not found:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*found)
+
+    def read(self, table: str, schema: str) -> DataFrame:
+        return self._read(self.log.latest_paths(), table, schema)
 
     def docs(self) -> DataFrame:
         return self.read(DOCS, CREATURE_DOC_SCHEMA).select(*DOC_COLUMNS)
@@ -74,32 +79,43 @@ class BucketedBridges:
     def refresh(self, version: int, trimmed: DataFrame) -> DataFrame:
         """Upsert trimmed fetch rows; rewrite the buckets whose creatures' content changed.
 
-        ``version`` must grow from one refresh to the next.  Returns the ids of the
-        creatures whose bridge rows were rewritten.
+        ``version`` must grow from one refresh to the next.  Only the held documents of
+        creatures in the batch take part in the merge.  Returns the ids of the creatures
+        whose bridge rows were rewritten.
         """
-        held = self.docs()
+        paths = self.log.latest_paths()
+        held = self._read(paths, DOCS, CREATURE_DOC_SCHEMA).select(*DOC_COLUMNS)
         incoming = latest_by_key(trimmed.select(*DOC_COLUMNS), "entity_id", DOC_ORDER)
-        merged = latest_by_key(held.unionByName(incoming), "entity_id", DOC_ORDER)
-        before = held.select(
+        held_hit = held.join(incoming.select("entity_id"), "entity_id", "left_semi")
+        merged = latest_by_key(held_hit.unionByName(incoming), "entity_id", DOC_ORDER)
+        before = held_hit.select(
             "entity_id", F.struct(*DOC_ORDER).alias("_key"), F.struct(*CONTENT_COLUMNS).alias("_content")
         )
         won = merged.join(before, "entity_id", "left")
-        new_doc = won.filter(F.col("_key").isNull() | (F.col("_key") != F.struct(*DOC_ORDER)))
-        content_changed = new_doc.filter(
-            F.col("_content").isNull() | ~F.col("_content").eqNullSafe(F.struct(*CONTENT_COLUMNS))
-        ).select("entity_id")
-        # Bucket ids are bounded by ``buckets``, so collecting them is cheap.
-        doc_buckets = sorted(r[0] for r in new_doc.select(self.bucket()).distinct().collect())
-        bridge_buckets = sorted(r[0] for r in content_changed.select(self.bucket()).distinct().collect())
+        changed = F.col("_content").isNull() | ~F.col("_content").eqNullSafe(F.struct(*CONTENT_COLUMNS))
+        winners = (
+            won.filter(F.col("_key").isNull() | (F.col("_key") != F.struct(*DOC_ORDER)))
+            .withColumn("_changed", changed)
+            .withColumn("_bucket", self.bucket())
+            .drop("_key", "_content")
+            .checkpoint(eager=True)
+        )
+        # One row per touched bucket, at most ``buckets`` of them.
+        touched = winners.groupBy("_bucket").agg(F.max(F.col("_changed").cast("int")).alias("c")).collect()
+        doc_buckets = sorted(r["_bucket"] for r in touched)
+        bridge_buckets = sorted(r["_bucket"] for r in touched if r["c"])
 
         written: dict[str, str] = {}
         if doc_buckets:
-            docs_out = merged.withColumn("_bucket", self.bucket()).filter(F.col("_bucket").isin(doc_buckets))
+            kept = held.withColumn("_bucket", self.bucket()).filter(F.col("_bucket").isin(doc_buckets))
+            kept = kept.join(winners.select("entity_id"), "entity_id", "left_anti")
+            docs_out = kept.unionByName(winners.select(*DOC_COLUMNS, "_bucket"))
             written.update(self._write_buckets(version, DOCS, docs_out, doc_buckets))
+        content_changed = winners.filter("_changed").select("entity_id")
         if bridge_buckets:
-            changed_docs = merged.join(content_changed, "entity_id", "left_semi")
-            for name, (flatten, _) in BRIDGES.items():
-                old = self.bridge(name).withColumn("_bucket", self.bucket())
+            changed_docs = winners.filter("_changed").select(*DOC_COLUMNS)
+            for name, (flatten, schema) in BRIDGES.items():
+                old = self._read(paths, name, schema).withColumn("_bucket", self.bucket())
                 old = old.filter(F.col("_bucket").isin(bridge_buckets)).drop("_bucket")
                 kept = old.join(content_changed, "entity_id", "left_anti")
                 rows = kept.unionByName(flatten(changed_docs)).withColumn("_bucket", self.bucket())
@@ -112,13 +128,26 @@ class BucketedBridges:
         """Write ``rows`` (with ``_bucket``) partitioned by bucket; one entry per touched bucket.
 
         A touched bucket left without rows is recorded with an empty path, which hides its
-        older file.
+        older file.  Which buckets got files is read from the file listing, not the data.
         """
         path = self.log.write(version, name, rows.repartition("_bucket"), partition_by=["_bucket"])
-        present = {r["_bucket"] for r in self.spark.read.parquet(path).select("_bucket").distinct().collect()}
+        present = {_bucket_of(f) for f in self._files(path)} if touched else set()
         return {f"{name}#{b:05d}": (f"{path}/_bucket={b}" if b in present else "") for b in touched}
 
 
+    def _files(self, path: str) -> list[str]:
+        try:
+            return self.spark.read.parquet(path).inputFiles()
+        except AnalysisException:  # nothing but the success marker was written
+            return []
+
+
+def _bucket_of(file_path: str) -> int:
+    marker = "/_bucket="
+    start = file_path.index(marker) + len(marker)
+    return int(file_path[start:].split("/", 1)[0])
+
+
 def refresh_bridges(spark: SparkSession, state_root: str, batches: list[DataFrame], buckets: int = 64,
                     first_version: int = 0) -> BucketedBridges:
     """Apply trimmed creature batches in order to the bucketed bridges below ``state_root``."""
