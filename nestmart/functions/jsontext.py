@@ -56,3 +56,13 @@ def parsed_ok(parsed: Column, body: Column | str) -> Column:
         .when(parsed[CORRUPT].isNull(), F.lit(True))
         .otherwise(is_json_object(body))
     )
+
+
+def with_parsed(df, body: str, schema_ddl: str, alias: str):
+    """Add ``alias``: the body parsed by :func:`parse_lenient`, evaluated once per row.
+
+    The parse sits inside a one-element ``explode``, a generator the optimizer cannot see
+    through.  Otherwise filter pushdown and JSON-field pruning copy the parse into every
+    expression that reads a field, and each row would be parsed several times.
+    """
+    return df.select("*", F.explode(F.array(parse_lenient(body, schema_ddl))).alias(alias))

@@ -1,0 +1,18 @@
+"""Spreading a scan that yields fewer partitions than the cluster has cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer partitions.
+
+    A table stored in a few large row groups is read by a few tasks, and everything up to
+    the first shuffle (here the JSON parsing) runs in them.  On a table of many files the
+    scan already has more partitions than cores and this adds nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

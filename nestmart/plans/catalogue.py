@@ -17,14 +17,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestmart.functions.jsontext import parse_lenient, parsed_ok, is_json_object
+from nestmart.functions.jsontext import is_json_object, parsed_ok, with_parsed
 from nestmart.functions.urls import last_numeric_id, resource_of
 from nestmart.operators.flatten import flatten_array, flatten_path
 from nestmart.operators.joins import outer_join_all
 from nestmart.operators.latest import latest_by_key
+from nestmart.operators.spread import spread
 from nestmart.sources.landing import read_documents, write_documents
 from nestmart.sources.raw import read_raw
-from nestmart.workspace import Workspace
+from nestmart.workspace import Workspace, checkpoint_dir
 
 # Fields of a creature response that the catalogue reads; everything else is skipped.
 CREATURE_BODY = (
@@ -62,6 +63,9 @@ CURRENT_CREATURE_COLUMNS = [
 CONTENT_COLUMNS = ["entity_name", "family_id", "tag_ids", "category_ids", "metrics", "history"]
 DOC_ORDER = ["fetched_at", "file_name", "line_no"]
 
+# Tables whose rows carry response bodies: parsing them is the expensive step.
+SPREAD_TABLES = ("creature_fetches", "generation_fetches", "listing_fetches")
+
 # Landing files that may be staged: ``landing/<resource>/dt=<date>/<name>.jsonl``.
 LANDING_FILE_PATTERN = r"^landing/([^/]+)/dt=[^/]+/[^/]+\.jsonl$"
 
@@ -80,7 +84,7 @@ def validate_creature_rows(rows: DataFrame) -> DataFrame:
     Reasons, first that applies: ``partial_file``, ``no_id``, ``http_error``, ``no_body``,
     ``unparsable``, ``no_name``.
     """
-    parsed = rows.withColumn("_doc", parse_lenient("body", CREATURE_BODY))
+    parsed = with_parsed(rows, "body", CREATURE_BODY, "_doc")
     reason = (
         F.when(~F.col("file_name").endswith(".jsonl"), "partial_file")
         .when(last_numeric_id("url").isNull(), "no_id")
@@ -126,7 +130,7 @@ def trim_creatures(validated: DataFrame) -> DataFrame:
 
 def trim_generations(rows: DataFrame) -> DataFrame:
     """Valid era responses reduced to id, name and debuting families (copies kept)."""
-    parsed = rows.withColumn("_doc", parse_lenient("body", GENERATION_BODY))
+    parsed = with_parsed(rows, "body", GENERATION_BODY, "_doc")
     ok = (
         F.col("file_name").endswith(".jsonl")
         & (F.col("status") == 200)
@@ -149,7 +153,7 @@ def trim_generations(rows: DataFrame) -> DataFrame:
 
 def parse_listings(rows: DataFrame) -> DataFrame:
     """Successful listing pages with their resource and parsed body (``page``)."""
-    parsed = rows.withColumn("page", parse_lenient("body", LISTING_BODY))
+    parsed = with_parsed(rows, "body", LISTING_BODY, "page")
     ok = (F.col("status") == 200) & F.col("body").isNotNull() & parsed_ok(F.col("page"), F.col("body"))
     return parsed.filter(F.coalesce(ok, F.lit(False))).withColumn("resource", resource_of("page_url"))
 
@@ -172,7 +176,8 @@ class Catalogue:
 
     # -- raw tables -------------------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name)
+        table = read_raw(self.spark, self.root, name)
+        return spread(table) if name in SPREAD_TABLES else table
 
     # -- creature fetches -------------------------------------------------------------
     @cached_property
@@ -209,12 +214,22 @@ class Catalogue:
 
     @cached_property
     def current_creature_docs(self) -> DataFrame:
-        """Latest valid document per entity, keeping the fetch position for later upserts."""
+        """Latest valid document per entity, keeping the fetch position for later upserts.
+
+        Computed once and stored: landed as JSON when materializing, else checkpointed to
+        the shared checkpoint folder.  Every dimension, bridge and mart reads it, and each
+        would otherwise parse the raw bodies again, because each prunes the parse to the
+        fields it needs and so no two plans share the work.
+        """
         latest = latest_by_key(self.trimmed_creature_copies, "entity_id", DOC_ORDER)
         if not self.materialize:
-            return latest
+            return self._stored(latest)
         return self.land_current_creatures(latest)
 
+    def _stored(self, df: DataFrame) -> DataFrame:
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     def land_current_creatures(self, latest: DataFrame) -> DataFrame:
         path = write_documents(latest, self.workspace.fresh("landing", "current_creatures"))
         return read_documents(self.spark, path, CREATURE_DOC_SCHEMA)
@@ -232,7 +247,7 @@ class Catalogue:
     def current_generation_docs(self) -> DataFrame:
         latest = latest_by_key(trim_generations(self.raw("generation_fetches")), "era_id", DOC_ORDER)
         if not self.materialize:
-            return latest
+            return self._stored(latest)
         path = write_documents(latest, self.workspace.fresh("landing", "current_generations"))
         return read_documents(self.spark, path, GENERATION_DOC_SCHEMA)
 
