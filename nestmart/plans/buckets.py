@@ -1,0 +1,157 @@
+"""Current documents and entity bridges kept in immutable hash buckets of the creature id.
+
+A refresh upserts new fetches into the current documents, finds the creatures whose
+document *content* changed, and rewrites only the buckets that hold them: a rewritten
+bucket keeps its other creatures' rows and replaces the changed creatures' rows.  Buckets
+without a change keep their files.  The snapshot log names the newest file of every bucket,
+so an interrupted refresh leaves the previous state readable and a rerun of the same batch
+changes nothing.  Both the batch refresh and the streamed merge keep their state this way.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from nestmart.operators.latest import latest_by_key
+from nestmart.plans.catalogue import (
+    CONTENT_COLUMNS,
+    CREATURE_DOC_SCHEMA,
+    CURRENT_CREATURE_COLUMNS,
+    DOC_ORDER,
+    entity_categories,
+    entity_history,
+    entity_metrics,
+    entity_tags,
+)
+from nestmart.sources.snapshots import SnapshotLog
+
+BRIDGES = {
+    "bridge_entity_tag": (entity_tags, "entity_id bigint, tag_id bigint"),
+    "bridge_entity_category": (entity_categories, "entity_id bigint, category_id bigint"),
+    "bridge_entity_history": (entity_history, "entity_id bigint, past_era_id bigint, past_category_id bigint"),
+    "bridge_entity_metric": (entity_metrics, "entity_id bigint, metric_id bigint, value bigint"),
+}
+DOCS = "current_creatures"
+DOC_COLUMNS = [*CURRENT_CREATURE_COLUMNS, "file_name", "line_no"]
+
+
+class BucketedBridges:
+    """Current documents and entity bridges kept in immutable per-bucket files."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark = spark
+        self.log = SnapshotLog(spark, root)
+        self.buckets = buckets
+
+    def bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("entity_id"), F.lit(self.buckets)).cast("int")
+
+    @staticmethod
+    def _paths(paths: dict[str, str], table: str) -> list[str]:
+        prefix = f"{table}#"
+        return sorted(p for name, p in paths.items() if name.startswith(prefix) and p)
+
+    def _read(self, paths: dict[str, str], table: str, schema: str) -> DataFrame:
+        found = self._paths(paths, table)
+        if not found:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*found)
+
+    def read(self, table: str, schema: str) -> DataFrame:
+        return self._read(self.log.latest_paths(), table, schema)
+
+    def docs(self) -> DataFrame:
+        return self.read(DOCS, CREATURE_DOC_SCHEMA).select(*DOC_COLUMNS)
+
+    def bridge(self, name: str) -> DataFrame:
+        return self.read(name, BRIDGES[name][1])
+
+    def refresh(self, version: int, trimmed: DataFrame, extra=None) -> DataFrame:
+        """Upsert trimmed fetch rows; rewrite the buckets whose creatures' content changed.
+
+        ``version`` must grow from one refresh to the next.  Only the held documents of
+        creatures in the batch take part in the merge.  ``extra``, if given, maps the
+        changes (``entity_id, category_ids, previous_category_ids``) to more tables, which
+        are committed together with the buckets.  Returns the changed creatures' ids.
+        """
+        paths = self.log.latest_paths()
+        held = self._read(paths, DOCS, CREATURE_DOC_SCHEMA).select(*DOC_COLUMNS)
+        incoming = latest_by_key(trimmed.select(*DOC_COLUMNS), "entity_id", DOC_ORDER)
+        held_hit = held.join(incoming.select("entity_id"), "entity_id", "left_semi")
+        merged = latest_by_key(held_hit.unionByName(incoming), "entity_id", DOC_ORDER)
+        before = held_hit.select(
+            "entity_id", F.struct(*DOC_ORDER).alias("_key"), F.struct(*CONTENT_COLUMNS).alias("_content")
+        )
+        won = merged.join(before, "entity_id", "left")
+        changed = F.col("_content").isNull() | ~F.col("_content").eqNullSafe(F.struct(*CONTENT_COLUMNS))
+        winners = (
+            won.filter(F.col("_key").isNull() | (F.col("_key") != F.struct(*DOC_ORDER)))
+            .withColumn("_changed", changed)
+            .withColumn("_bucket", self.bucket())
+            .withColumn("_previous_categories", F.col("_content.category_ids"))
+            .drop("_key", "_content")
+            .checkpoint(eager=True)
+        )
+        # One row per touched bucket, at most ``buckets`` of them.
+        touched = winners.groupBy("_bucket").agg(F.max(F.col("_changed").cast("int")).alias("c")).collect()
+        doc_buckets = sorted(r["_bucket"] for r in touched)
+        bridge_buckets = sorted(r["_bucket"] for r in touched if r["c"])
+
+        written: dict[str, str] = {}
+        if doc_buckets:
+            kept = held.withColumn("_bucket", self.bucket()).filter(F.col("_bucket").isin(doc_buckets))
+            kept = kept.join(winners.select("entity_id"), "entity_id", "left_anti")
+            docs_out = kept.unionByName(winners.select(*DOC_COLUMNS, "_bucket"))
+            written.update(self._write_buckets(version, DOCS, docs_out, doc_buckets))
+        content_changed = winners.filter("_changed").select("entity_id")
+        if bridge_buckets:
+            changed_docs = winners.filter("_changed").select(*DOC_COLUMNS)
+            for name, (flatten, schema) in BRIDGES.items():
+                old = self._read(paths, name, schema).withColumn("_bucket", self.bucket())
+                old = old.filter(F.col("_bucket").isin(bridge_buckets)).drop("_bucket")
+                kept = old.join(content_changed, "entity_id", "left_anti")
+                rows = kept.unionByName(flatten(changed_docs)).withColumn("_bucket", self.bucket())
+                written.update(self._write_buckets(version, name, rows, bridge_buckets))
+        if extra is not None:
+            changes = winners.filter("_changed").select(
+                "entity_id", "category_ids", F.col("_previous_categories").alias("previous_category_ids")
+            )
+            for name, df in extra(changes).items():
+                written[name] = self.log.write(version, name, df)
+        if written:
+            self.log.record(version, written)
+        return content_changed
+
+    def _write_buckets(self, version: int, name: str, rows: DataFrame, touched: list[int]) -> dict[str, str]:
+        """Write ``rows`` (with ``_bucket``) partitioned by bucket; one entry per touched bucket.
+
+        A touched bucket left without rows is recorded with an empty path, which hides its
+        older file.  Which buckets got files is read from the file listing, not the data.
+        """
+        path = self.log.write(version, name, rows.repartition("_bucket"), partition_by=["_bucket"])
+        present = {_bucket_of(f) for f in self._files(path)} if touched else set()
+        return {f"{name}#{b:05d}": (f"{path}/_bucket={b}" if b in present else "") for b in touched}
+
+
+    def _files(self, path: str) -> list[str]:
+        try:
+            return self.spark.read.parquet(path).inputFiles()
+        except AnalysisException:  # nothing but the success marker was written
+            return []
+
+
+def _bucket_of(file_path: str) -> int:
+    marker = "/_bucket="
+    start = file_path.index(marker) + len(marker)
+    return int(file_path[start:].split("/", 1)[0])
+
+
+def refresh_bridges(spark: SparkSession, state_root: str, batches: list[DataFrame], buckets: int = 64,
+                    first_version: int = 0) -> BucketedBridges:
+    """Apply trimmed creature batches in order to the bucketed bridges below ``state_root``."""
+    store = BucketedBridges(spark, state_root, buckets)
+    for i, batch in enumerate(batches):
+        store.refresh(first_version + i, batch)
+    return store

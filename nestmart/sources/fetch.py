@@ -21,6 +21,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nestmart.functions.jsontext import parsed_ok, with_parsed
+
 # The fetch loop and fetchers run in Python workers; ship their code with each task so the
 # executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -87,3 +89,34 @@ def fetch_documents(urls: DataFrame, fetcher: Fetcher, workers: int = 2, per_sec
     """
     work = urls.select(F.col("url").cast("string")).repartition(workers, "url")
     return work.mapInPandas(_fetch_partition(fetcher, per_sec, retries), FETCH_SCHEMA)
+
+
+# Fields of a listing page that the URL lister reads.
+_LISTING_PAGE = "struct<count: string, results: array<struct<name: string, url: string>>>"
+
+
+def _listed(pages: DataFrame) -> DataFrame:
+    parsed = with_parsed(pages, "body", _LISTING_PAGE, "_page")
+    return parsed.filter((F.col("status") == 200) & parsed_ok(F.col("_page"), F.col("body")))
+
+
+def list_urls(endpoints: DataFrame, fetcher: Fetcher, workers: int = 2, per_sec: float = 5.0,
+              retries: int = 2) -> DataFrame:
+    """Every URL a listing endpoint holds: ``endpoint, url``.
+
+    Each endpoint in ``endpoints.url`` is asked once for its ``count`` and then once more
+    with ``?limit=<count>``; the second answer's ``results[].url`` are exploded into rows.
+    Endpoints whose answers fail or do not parse list nothing; the raw answers are what
+    :func:`fetch_documents` returns for them.
+    """
+    first = _listed(fetch_documents(endpoints.select("url"), fetcher, workers, per_sec, retries))
+    sized = first.select(
+        F.col("url").alias("endpoint"),
+        F.concat(
+            F.regexp_replace("url", r"[?#].*$", ""), F.lit("?limit="), F.col("_page.count").try_cast("bigint")
+        ).alias("url"),
+    ).filter(F.col("url").isNotNull())
+    second = _listed(fetch_documents(sized, fetcher, workers, per_sec, retries))
+    back = sized.select("endpoint", F.col("url").alias("_asked"))
+    answers = second.join(back, second["url"] == back["_asked"]).select("endpoint", "_page")
+    return answers.select("endpoint", F.explode("_page.results.url").alias("url"))

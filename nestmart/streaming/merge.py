@@ -1,10 +1,12 @@
 """Merging staged fetch rows into the current documents as they stream in.
 
-Each micro-batch is validated (failing rows go to quarantine), trimmed, reduced to the
-latest row per creature, and upserted into the newest snapshot of the current documents:
-latest fetch position wins, so a late older fetch never replaces a newer one and a replayed
-batch changes nothing.  The number of current creatures per category is maintained from
-the same merge by adding each changed creature's new categories and removing its old ones.
+Each micro-batch is validated (failing rows go to quarantine), trimmed and upserted into
+the bucketed current state of ``plans.refresh.BucketedBridges``: latest fetch position
+wins, so a late older fetch never replaces a newer one and a replayed batch changes
+nothing.  Only the hash buckets of creatures in the batch are rewritten, and the entity
+bridges follow in the same commit.  The number of current creatures per category is kept
+from the same changes: each changed creature adds its new categories and removes its old
+ones, committed together with the buckets.
 """
 
 from __future__ import annotations
@@ -15,23 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nestmart.operators.latest import latest_by_key
 from nestmart.plans.catalogue import (
     CREATURE_CTES_SQL,
-    CREATURE_DOC_SCHEMA,
     CURRENT_CREATURE_COLUMNS,
-    DOC_ORDER,
     trim_creatures,
     validate_creature_rows,
 )
-from nestmart.streaming.state import SnapshotLog
+from nestmart.plans.buckets import BucketedBridges
 
 STAGED_CREATURE_SCHEMA = (
     "file_name string, line_no int, url string, fetched_at timestamp, status int, payload string,"
     " copied_at timestamp, copied_by string"
 )
 COUNTS_SCHEMA = "category_id bigint, creatures bigint"
-CURRENT = "current_creatures"
 COUNTS = "category_counts"
 
 
@@ -44,58 +42,50 @@ def staged_stream(spark: SparkSession, staging_root: str, resource: str = "creat
     return reader.parquet(posixpath.join(staging_root, f"resource={resource}"))
 
 
-def _category_delta(before: DataFrame, after: DataFrame) -> DataFrame:
+def _category_delta(changes: DataFrame) -> DataFrame:
     """+1 per distinct category of each changed creature's new document, -1 per old one."""
-    new = after.select("entity_id", F.explode(F.array_distinct("category_ids")).alias("category_id"))
-    old = before.select("entity_id", F.explode(F.array_distinct("category_ids")).alias("category_id"))
-    return new.withColumn("d", F.lit(1)).unionByName(old.withColumn("d", F.lit(-1)))
+    new = changes.select(F.explode(F.array_distinct("category_ids")).alias("category_id"), F.lit(1).alias("d"))
+    old = changes.select(
+        F.explode(F.array_distinct(F.coalesce("previous_category_ids", F.array().cast("array<bigint>")))).alias(
+            "category_id"
+        ),
+        F.lit(-1).alias("d"),
+    )
+    return new.unionByName(old).filter(F.col("category_id").isNotNull())
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: SnapshotLog,
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: BucketedBridges,
                 quarantine_root: str) -> None:
-    """Upsert one micro-batch of staged rows into the current documents and category counts."""
+    """Upsert one micro-batch of staged rows into the current state and category counts."""
     validated = validate_creature_rows(batch.withColumnRenamed("payload", "body"))
     bad = validated.filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "url", "reason", "status", "body"
     ).dropDuplicates(["file_name", "line_no"])
     bad.write.mode("append").parquet(quarantine_root)
-    incoming = latest_by_key(trim_creatures(validated), "entity_id", DOC_ORDER)
-
-    paths = state.latest_paths()
-    doc_cols = [*CURRENT_CREATURE_COLUMNS, "file_name", "line_no"]
-    current = (
-        spark.read.parquet(paths[CURRENT]) if CURRENT in paths else spark.createDataFrame([], CREATURE_DOC_SCHEMA)
-    ).select(*doc_cols)
-    counts = spark.read.parquet(paths[COUNTS]) if COUNTS in paths else spark.createDataFrame([], COUNTS_SCHEMA)
-
-    candidates = incoming.select(*doc_cols)
-    merged_path = state.write(batch_id, CURRENT, latest_by_key(current.unionByName(candidates), "entity_id", DOC_ORDER))
-    merged = spark.read.parquet(merged_path)
-    # A creature changed when its winning fetch is not the one already held.
-    held = current.select("entity_id", F.struct(*DOC_ORDER).alias("_held"))
-    won = merged.join(held, "entity_id", "left")
-    changed = won.filter(F.col("_held").isNull() | (F.col("_held") != F.struct(*DOC_ORDER))).drop("_held")
-    before = current.join(changed.select("entity_id"), "entity_id", "left_semi")
-    delta = _category_delta(before, changed)
-    new_counts = (
-        counts.select("category_id", F.col("creatures").alias("d"))
-        .unionByName(delta.select("category_id", "d"))
-        .groupBy("category_id")
-        .agg(F.sum("d").cast("bigint").alias("creatures"))
-        .filter(F.col("creatures") != 0)
-    )
-    counts_path = state.write(batch_id, COUNTS, new_counts)
-    state.record(batch_id, {CURRENT: merged_path, COUNTS: counts_path})
+
+    def counts(changes: DataFrame) -> dict[str, DataFrame]:
+        held = store.log.read(COUNTS, COUNTS_SCHEMA)
+        merged = (
+            held.select("category_id", F.col("creatures").alias("d"))
+            .unionByName(_category_delta(changes))
+            .groupBy("category_id")
+            .agg(F.sum("d").cast("bigint").alias("creatures"))
+            .filter(F.col("creatures") != 0)
+        )
+        return {COUNTS: merged}
+
+    store.refresh(batch_id, trim_creatures(validated), extra=counts)
 
 
 def merge_staged_changes(spark: SparkSession, staging_root: str, state_root: str, checkpoint: str,
-                         quarantine_root: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         quarantine_root: str, max_files_per_trigger: int | None = None,
+                         buckets: int = 64) -> StreamingQuery:
     """Consume newly staged creature rows and merge them; stops when caught up."""
-    state = SnapshotLog(spark, state_root)
+    store = BucketedBridges(spark, state_root, buckets)
     stream = staged_stream(spark, staging_root, "creature", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, batch_id, state, quarantine_root)
+        merge_batch(batch.sparkSession, batch, batch_id, store, quarantine_root)
 
     return (
         stream.writeStream.foreachBatch(merge)
@@ -107,12 +97,12 @@ def merge_staged_changes(spark: SparkSession, staging_root: str, state_root: str
 
 def current_snapshot(spark: SparkSession, state_root: str) -> DataFrame:
     """The newest merged current documents."""
-    return SnapshotLog(spark, state_root).read(CURRENT, CREATURE_DOC_SCHEMA)
+    return BucketedBridges(spark, state_root).docs().select(*CURRENT_CREATURE_COLUMNS)
 
 
 def category_counts_snapshot(spark: SparkSession, state_root: str) -> DataFrame:
     """The newest number of current creatures per category."""
-    return SnapshotLog(spark, state_root).read(COUNTS, COUNTS_SCHEMA)
+    return BucketedBridges(spark, state_root).log.read(COUNTS, COUNTS_SCHEMA)
 
 
 # Reference SQL (DuckDB over the raw tables): the counts the stream converges to.

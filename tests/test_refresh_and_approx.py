@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import oracle
 from nestmart.plans import marts
 from nestmart.plans.catalogue import Catalogue, trim_creatures, validate_creature_rows
-from nestmart.plans.refresh import BRIDGES, BucketedBridges, refresh_bridges
+from nestmart.plans.buckets import BRIDGES, BucketedBridges, refresh_bridges
 from nestmart.sources.raw import read_raw
 
 
