@@ -3,6 +3,7 @@
 * :func:`previous_within` is ``lag`` per key that survives a key holding a third of all
   rows: the window runs per ``(key, bucket)`` and only the per-bucket last values are
   windowed per key.
+* :func:`last_marked` carries the last non-NULL marker forward per key, the same way.
 * :func:`number_rows` numbers rows in a global order without pulling them into one task.
 * :func:`walk_chains` follows ``next`` links with pointer jumping: ``O(log length)`` joins.
 """
@@ -38,6 +39,30 @@ def previous_within(df: DataFrame, key: str, order: Sequence[str], value: str,
     return joined.withColumn(out, previous).drop("_bucket", "_lag", "_pos", "_before")
 
 
+def last_marked(df: DataFrame, key: str, order: Sequence[str], marker: Column, bucket: Column,
+                out: str = "marked") -> DataFrame:
+    """Add ``out``: ``marker`` of the nearest row at or before this one (in ``order``) among
+    the rows of the same key where ``marker`` is not NULL.
+
+    ``bucket`` must be monotone in ``order``.  Inside each ``(key, bucket)`` a window carries
+    the marker forward; rows before the bucket's first marker take the last marker of the
+    key's earlier buckets, found by a window over one row per ``(key, bucket)``.
+    """
+    b = df.withColumn("_bucket", bucket).withColumn("_marker", marker)
+    w = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = b.withColumn("_in", F.last("_marker", ignorenulls=True).over(w))
+    buckets = b.select(key, "_bucket").distinct()
+    tails = b.filter(F.col("_marker").isNotNull()).groupBy(key, "_bucket").agg(
+        F.max_by("_marker", F.struct(*order)).alias("_tail")
+    )
+    wb = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = buckets.join(tails, [key, "_bucket"], "left").select(
+        key, "_bucket", F.last("_tail", ignorenulls=True).over(wb).alias("_before")
+    )
+    joined = inside.join(before, [key, "_bucket"], "left")
+    return joined.withColumn(out, F.coalesce("_in", "_before")).drop("_bucket", "_marker", "_in", "_before")
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], out: str = "row_no") -> DataFrame:
     """Add 1-based row numbers in ``order``; the result is range-partitioned in that order.
 

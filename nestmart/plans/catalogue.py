@@ -353,11 +353,20 @@ class Catalogue:
 
         ``entity_id`` and ``family_id`` come from the creature side and ``era_id`` from
         the era side; a listed family without creatures gives a row with only its era.
+        The full join is written as a left join of the creatures to the family-to-era
+        table plus the era rows no creature matches.  A full join can be neither broadcast
+        nor split when one family holds a third of all creatures; this form lets adaptive
+        execution broadcast the family-to-era table, whose size is bounded by the families
+        the era documents list, and keeps the creatures where they are.
         """
         ef = self.bridge_entity_family
         era = self.bridge_era_family.withColumnRenamed("family_id", "_era_family")
-        j = ef.join(era, ef["family_id"] == era["_era_family"], "full")
-        return j.select("entity_id", "family_id", "era_id")
+        matched = ef.join(era, ef["family_id"] == era["_era_family"], "left").select("entity_id", "family_id", "era_id")
+        used = ef.select(F.col("family_id").alias("_used")).filter(F.col("_used").isNotNull()).distinct()
+        alone = era.join(used, era["_era_family"] == used["_used"], "left_anti").select(
+            F.lit(None).cast("bigint").alias("entity_id"), F.lit(None).cast("bigint").alias("family_id"), "era_id"
+        )
+        return matched.unionByName(alone)
 
     def fact(self, tags: bool = True, categories: bool = True, history: bool = True,
              metrics: bool = True) -> DataFrame:

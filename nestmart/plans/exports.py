@@ -7,7 +7,7 @@ single-task window, and writes one CSV file with a header line.  The returned Da
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +20,15 @@ from nestmart.plans.session import catalogue
 from nestmart.workspace import checkpoint_dir
 
 
-def write_csv_export(df: DataFrame, header: str, fields: Sequence[Column], order: Sequence[Column],
-                     path: str) -> DataFrame:
+def write_csv_export(df: DataFrame, header: str, fields: Sequence[Column],
+                     order: Sequence[tuple[Column, Callable[[Column], Column]]], path: str) -> DataFrame:
     """Write ``df`` as one CSV file: ``header`` then one line per row in ``order``."""
     spark = df.sparkSession
     checkpoint_dir(spark)
     rows = df.select(csv_line(*fields).alias("line"), *[o.alias(f"_o{i}") for i, o in enumerate(_keys(order))])
-    numbered = number_rows(rows, _sorts(order))
+    # The line itself breaks remaining ties, so equal keys can still be split across the
+    # range partitions of the sort (lines with equal keys may come in any order).
+    numbered = number_rows(rows, [*_sorts(order), F.col("line")])
     body = numbered.select((F.col("row_no") + 1).cast("int").alias("line_no"), "line")
     head = spark.createDataFrame([(1, header)], "line_no int, line string")
     lines = head.unionByName(body)
@@ -35,11 +37,11 @@ def write_csv_export(df: DataFrame, header: str, fields: Sequence[Column], order
     return lines
 
 
-def _keys(order: Sequence[Column]) -> list[Column]:
+def _keys(order) -> list[Column]:
     return [o[0] for o in order]
 
 
-def _sorts(order: Sequence[Column]) -> list[Column]:
+def _sorts(order) -> list[Column]:
     return [o[1](F.col(f"_o{i}")) for i, o in enumerate(order)]
 
 

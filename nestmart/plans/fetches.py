@@ -76,7 +76,7 @@ def current_generations(spark: SparkSession, root: str) -> DataFrame:
 def document_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per creature, the valid fetches whose content differs from the previous valid fetch.
 
-    The previous fetch is found per (creature, hour) and then across hours, so the
+    The previous fetch is found per (creature, minute) and then across minutes, so a
     creature that is fetched far more often than the rest does not end up in one task.
     """
     docs = catalogue(spark, root).trimmed_creatures
@@ -85,7 +85,7 @@ def document_changes(spark: SparkSession, root: str) -> DataFrame:
                         F.size("tag_ids").alias("tag_count"))
     with_prev = previous_within(
         keyed, "entity_id", ["fetched_at", "file_name", "line_no"], "_content",
-        F.date_trunc("hour", F.col("fetched_at")), out="_previous",
+        F.date_trunc("minute", F.col("fetched_at")), out="_previous",
     )
     change = (
         F.when(F.col("_previous").isNull(), F.lit("created"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmart.functions.logtext import LOG_RECORD_PATTERN, record_time
+from nestmart.operators.sequence import last_marked
 from nestmart.plans.session import catalogue
 from nestmart.sources.tables import append_table
 
 RECORD_COLUMNS = ["file_name", "line_no", "ts", "level", "message"]
+LINES_PER_BLOCK = 4096
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -17,8 +19,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     continuations, ``_anchor``: the line number of the record they belong to.
 
     A continuation belongs to the nearest earlier non-blank line of its file when that line
-    is a record or one of its continuations; otherwise it is malformed.  The window runs
-    per file, and a log file is bounded by one crawler run.
+    is a record or one of its continuations; otherwise it is malformed.
     """
     text = F.col("line")
     stamp = F.regexp_extract(text, LOG_RECORD_PATTERN, 1)
@@ -35,12 +36,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(is_record, F.regexp_extract(text, LOG_RECORD_PATTERN, 2)).alias("level"),
         F.when(is_record, F.regexp_extract(text, LOG_RECORD_PATTERN, 3)).alias("_first"),
     )
-    w = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    anchor = F.last(
-        F.when(F.col("_kind") != "continuation", F.struct(F.col("line_no").alias("n"), F.col("_kind").alias("k"))),
-        ignorenulls=True,
-    ).over(w)
-    out = body.withColumn("_a", anchor)
+    marker = F.when(F.col("_kind") != "continuation", F.struct(F.col("line_no").alias("n"), F.col("_kind").alias("k")))
+    # Lines are windowed in blocks of 4096 per file, so one huge log file is not one task.
+    bucket = F.floor(F.col("line_no") / F.lit(LINES_PER_BLOCK))
+    out = last_marked(body, "file_name", ["line_no"], marker, bucket, out="_a")
     resolved = (
         F.when(F.col("_kind") != "continuation", F.col("_kind"))
         .when(F.col("_a.k") == "record", F.lit("continuation"))

@@ -15,7 +15,7 @@ from nestmart.operators.checks import key_violations
 from nestmart.operators.gaps import adjacent_row_gaps, distinct_value_gaps
 from nestmart.operators.latest import latest_by_key, upsert_latest
 from nestmart.operators.pivot import pivot_by_dimension
-from nestmart.operators.sequence import number_rows, previous_within, walk_chains
+from nestmart.operators.sequence import last_marked, number_rows, previous_within, walk_chains
 
 
 def test_last_numeric_id_and_resource(spark):
@@ -158,3 +158,13 @@ def test_key_violations(spark):
                                 "k long, n string")
     got = {(r.key_value, r.occurrences, r.distinct_names) for r in key_violations(dim, "k", "n", "x").collect()}
     assert got == {(1, 2, 2), (None, 2, 1), (3, 2, 1)}
+
+
+def test_last_marked_equals_a_window_over_the_whole_key(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", "a", "a", "b"]), i, rnd.choice([None, None, None, i])) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, n int, m int")
+    got = last_marked(df, "k", ["n"], F.col("m"), F.floor(F.col("n") / 17), out="last")
+    w = Window.partitionBy("k").orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.withColumn("last", F.last("m", ignorenulls=True).over(w))
+    assert {tuple(r) for r in got.select("k", "n", "m", "last").collect()} == {tuple(r) for r in want.collect()}
