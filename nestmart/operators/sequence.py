@@ -51,14 +51,12 @@ def last_marked(df: DataFrame, key: str, order: Sequence[str], marker: Column, b
     b = df.withColumn("_bucket", bucket).withColumn("_marker", marker)
     w = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = b.withColumn("_in", F.last("_marker", ignorenulls=True).over(w))
-    buckets = b.select(key, "_bucket").distinct()
-    tails = b.filter(F.col("_marker").isNotNull()).groupBy(key, "_bucket").agg(
-        F.max_by("_marker", F.struct(*order)).alias("_tail")
+    # One row per (key, bucket), with the bucket's last marker or NULL when it has none.
+    tails = b.groupBy(key, "_bucket").agg(
+        F.max_by("_marker", F.when(F.col("_marker").isNotNull(), F.struct(*order))).alias("_tail")
     )
     wb = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = buckets.join(tails, [key, "_bucket"], "left").select(
-        key, "_bucket", F.last("_tail", ignorenulls=True).over(wb).alias("_before")
-    )
+    before = tails.select(key, "_bucket", F.last("_tail", ignorenulls=True).over(wb).alias("_before"))
     joined = inside.join(before, [key, "_bucket"], "left")
     return joined.withColumn(out, F.coalesce("_in", "_before")).drop("_bucket", "_marker", "_in", "_before")
 

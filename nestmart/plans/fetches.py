@@ -24,6 +24,7 @@ from nestmart.plans.catalogue import (
 )
 from nestmart.plans.session import catalogue
 from nestmart.sources.tables import read_table, read_table_or_empty, write_table
+from nestmart.workspace import checkpoint_dir
 
 _CREATURE_COLUMNS = [
     "file_name", "line_no", "entity_id", "fetched_at", "entity_name", "family_id",
@@ -83,6 +84,9 @@ def document_changes(spark: SparkSession, root: str) -> DataFrame:
     content = F.struct(*CONTENT_COLUMNS)
     keyed = docs.select("entity_id", "fetched_at", "file_name", "line_no", content.alias("_content"),
                         F.size("tag_ids").alias("tag_count"))
+    # The skew-safe lag reads its input twice; store the trimmed rows instead of parsing twice.
+    checkpoint_dir(spark)
+    keyed = keyed.checkpoint(eager=True)
     with_prev = previous_within(
         keyed, "entity_id", ["fetched_at", "file_name", "line_no"], "_content",
         F.date_trunc("minute", F.col("fetched_at")), out="_previous",

@@ -208,13 +208,18 @@ def approx_creatures_per_tag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_creatures_per_day(spark: SparkSession, root: str) -> DataFrame:
-    """Sketch estimate of distinct creatures validly fetched per day, with exact fetch rows."""
-    docs = catalogue(spark, root).trimmed_creature_copies.withColumn("day", F.to_date("fetched_at"))
-    est = approx_distinct_per_group(docs, ["day"], "entity_id", rsd=0.01)
-    fetches = docs.select("day", "file_name", "line_no").distinct().groupBy("day").agg(
-        F.count(F.lit(1)).alias("fetches")
+    """Sketch estimate of distinct creatures validly fetched per day, with exact fetch rows.
+
+    Rows are de-duplicated once; one aggregate then gives both the sketch and the count.
+    """
+    docs = catalogue(spark, root).trimmed_creature_copies.select(
+        F.to_date("fetched_at").alias("day"), "file_name", "line_no", "entity_id"
+    )
+    once = docs.dropDuplicates(["file_name", "line_no"])
+    return once.groupBy("day").agg(
+        F.approx_count_distinct("entity_id", 0.01).cast("double").alias("estimate"),
+        F.count(F.lit(1)).alias("fetches"),
     )
-    return est.join(fetches, "day").select("day", "estimate", "fetches")
 
 
 QUANTILES = [0.5, 0.9, 0.99]

@@ -9,6 +9,7 @@ from nestmart.functions.logtext import LOG_RECORD_PATTERN, record_time
 from nestmart.operators.sequence import last_marked
 from nestmart.plans.session import catalogue
 from nestmart.sources.tables import append_table
+from nestmart.workspace import checkpoint_dir
 
 RECORD_COLUMNS = ["file_name", "line_no", "ts", "level", "message"]
 LINES_PER_BLOCK = 4096
@@ -51,8 +52,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(records, malformed)`` from ``file_name, line_no, line`` rows."""
-    classified = classify_lines(lines)
+    """``(records, malformed)`` from ``file_name, line_no, line`` rows.
+
+    The classified lines feed the records, their continuations and the malformed lines, so
+    they are stored once in the shared checkpoint folder rather than classified three times.
+    """
+    checkpoint_dir(lines.sparkSession)
+    classified = classify_lines(lines).checkpoint(eager=True)
     records = classified.filter(F.col("_kind") == "record")
     cont = classified.filter(F.col("_kind") == "continuation").groupBy(
         "file_name", F.col("_anchor").alias("line_no")
