@@ -247,7 +247,8 @@ class Catalogue:
     def current_generation_docs(self) -> DataFrame:
         latest = latest_by_key(trim_generations(self.raw("generation_fetches")), "era_id", DOC_ORDER)
         if not self.materialize:
-            return self._stored(latest)
+            # The era fetches do not grow with the catalogue; re-reading them is cheap.
+            return latest
         path = write_documents(latest, self.workspace.fresh("landing", "current_generations"))
         return read_documents(self.spark, path, GENERATION_DOC_SCHEMA)
 
@@ -368,6 +369,28 @@ class Catalogue:
         )
         return matched.unionByName(alone)
 
+    @cached_property
+    def lone_families(self) -> DataFrame:
+        """Era rows of listed families that no current creature belongs to (``era_id``)."""
+        used = self.bridge_entity_family.select(F.col("family_id").alias("_used")).filter(
+            F.col("_used").isNotNull()
+        ).distinct()
+        era = self.bridge_era_family
+        return era.join(used, era["family_id"] == used["_used"], "left_anti").select("era_id")
+
+    def entity_values(self, array_col: str, out: str) -> DataFrame:
+        """Distinct ``(entity_id, out)`` of the fan-out fact for one list of the documents.
+
+        In the fact a creature pairs with each element of its list, or with one NULL when the
+        list is empty, and a listed family without creatures adds one pair of NULLs.  The
+        pairs therefore come from the documents alone, without any join.
+        """
+        own = self.current_creatures.select("entity_id", F.explode_outer(array_col).alias(out))
+        lone = self.lone_families.select(
+            F.lit(None).cast("bigint").alias("entity_id"), F.lit(None).alias(out)
+        ).distinct()
+        return own.unionByName(lone.select("entity_id", F.col(out).cast(own.schema[out].dataType))).distinct()
+
     def fact(self, tags: bool = True, categories: bool = True, history: bool = True,
              metrics: bool = True) -> DataFrame:
         """The fan-out fact, or its projection onto fewer relations.

@@ -20,30 +20,34 @@ from nestmart.sources.tables import publish_view
 
 
 def _grouped_counts(pairs: DataFrame, pair_key: str, dim: DataFrame, dim_key: str, dim_name: str) -> DataFrame:
-    """Pairs counted per dimension member; pairs with a NULL or unknown key share one group.
+    """Distinct pairs counted per dimension member; pairs with a NULL or unknown key share
+    one group.
 
     Returns ``_gid`` (the member's key, NULL for the shared group), ``_name`` and
-    ``entity_count``.  Unused members get 0; the shared group exists only if such a pair
-    does.  Counting happens before the join to the dimension, map-side.
+    ``entity_count`` (pairs with a non-NULL entity).  Unused members get 0; the shared group
+    exists only if such a pair does.  Pairs are counted per raw key first, so only one row
+    per distinct key meets the dimension.
     """
+    per_key = pairs.groupBy(F.col(pair_key).alias("_key")).agg(F.count("entity_id").alias("_n"))
+    known = dim.select(F.col(dim_key).alias("_known")).distinct()
+    tagged = per_key.join(known, per_key["_key"] == known["_known"], "left")
+    counts = tagged.groupBy(F.col("_known").alias("_gid")).agg(F.sum("_n").alias("entity_count"))
     members = dim.select(F.col(dim_key).alias("_gid"), F.col(dim_name).alias("_name")).distinct()
-    known = members.select(F.col("_gid").alias("_known")).distinct()
-    tagged = pairs.join(known, pairs[pair_key] == known["_known"], "left")
-    counts = tagged.groupBy(F.col("_known").alias("_gid")).agg(F.count("entity_id").alias("entity_count"))
     named = members.join(counts.filter(F.col("_gid").isNotNull()), "_gid", "left")
-    named = named.select("_gid", "_name", F.coalesce("entity_count", F.lit(0)).alias("entity_count"))
-    shared = counts.filter(F.col("_gid").isNull()).select("_gid", F.lit(None).cast("string").alias("_name"), "entity_count")
+    named = named.select("_gid", "_name", F.coalesce("entity_count", F.lit(0)).cast("bigint").alias("entity_count"))
+    shared = counts.filter(F.col("_gid").isNull()).select(
+        "_gid", F.lit(None).cast("string").alias("_name"), F.col("entity_count").cast("bigint")
+    )
     return named.unionByName(shared)
 
 
 def category_groups(c: Catalogue) -> DataFrame:
-    pairs = c.fact(tags=False, history=False, metrics=False).select("entity_id", "category_id").distinct()
-    return _grouped_counts(pairs, "category_id", c.dim_category, "category_id", "category_name")
+    return _grouped_counts(c.entity_values("category_ids", "category_id"), "category_id", c.dim_category,
+                           "category_id", "category_name")
 
 
 def tag_groups(c: Catalogue) -> DataFrame:
-    pairs = c.fact(categories=False, history=False, metrics=False).select("entity_id", "tag_id").distinct()
-    return _grouped_counts(pairs, "tag_id", c.dim_tag, "tag_id", "tag_name")
+    return _grouped_counts(c.entity_values("tag_ids", "tag_id"), "tag_id", c.dim_tag, "tag_id", "tag_name")
 
 
 def category_rank_gaps_of(c: Catalogue) -> DataFrame:
@@ -82,14 +86,18 @@ def tag_row_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def total_scores(c: Catalogue) -> DataFrame:
-    """``entity_id, entity_name, rating`` over the creatures of the fact (and its NULL one)."""
-    triples = c.fact(tags=False, categories=False, history=False).select(
-        "entity_id", "metric_id", "metric_value"
+    """``entity_id, entity_name, rating`` over the creatures of the fact (and its NULL one).
+
+    A creature's distinct (metric, value) pairs in the fact are those of its own document,
+    so the rating is an expression over the document's metric list: no shuffle.  A listed
+    family without creatures adds the fact's NULL creature, whose rating is NULL.
+    """
+    own = c.current_creatures.select("entity_id", "entity_name", _rating_of(F.col("metrics")).alias("rating"))
+    lone = c.lone_families.select(
+        F.lit(None).cast("bigint").alias("entity_id"), F.lit(None).cast("string").alias("entity_name"),
+        F.lit(None).cast("bigint").alias("rating"),
     ).distinct()
-    scores = triples.groupBy("entity_id").agg(F.sum("metric_value").alias("rating"))
-    names = c.dim_entity.select(F.col("entity_id").alias("_named_id"), "entity_name")
-    j = scores.join(names, F.col("entity_id") == F.col("_named_id"), "left")
-    return j.select("entity_id", "entity_name", F.col("rating").cast("bigint").alias("rating"))
+    return own.unionByName(lone)
 
 
 def entity_total_score(spark: SparkSession, root: str) -> DataFrame:
