@@ -118,8 +118,9 @@ def walk_chains(pages: DataFrame, group: Sequence[str], node: str, nxt: str, is_
         root.alias("_done"),
         F.when(root, F.col("_start")).otherwise(F.lit(False)).alias("_root_start"),
     ).checkpoint(eager=True)
+    pending = state.filter(~F.col("_done")).count()
     for _ in range(max_rounds):
-        if state.filter(~F.col("_done")).limit(1).count() == 0:
+        if pending == 0:
             break
         hop = state.select(
             *[F.col(c).alias(f"_h_{c}") for c in g],
@@ -140,6 +141,12 @@ def walk_chains(pages: DataFrame, group: Sequence[str], node: str, nxt: str, is_
             F.when(moving, F.col("_h_done")).otherwise(F.col("_done")).alias("_done"),
             F.when(moving, F.col("_h_root_start")).otherwise(F.col("_root_start")).alias("_root_start"),
         ).checkpoint(eager=True)
+        # Every round settles at least one more node of a chain that reaches a root; nodes
+        # left after a round that settles none sit on a cycle and are never reached.
+        still = state.filter(~F.col("_done")).count()
+        if still == pending:
+            break
+        pending = still
     reached = F.col("_done") & F.col("_root_start")
     return state.select(
         *g,

@@ -168,3 +168,10 @@ def test_last_marked_equals_a_window_over_the_whole_key(spark):
     w = Window.partitionBy("k").orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.withColumn("last", F.last("m", ignorenulls=True).over(w))
     assert {tuple(r) for r in got.select("k", "n", "m", "last").collect()} == {tuple(r) for r in want.collect()}
+
+
+def test_walk_chains_stops_on_a_cycle(spark):
+    pages = [("d", "a", "b", None), ("d", "b", None, "a"), ("d", "x", "y", "z"), ("d", "y", "x", "x")]
+    df = spark.createDataFrame(pages, "day string, page string, nxt string, prev string")
+    got = {r.page: (r.chain_start, r.position) for r in walk_chains(df, ["day"], "page", "nxt", F.col("prev").isNull()).collect()}
+    assert got == {"a": ("a", 1), "b": ("a", 2), "x": (None, None), "y": (None, None)}
