@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nestmart.plans import exports, fetches, listings, marts, runlog, star
 from nestmart.plans.session import catalogue
-from nestmart.sources.tables import publish_view
+from nestmart.sources.tables import publish_view, write_table
 
 def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
     """From raw fetches to every mart and export in one run.
@@ -22,10 +22,8 @@ def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
     c = catalogue(spark, root, materialize=True)
     ws = c.workspace
     artifacts: dict[str, DataFrame] = {}
-    artifacts["quarantine"] = c.quarantined_creatures
     artifacts["staging"] = fetches.stage_documents(spark, root)
-    written = star.load_catalogue(c)
-    artifacts.update(written)
+    artifacts.update(star.load_catalogue(c))
     views = {
         "category_rank_gaps": marts.category_rank_gaps_of(c),
         "tag_row_gaps": marts.tag_row_gaps_of(c),
@@ -33,8 +31,10 @@ def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
         "effective_assignments": marts.effective_assignments_of(c),
         "category_by_era": marts.category_by_era_of(c),
     }
+    # Each mart is stored once; its view and its export read the stored rows.
     for name, df in views.items():
-        artifacts[name] = publish_view(df, name)
+        views[name] = publish_view(write_table(df, ws.table(f"mart_{name}")), name)
+        artifacts[name] = views[name]
     artifacts["export_category_gaps_csv"] = exports.category_gaps_csv(
         views["category_rank_gaps"], ws.export("category_rank_gaps")
     )

@@ -113,12 +113,13 @@ def load_catalogue(c: Catalogue) -> dict[str, DataFrame]:
     leaves the same tables.
     """
     ws = c.workspace
-    write_table(c.quarantined_creatures, ws.quarantine("creature_fetches"))
+    quarantine = write_table(c.quarantined_creatures, ws.quarantine("creature_fetches"))
     written = {name: write_table(df, ws.table(name)) for name, df in c.dimensions().items()}
     written["wide_fact"] = write_table(c.wide_fact, ws.table("wide_fact"))
     written["dimension_key_violations"] = write_table(
         violations_of({k: written[k] for k in _DIMENSION_KEYS}), ws.table("dimension_key_violations")
     )
+    written["quarantine"] = quarantine
     return written
 
 
