@@ -25,7 +25,7 @@ from nestmart.operators.latest import latest_by_key
 from nestmart.operators.spread import spread
 from nestmart.sources.landing import read_documents, write_documents
 from nestmart.sources.raw import read_raw
-from nestmart.workspace import Workspace, checkpoint_dir
+from nestmart.workspace import Workspace, checkpoint_dir, replace_mode
 
 # Fields of a creature response that the catalogue reads; everything else is skipped.
 CREATURE_BODY = (
@@ -277,7 +277,7 @@ class Catalogue:
         if not self.materialize:
             return out
         path = self.workspace.landing("name_lists")
-        out.write.mode("overwrite").partitionBy("resource").parquet(path)
+        out.write.mode(replace_mode(self.spark, path)).partitionBy("resource").parquet(path)
         return self.spark.read.parquet(path).select("resource", "id", "name")
 
     # -- dimensions -------------------------------------------------------------------

@@ -17,6 +17,7 @@ from nestmart.operators.sequence import number_rows
 from nestmart.plans import marts
 from nestmart.plans.catalogue import STAR_CTES_SQL
 from nestmart.plans.session import catalogue
+from nestmart.sources.csvfile import write_lines
 from nestmart.workspace import checkpoint_dir
 
 
@@ -33,7 +34,7 @@ def write_csv_export(df: DataFrame, header: str, fields: Sequence[Column],
     head = spark.createDataFrame([(1, header)], "line_no int, line string")
     lines = head.unionByName(body)
     # Partitions are in line order (header first), so one partition streams the file in order.
-    lines.coalesce(1).select(F.col("line").alias("value")).write.mode("overwrite").text(path)
+    write_lines(lines, path)
     return lines
 
 

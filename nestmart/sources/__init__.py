@@ -3,7 +3,7 @@
 from nestmart.sources.raw import read_raw
 from nestmart.sources.landing import write_documents, read_documents
 from nestmart.sources.tables import write_table, append_table, publish_view
-from nestmart.sources.csvfile import export_csv_lines
+from nestmart.sources.csvfile import write_lines
 
 __all__ = [
     "read_raw",
@@ -12,5 +12,5 @@ __all__ = [
     "write_table",
     "append_table",
     "publish_view",
-    "export_csv_lines",
+    "write_lines",
 ]

@@ -1,9 +1,8 @@
 """Single-file CSV exports.
 
-The lines of an export are rendered on the executors (see ``functions.csvtext``) and carry
-their position, so the file can be written by Spark's text writer.  One output file means
-one writing task; the lines are sorted by position across the cluster first, so that task
-only streams them out.  Marts are small next to their inputs, which keeps this affordable.
+The lines of an export are rendered on the executors (see ``functions.csvtext``), sorted and
+numbered across the cluster, and then streamed into one file by one task: ``coalesce(1)``
+keeps the partitions in order, so no task sorts the whole export.
 """
 
 from __future__ import annotations
@@ -11,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nestmart.workspace import replace_mode
 
-def export_csv_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Write ``(line_no, line)`` rows as one text file in line order; returns the rows."""
-    ordered = lines.repartitionByRange(1, "line_no").sortWithinPartitions("line_no")
-    ordered.select(F.col("line").alias("value")).write.mode("overwrite").option(
-        "lineSep", "\n"
-    ).text(path)
-    return lines
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write the ``line`` column as one text file, in the order of the partitions.
+
+    A path inside the session's workspace is replaced on rerun; a path elsewhere must not
+    exist yet.
+    """
+    out = lines.coalesce(1).select(F.col("line").alias("value"))
+    out.write.mode(replace_mode(lines.sparkSession, path)).option("lineSep", "\n").text(path)

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nestmart.workspace import replace_mode
+
 # Microseconds survive the round trip only with an explicit pattern.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_documents(df: DataFrame, path: str) -> str:
-    """Write one JSON object per line below ``path``; a path already written is replaced."""
+    """Write one JSON object per line below ``path``.
+
+    A path inside the session's workspace is replaced on rerun; a path elsewhere must not
+    exist yet.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode(replace_mode(df.sparkSession, path))
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("ignoreNullFields", "false")
         .json(path)

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from nestmart.workspace import replace_mode
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return a scan of what was written.
+    """Write ``df`` as the table at ``path`` and return a scan of what was written.
 
-    Returning the scan cuts the lineage: later steps read the stored rows instead of
-    recomputing them, and a lost executor only costs the re-read of its files.
+    A table inside the session's workspace is replaced on rerun; a path elsewhere must not
+    exist yet.  Returning the scan cuts the lineage: later steps read the stored rows instead
+    of recomputing them, and a lost executor only costs the re-read of its files.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(replace_mode(df.sparkSession, path))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -75,3 +75,14 @@ class Workspace:
     def fresh(self, *parts: str) -> str:
         """A path no earlier write of this session used."""
         return self.path(*parts, uuid.uuid4().hex[:12])
+
+
+def replace_mode(spark: SparkSession, path: str) -> str:
+    """Save mode for writing a table that replaces itself on rerun.
+
+    Only paths inside this session's workspace, which this session made, may be replaced;
+    any other existing path is left alone and the write fails instead.
+    """
+    root = _conf(spark, WORKSPACE_CONF)
+    inside = root is not None and path.rstrip("/").startswith(root.rstrip("/") + "/")
+    return "overwrite" if inside else "errorifexists"
