@@ -8,7 +8,7 @@ import os
 import pytest
 
 import oracle
-from nestmart.plans import fetches, star
+from nestmart.plans import exports, fetches, marts, refresh, star
 from nestmart.workspace import Workspace
 from test_reference_sql import CASES
 
@@ -45,3 +45,21 @@ def test_staging_twice_loads_nothing_new(spark, small):
 
 def _workspace_table(spark, name):
     return Workspace.of(spark).table(name)
+
+
+def test_stage_documents_matches_sql_apart_from_load_stamps(spark, small):
+    staged = fetches.stage_documents(spark, small)
+    cols = ["resource", "file_name", "line_no", "payload"]
+    extra, missing = oracle.diff(staged.select(*cols), oracle.connect(small), fetches.STAGE_DOCUMENTS_SQL)
+    assert not extra and not missing
+    assert staged.select("copied_at", "copied_by").distinct().count() >= 1
+
+
+def test_catalog_refresh_counts_match_the_single_jobs(spark, small):
+    got = {r.artifact: r.rows for r in refresh.catalog_refresh(spark, small).collect()}
+    con = oracle.connect(small)
+    for name, sql in [("dim_tag", star.DIM_TAG_SQL), ("wide_fact", star.WIDE_FACT_SQL),
+                      ("category_rank_gaps", marts.CATEGORY_RANK_GAPS_SQL), ("tag_row_gaps", marts.TAG_ROW_GAPS_SQL),
+                      ("export_total_score_csv", exports.EXPORT_TOTAL_SCORE_CSV_SQL)]:
+        assert got[name] == con.execute(f"SELECT count(*) FROM ({sql})").fetchone()[0], name
+    assert got["category_by_era"] == marts.category_by_era(spark, small).count()
