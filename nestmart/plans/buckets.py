@@ -26,6 +26,7 @@ from nestmart.plans.catalogue import (
     entity_tags,
 )
 from nestmart.sources.snapshots import SnapshotLog
+from nestmart.workspace import checkpoint_dir
 
 BRIDGES = {
     "bridge_entity_tag": (entity_tags, "entity_id bigint, tag_id bigint"),
@@ -41,6 +42,7 @@ class BucketedBridges:
     """Current documents and entity bridges kept in immutable per-bucket files."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        checkpoint_dir(spark)
         self.spark = spark
         self.log = SnapshotLog(spark, root)
         self.buckets = buckets
@@ -53,8 +55,12 @@ class BucketedBridges:
         prefix = f"{table}#"
         return sorted(p for name, p in paths.items() if name.startswith(prefix) and p)
 
-    def _read(self, paths: dict[str, str], table: str, schema: str) -> DataFrame:
+    def _read(self, paths: dict[str, str], table: str, schema: str, buckets: list[int] | None = None) -> DataFrame:
+        """The newest files of ``table``, only those of ``buckets`` when given."""
         found = self._paths(paths, table)
+        if buckets is not None:
+            wanted = {f"{table}#{b:05d}" for b in buckets}
+            found = sorted(p for name, p in paths.items() if name in wanted and p)
         if not found:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*found)
@@ -77,8 +83,10 @@ class BucketedBridges:
         are committed together with the buckets.  Returns the changed creatures' ids.
         """
         paths = self.log.latest_paths()
-        held = self._read(paths, DOCS, CREATURE_DOC_SCHEMA).select(*DOC_COLUMNS)
-        incoming = latest_by_key(trimmed.select(*DOC_COLUMNS), "entity_id", DOC_ORDER)
+        incoming = latest_by_key(trimmed.select(*DOC_COLUMNS), "entity_id", DOC_ORDER).checkpoint(eager=True)
+        # Only the buckets of the batch's creatures are read (at most ``buckets`` ids).
+        batch_buckets = sorted(r[0] for r in incoming.select(self.bucket()).distinct().collect())
+        held = self._read(paths, DOCS, CREATURE_DOC_SCHEMA, batch_buckets).select(*DOC_COLUMNS)
         held_hit = held.join(incoming.select("entity_id"), "entity_id", "left_semi")
         merged = latest_by_key(held_hit.unionByName(incoming), "entity_id", DOC_ORDER)
         before = held_hit.select(
@@ -109,8 +117,7 @@ class BucketedBridges:
         if bridge_buckets:
             changed_docs = winners.filter("_changed").select(*DOC_COLUMNS)
             for name, (flatten, schema) in BRIDGES.items():
-                old = self._read(paths, name, schema).withColumn("_bucket", self.bucket())
-                old = old.filter(F.col("_bucket").isin(bridge_buckets)).drop("_bucket")
+                old = self._read(paths, name, schema, bridge_buckets)
                 kept = old.join(content_changed, "entity_id", "left_anti")
                 rows = kept.unionByName(flatten(changed_docs)).withColumn("_bucket", self.bucket())
                 written.update(self._write_buckets(version, name, rows, bridge_buckets))

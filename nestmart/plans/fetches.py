@@ -194,7 +194,7 @@ def route_by_url(spark: SparkSession, root: str) -> DataFrame:
 
 STAGED_SCHEMA = (
     "resource string, file_name string, line_no int, url string, fetched_at timestamp,"
-    " status int, payload string, copied_at timestamp, copied_by string"
+    " status int, payload string, copied_at timestamp, copied_by string, dt string"
 )
 STAGED_COLUMNS = ["resource", "file_name", "line_no", "payload", "copied_at", "copied_by"]
 
@@ -205,20 +205,27 @@ def stage_files(spark: SparkSession, rows: DataFrame, staging_root: str) -> Data
     ``rows`` has ``file_name, line_no, url, fetched_at, status, body``.  Files that match no
     landing pattern are skipped; files whose name is already staged are left out whole;
     repeated lines are staged once.  The payload is the body unchanged; the fetch columns
-    ride along so that later merges can order and validate the rows.  Returns the rows
-    appended by this load.
+    ride along so that later merges can order and validate the rows.  The table is
+    partitioned by resource and landing date, so checking which files are already staged
+    reads only the partitions of the dates being loaded.  Returns the rows appended.
     """
     routed = rows.select(
         staged_resource(F.col("file_name")).alias("resource"), "file_name", "line_no", "url", "fetched_at",
-        "status", F.col("body").alias("payload"),
+        "status", F.col("body").alias("payload"), F.regexp_extract("file_name", r"/dt=([^/]+)/", 1).alias("dt"),
     ).filter(F.col("resource").isNotNull())
-    loaded = read_table_or_empty(spark, staging_root, STAGED_SCHEMA).select("file_name").distinct()
+    # At most one row per resource and landing date of this load.
+    keys = routed.select("resource", "dt").distinct().collect()
+    staged = read_table_or_empty(spark, staging_root, STAGED_SCHEMA, schema_on_read=True)
+    loaded = staged.filter(
+        F.col("resource").isin(sorted({k["resource"] for k in keys}))
+        & F.col("dt").isin(sorted({k["dt"] for k in keys}))
+    ).select("file_name").distinct()
     fresh = routed.join(loaded, "file_name", "left_anti").dropDuplicates(["file_name", "line_no"])
     stamped = fresh.select(
         "resource", "file_name", "line_no", "url", "fetched_at", "status", "payload",
-        F.current_timestamp().alias("copied_at"), F.current_user().alias("copied_by"),
+        F.current_timestamp().alias("copied_at"), F.current_user().alias("copied_by"), "dt",
     )
-    stamped.write.mode("append").partitionBy("resource").parquet(staging_root)
+    stamped.write.mode("append").partitionBy("resource", "dt").parquet(staging_root)
     return stamped
 
 

@@ -31,10 +31,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or an empty one with ``schema`` when nothing was written yet."""
+def read_table_or_empty(spark: SparkSession, path: str, schema: str, schema_on_read: bool = False) -> DataFrame:
+    """The table at ``path``, or an empty one with ``schema`` when nothing was written yet.
+
+    With ``schema_on_read`` the table is read with ``schema`` (partition columns included),
+    so partition values keep the declared types.
+    """
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.schema(schema) if schema_on_read else spark.read
+        return reader.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err).lower():
             raise

@@ -27,7 +27,7 @@ from nestmart.plans.buckets import BucketedBridges
 
 STAGED_CREATURE_SCHEMA = (
     "file_name string, line_no int, url string, fetched_at timestamp, status int, payload string,"
-    " copied_at timestamp, copied_by string"
+    " copied_at timestamp, copied_by string, dt string"
 )
 COUNTS_SCHEMA = "category_id bigint, creatures bigint"
 COUNTS = "category_counts"
