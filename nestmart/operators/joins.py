@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def outer_join_all(spine: DataFrame, key: str, relations: Sequence[DataFrame]) -> DataFrame:
@@ -38,11 +37,3 @@ def join_keep_unused(pairs: DataFrame, dim: DataFrame, pair_key: str, dim_key: s
 def lookup(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Left join for display columns; ``dim`` must hold at most one row per key."""
     return df.join(dim.select(key, *columns), key, "left")
-
-
-def exists_in(df: DataFrame, other: DataFrame, left_key: str, right_key: str, flag: str) -> DataFrame:
-    """Add a boolean ``flag``: whether ``df[left_key]`` occurs in ``other[right_key]``."""
-    keys = other.select(F.col(right_key).alias("_ek")).filter(F.col("_ek").isNotNull()).distinct()
-    marked = keys.withColumn(flag, F.lit(True))
-    out = df.join(marked, df[left_key] == marked["_ek"], "left").drop("_ek")
-    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

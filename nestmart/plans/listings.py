@@ -13,9 +13,6 @@ from nestmart.plans.catalogue import CREATURE_CTES_SQL, LISTING_CTES_SQL, sql_id
 from nestmart.plans.session import catalogue
 from nestmart.sources.tables import append_table
 
-RUN_LOG_SCHEMA = "ts timestamp, level string, message string, source string"
-
-
 def listing_name_lists(spark: SparkSession, root: str) -> DataFrame:
     """The latest type and move listings as landed ``(resource, id, name)`` name lists."""
     return catalogue(spark, root, materialize=True).name_lists

@@ -11,7 +11,6 @@ from nestmart.plans.session import catalogue
 from nestmart.sources.tables import append_table
 from nestmart.workspace import checkpoint_dir
 
-RECORD_COLUMNS = ["file_name", "line_no", "ts", "level", "message"]
 LINES_PER_BLOCK = 4096
 
 

@@ -12,7 +12,9 @@ from nestmart.functions.jsontext import is_json_object, parse_lenient, parsed_ok
 from nestmart.functions.urls import is_listing_url, last_numeric_id, resource_of
 from nestmart.operators.approx import approx_distinct_per_group
 from nestmart.operators.checks import key_violations
+from nestmart.operators.flatten import flatten_object, flatten_path
 from nestmart.operators.gaps import adjacent_row_gaps, distinct_value_gaps
+from nestmart.operators.joins import join_keep_unused, lookup, outer_join_all
 from nestmart.operators.latest import latest_by_key, upsert_latest
 from nestmart.operators.pivot import pivot_by_dimension
 from nestmart.operators.sequence import last_marked, number_rows, previous_within, walk_chains
@@ -175,3 +177,22 @@ def test_walk_chains_stops_on_a_cycle(spark):
     df = spark.createDataFrame(pages, "day string, page string, nxt string, prev string")
     got = {r.page: (r.chain_start, r.position) for r in walk_chains(df, ["day"], "page", "nxt", F.col("prev").isNull()).collect()}
     assert got == {"a": ("a", 1), "b": ("a", 2), "x": (None, None), "y": (None, None)}
+
+
+def test_flatten_and_join_shapes(spark):
+    docs = spark.createDataFrame([({"7": "a", "10": "b"},)], "m map<string,string>")
+    assert sorted(tuple(r) for r in flatten_object(docs, "m", "k", "v").collect()) == [("10", "b"), ("7", "a")]
+    nested = spark.createDataFrame([(1, [[1, 2], []]), (2, [])], "e int, h array<array<int>>")
+    rows = flatten_path(nested, ["e"], [("h", "x"), ("x", "y")]).select("e", "y").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 1), (1, 2)]
+    pairs = spark.createDataFrame([(1, 10), (2, 99)], "e int, k int")
+    dim = spark.createDataFrame([(10, "ten"), (20, "twenty")], "id int, name string")
+    full = {(r.e, r.id) for r in join_keep_unused(pairs, dim, "k", "id").collect()}
+    assert full == {(1, 10), (2, None), (None, 20)}
+    named = {r.e: r.name for r in lookup(pairs.withColumnRenamed("k", "id"), dim, "id", ["name"]).collect()}
+    assert named == {1: "ten", 2: None}
+    spine = spark.createDataFrame([(1,), (2,), (None,)], "e int")
+    a = spark.createDataFrame([(1, "x"), (1, "y")], "e int, a string")
+    b = spark.createDataFrame([(1, 5), (2, 6)], "e int, b int")
+    got = sorted((tuple(r) for r in outer_join_all(spine, "e", [a, b]).collect()), key=repr)
+    assert got == sorted([(1, "x", 5), (1, "y", 5), (2, None, 6), (None, None, None)], key=repr)
