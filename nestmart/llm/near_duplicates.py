@@ -6,10 +6,11 @@ probability equal to the Jaccard similarity of their sets, so half the permutati
 signature of the same length.  Bands of signature values name buckets; documents that share
 a bucket are candidates, and a link is made only after the full sets were compared.
 
-Within a bucket not all pairs are compared.  Each round compares its members with a few of
-them, the pivots, and merges what is linked; buckets whose members all ended up in one
-component are done.  The others go on with more pivots until every pair that could still
-join two components was compared, so no component is lost to skew.
+Within a large bucket not all pairs are compared.  Each round compares its members with a
+few of them, the pivots, and merges what is linked; buckets whose members all ended up in
+one component are done.  The others go on with more pivots until every pair that could still
+join two components was compared, so no component is lost to skew.  Pairs that cannot be
+similar, because too many shingles of one occur in no other candidate, are left out.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ from nestmart.llm.text import BETWEEN_SPACES, Words, lower_ascii, mix, shingles,
 BANDS = 32
 BAND_VALUES = 6
 PERMUTATIONS = BANDS * BAND_VALUES // 2
+#: Buckets of so many members are compared whole.
+FEW = 8
 #: How many times more pivots each round takes than the one before.
-PIVOT_GROWTH = 8
+PIVOT_GROWTH = 64
 
 _FACTORS = (mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(1001, 1001 + PERMUTATIONS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -116,14 +119,61 @@ def _similar(threshold_percent: int):
     return run
 
 
-def _pivot_pairs(members: DataFrame, pivots: DataFrame, threshold_percent: int) -> DataFrame:
-    """Each member of a bucket with each pivot of it that may be similar and isn't linked yet."""
-    smaller, larger = F.least("n_shingles", "pivot_shingles"), F.greatest("n_shingles", "pivot_shingles")
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row (shingle, id) per shingle of each set."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            values = np.frombuffer(batch.column("shingles")[k].as_buffer(), dtype=np.int64)
+            ids = batch.column("id").take(pa.array(np.full(len(values), k)))
+            yield pa.RecordBatch.from_arrays([pa.array(values), ids], names=["shingle", "id"])
+
+
+def _lone_shingles(documents: DataFrame, full_sets: DataFrame) -> DataFrame:
+    """(id, lone): how many shingles of each document no other of the documents has."""
+    kind = full_sets.schema["id"].dataType.simpleString()
+    each = full_sets.join(documents, "id", "left_semi").mapInArrow(_each_shingle, f"shingle bigint, id {kind}")
+    alone = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("id").alias("id")).where("holders = 1")
+    return alone.groupBy("id").agg(F.count(F.lit(1)).alias("lone"))
+
+
+def _open_buckets(members: DataFrame, forest: DataFrame, compared: int) -> DataFrame:
+    """The members of buckets of more than ``compared`` that lie in more than one component."""
+    placed = members.join(forest.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id")
+    )
+    still_open = (
+        placed.groupBy("bucket")
+        .agg(
+            F.count(F.lit(1)).alias("size"),
+            F.min("component").alias("least"),
+            F.max("component").alias("most"),
+            F.max_by("id", F.struct(-F.col("lone"), F.hash("id"))).alias("centre"),
+        )
+        .where((F.col("least") < F.col("most")) & (F.col("size") > compared))
+        .select("bucket", "size", "centre")
+    )
+    return stored(placed.join(still_open, "bucket"))
+
+
+def _pivot_pairs(placed: DataFrame, pivots: DataFrame, threshold_percent: int) -> DataFrame:
+    """Each member of a bucket with each pivot of it that may be similar and isn't linked yet.
+
+    What two sets share is at most what the lone shingles of either leave.
+    """
+    pivots = pivots.select(
+        "bucket",
+        F.col("id").alias("pivot"),
+        F.col("component").alias("pivot_component"),
+        F.col("n_shingles").alias("pivot_shingles"),
+        F.col("lone").alias("pivot_lone"),
+    )
+    most = F.least(F.col("n_shingles") - F.col("lone"), F.col("pivot_shingles") - F.col("pivot_lone"))
+    union = F.col("n_shingles") + F.col("pivot_shingles") - most
     return (
-        members.join(pivots, "bucket")
-        .where("component != pivot_component")
-        .where(100 * smaller >= threshold_percent * larger)
+        placed.join(pivots, "bucket")
+        .where((F.col("component") != F.col("pivot_component")) & (100 * most >= threshold_percent * union))
         .select(F.least("id", "pivot").alias("low"), F.greatest("id", "pivot").alias("high"))
+        .distinct()
     )
 
 
@@ -185,34 +235,27 @@ def near_duplicates(
         .groupBy("id")
         .agg(F.max_by("pivot", F.struct("count", F.hash("pivot"))).alias("pivot"))
     )
-    links = confirmed(nearest.select(F.least("id", "pivot").alias("low"), F.greatest("id", "pivot").alias("high")).distinct())
-    forest = connected_components(links)
-    all_compared, pivots_each = 0, PIVOT_GROWTH
-    while True:
-        placed = members.select("bucket", "id", "n_shingles").join(
-            forest.withColumnRenamed("node", "id"), "id", "left"
-        ).withColumn("component", F.coalesce("component", "id"))
-        open_buckets = (
-            placed.groupBy("bucket")
-            .agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("least"), F.max("component").alias("most"))
-            .where((F.col("least") < F.col("most")) & (F.col("members") > all_compared))
-            .select("bucket", "members")
-        )
-        placed = stored(placed.join(open_buckets, "bucket"))
-        if placed.isEmpty():
-            break
-        # A bucket of so many members, or fewer, has all of them as pivots.
-        chance = F.pmod(F.xxhash64("id", "bucket", F.lit(pivots_each)), F.col("members"))
-        pivots = placed.where(chance < pivots_each).select(
-            "bucket",
-            F.col("id").alias("pivot"),
-            F.col("component").alias("pivot_component"),
-            F.col("n_shingles").alias("pivot_shingles"),
-        )
-        pairs = _pivot_pairs(placed, pivots, threshold_percent).distinct()
+    first_pairs = stored(nearest.select(F.least("id", "pivot").alias("low"), F.greatest("id", "pivot").alias("high")).distinct())
+    forest = connected_components(confirmed(first_pairs))
+    members = members.select("bucket", "id", "n_shingles").withColumn("lone", F.lit(0).cast("long"))
+    placed = _open_buckets(members, forest, 0)
+    # Edits of a much copied text leave shingles that no other copy has.
+    lone = _lone_shingles(placed.where(F.col("size") > FEW).select("id").distinct(), full_sets)
+    members = stored(
+        placed.select("bucket", "id", "n_shingles").join(lone, "id", "left").withColumn("lone", F.coalesce("lone", F.lit(0)))
+    )
+    placed = _open_buckets(members, forest, 0)
+    pivots, compared = placed.where((F.col("size") <= FEW) | (F.col("id") == F.col("centre"))), FEW
+    compared_pairs = first_pairs
+    while not placed.isEmpty():
+        pairs = stored(_pivot_pairs(placed, pivots, threshold_percent).join(compared_pairs, ["low", "high"], "left_anti"))
+        compared_pairs = compared_pairs.unionByName(pairs)
         found = confirmed(pairs)
         forest = connected_components(forest.toDF("low", "high").unionByName(found))
-        all_compared, pivots_each = pivots_each, pivots_each * PIVOT_GROWTH
+        placed = _open_buckets(members, forest, compared)
+        compared *= PIVOT_GROWTH
+        # A bucket of so many members, or fewer, has all of them as pivots.
+        pivots = placed.where(F.pmod(F.xxhash64("id", "bucket", F.lit(compared)), F.col("size")) < compared)
     groups = sets.select(*same_set, F.col("first_id").alias("node")).join(forest, "node", "left").select(
         *same_set, F.coalesce("component", "node").alias("component")
     )
