@@ -9,9 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestmart.llm import contamination, line_spread, near_duplicates, packing, quality
+from nestmart.llm import (
+    contamination,
+    licences,
+    line_spread,
+    near_duplicates,
+    packing,
+    perspectives,
+    quality,
+    url_templates,
+)
 from nestmart.llm.tokens import tokenizer_file
 
+#: What is known of hosts and paths beforehand.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -50,3 +68,20 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_spread_lines(spark: SparkSession, root: str) -> DataFrame:
     """The documents without the lines that many sources share."""
     return line_spread.remove_spread_lines(_table(spark, root, "documents"))
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notices in every document."""
+    documents = _table(spark, root, "documents")
+    model = licences.fit_licence_model(licences.sample_paragraphs(documents))
+    return licences.find_licences(documents, model)
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, by a rule or by its template."""
+    return url_templates.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def dialogue_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation as each of its participants learns it."""
+    return perspectives.rotate_perspectives(_table(spark, root, "conversations"))
