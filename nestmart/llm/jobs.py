@@ -17,9 +17,11 @@ from nestmart.llm import (
     packing,
     perspectives,
     quality,
+    token_files,
     url_templates,
 )
 from nestmart.llm.tokens import tokenizer_file
+from nestmart.workspace import Workspace
 
 #: What is known of hosts and paths beforehand.
 URL_RULES = {
@@ -85,3 +87,12 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation as each of its participants learns it."""
     return perspectives.rotate_perspectives(_table(spark, root, "conversations"))
+
+
+def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every document's tokens to compressed files and describes what they hold."""
+    path = Workspace.of(spark).fresh("tokens")
+    token_files.write_token_files(_table(spark, root, "documents"), path, tokenizer_file("word_bpe_49k.json"))
+    return token_files.read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
+    )
