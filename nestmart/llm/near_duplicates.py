@@ -34,7 +34,7 @@ PERMUTATIONS = BANDS * BAND_VALUES // 2
 #: Buckets of so many members are compared whole.
 FEW = 8
 #: How many times more pivots each round takes than the one before.
-PIVOT_GROWTH = 64
+PIVOT_GROWTH = 512
 
 _FACTORS = (mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(1001, 1001 + PERMUTATIONS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -152,13 +152,16 @@ def _open_buckets(members: DataFrame, forest: DataFrame, compared: int) -> DataF
         .where((F.col("least") < F.col("most")) & (F.col("size") > compared))
         .select("bucket", "size", "centre")
     )
-    return stored(placed.join(still_open, "bucket"))
+    placed = placed.join(still_open, "bucket")
+    together = placed.groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
+    return stored(placed.join(together, "id"))
 
 
 def _pivot_pairs(placed: DataFrame, pivots: DataFrame, threshold_percent: int) -> DataFrame:
     """Each member of a bucket with each pivot of it that may be similar and isn't linked yet.
 
-    What two sets share is at most what the lone shingles of either leave.
+    What two sets share is at most what the lone shingles of either leave.  Two documents meet
+    only in the first bucket that they have in common.
     """
     pivots = pivots.select(
         "bucket",
@@ -166,12 +169,14 @@ def _pivot_pairs(placed: DataFrame, pivots: DataFrame, threshold_percent: int) -
         F.col("component").alias("pivot_component"),
         F.col("n_shingles").alias("pivot_shingles"),
         F.col("lone").alias("pivot_lone"),
+        F.col("buckets").alias("pivot_buckets"),
     )
     most = F.least(F.col("n_shingles") - F.col("lone"), F.col("pivot_shingles") - F.col("pivot_lone"))
     union = F.col("n_shingles") + F.col("pivot_shingles") - most
     return (
         placed.join(pivots, "bucket")
         .where((F.col("component") != F.col("pivot_component")) & (100 * most >= threshold_percent * union))
+        .where(F.array_min(F.array_intersect("buckets", "pivot_buckets")) == F.col("bucket"))
         .select(F.least("id", "pivot").alias("low"), F.greatest("id", "pivot").alias("high"))
         .distinct()
     )
