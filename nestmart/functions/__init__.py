@@ -1,7 +1,7 @@
 """Column expressions: URL ids, lenient JSON parsing, log lines and CSV fields."""
 
 from nestmart.functions.urls import last_numeric_id, resource_of, strip_query, is_listing_url
-from nestmart.functions.jsontext import parse_lenient, parsed_ok, is_json_object
+from nestmart.functions.jsontext import parse_lenient, is_json_object
 from nestmart.functions.logtext import format_log_line, LOG_RECORD_PATTERN
 from nestmart.functions.csvtext import csv_field, csv_line
 
@@ -11,7 +11,6 @@ __all__ = [
     "strip_query",
     "is_listing_url",
     "parse_lenient",
-    "parsed_ok",
     "is_json_object",
     "format_log_line",
     "LOG_RECORD_PATTERN",

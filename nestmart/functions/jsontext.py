@@ -3,9 +3,13 @@
 Bodies are parsed once with a narrow schema that names only the fields a job reads, so the
 parser skips everything else.  Leaves are declared as strings: Spark's JSON reader then
 accepts any scalar there instead of failing the record, and the jobs cast afterwards.
-Single-quoted strings are accepted.  A body "parses as one JSON object" when the syntax is
-valid and the top level is an object; the text ``None``, cut-off text, HTML, arrays and bare
-scalars do not.
+Single-quoted strings are accepted.  A body "parses as one JSON object" when its whole text is
+valid and is one object; the text ``None``, cut-off text, HTML, arrays, bare scalars and
+anything after the object do not.
+
+Spark's parser stops at the end of the first value.  So a body is parsed as the first element
+of an array that ends with an empty object: only one whole object makes that array valid and
+two elements long.
 """
 
 from __future__ import annotations
@@ -13,49 +17,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
 
-_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowSingleQuotes": "true",
-}
+def _in_array(body: Column | str, schema_ddl: str) -> Column:
+    col = F.col(body) if isinstance(body, str) else body
+    wrapped = F.concat(F.lit("["), col, F.lit(",{}]"))
+    return F.from_json(wrapped, f"array<{schema_ddl}>", {"allowSingleQuotes": "true"})
 
 
-def _with_corrupt(schema_ddl: str) -> str:
-    inner = schema_ddl.strip()
-    if not inner.startswith("struct<"):
-        raise ValueError("schema must be a struct<...> DDL string")
-    body = inner[len("struct<") : -1].strip()
-    fields = f"{body}, {CORRUPT}: string" if body else f"{CORRUPT}: string"
-    return f"struct<{fields}>"
+def _only(elements: Column) -> Column:
+    return F.when(F.size(elements) == 2, elements[0])
 
 
 def parse_lenient(body: Column | str, schema_ddl: str) -> Column:
-    """Parse a body into the given struct; malformed text lands in ``_corrupt_record``."""
-    col = F.col(body) if isinstance(body, str) else body
-    return F.from_json(col, _with_corrupt(schema_ddl), _OPTIONS)
+    """Parse a body into the given struct; NULL when it is not one JSON object.
+
+    A field of an unexpected type is NULL and leaves the others as they are.
+    """
+    return _only(_in_array(body, schema_ddl))
 
 
 def is_json_object(body: Column | str) -> Column:
     """True when the text is one syntactically valid JSON object (single quotes allowed)."""
-    col = F.col(body) if isinstance(body, str) else body
-    probe = F.from_json(col, _with_corrupt("struct<>"), _OPTIONS)
-    return F.coalesce(probe.isNotNull() & probe[CORRUPT].isNull(), F.lit(False))
-
-
-def parsed_ok(parsed: Column, body: Column | str) -> Column:
-    """Validity of a body already parsed by :func:`parse_lenient`.
-
-    A clean typed parse proves validity.  Only when the typed parse flagged the record is the
-    syntax checked again without a schema, because a field of an unexpected container type
-    also flags a record whose text is valid.  CASE evaluates that second parse lazily.
-    """
-    return (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[CORRUPT].isNull(), F.lit(True))
-        .otherwise(is_json_object(body))
-    )
+    return F.coalesce(F.size(_in_array(body, "struct<_: string>")) == 2, F.lit(False))
 
 
 def with_parsed(df, body: str, schema_ddl: str, alias: str):
@@ -65,4 +48,5 @@ def with_parsed(df, body: str, schema_ddl: str, alias: str):
     through.  Otherwise filter pushdown and JSON-field pruning copy the parse into every
     expression that reads a field, and each row would be parsed several times.
     """
-    return df.select("*", F.explode(F.array(parse_lenient(body, schema_ddl))).alias(alias))
+    parsed = df.select("*", F.explode(F.array(_in_array(body, schema_ddl))).alias("_elements"))
+    return parsed.withColumn(alias, _only(F.col("_elements"))).drop("_elements")

@@ -5,7 +5,7 @@
   windowed per key.
 * :func:`last_marked` carries the last non-NULL marker forward per key, the same way.
 * :func:`number_rows` numbers rows in a global order without pulling them into one task.
-* :func:`walk_chains` follows ``next`` links with pointer jumping: ``O(log length)`` joins.
+* :func:`walk_chains` follows ``next`` links forwards, twice as far in each round.
 """
 
 from __future__ import annotations
@@ -85,72 +85,41 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str = "row_no") ->
     return joined.withColumn(out, F.col("_offset") + local + 1).drop("_pid", "_mid", "_offset")
 
 
-def walk_chains(pages: DataFrame, group: Sequence[str], node: str, nxt: str, is_start: Column,
-                max_rounds: int = 40) -> DataFrame:
+def walk_chains(pages: DataFrame, group: Sequence[str], node: str, nxt: str, is_start: Column) -> DataFrame:
     """Locate each node on the chain that reaches it from a start node.
 
     ``pages`` holds one row per ``(group, node)`` with its ``nxt`` link.  A chain begins at
     each row where ``is_start`` holds and follows ``nxt`` to the node of that name in the
-    same group until the link is NULL or names no node.  Returns ``group``, ``node``,
-    ``chain_start`` and ``position`` (1-based); both NULL when no start reaches the node.
-
-    Links are reversed into predecessor pointers (a start has none).  Every node keeps a
-    pointer to its farthest known ancestor and the distance to it; each round replaces the
-    pointer by the ancestor's pointer, so a chain of length ``L`` resolves in
-    ``ceil(log2 L)`` rounds.  Rounds are checkpointed so plans stay short.
+    same group until the link is NULL or names no node or a start.  Returns ``group``,
+    ``node``, ``chain_start`` and ``position`` (1-based); both NULL when no start reaches the
+    node.  Where chains meet, the start with the fewest steps counts, then the least one.
+
+    Every node has one link, so links can be doubled: a round extends all chains by as many
+    steps as they have and then joins the links with themselves.  A chain of length ``L``
+    takes about ``log2 L`` rounds; the walk ends when a round reaches no new node, which
+    also ends cycles.  Rounds are checkpointed so plans stay short.
     """
     g = list(group)
     base = pages.select(*g, F.col(node).alias("_node"), F.col(nxt).alias("_next"), is_start.alias("_start"))
-    preds = (
-        base.filter(F.col("_next").isNotNull())
-        .groupBy(*[F.col(c).alias(f"_p_{c}") for c in g], F.col("_next").alias("_p_to"))
-        .agg(F.min("_node").alias("_pred"))
-    )
-    cond = [F.col(c) == F.col(f"_p_{c}") for c in g] + [F.col("_node") == F.col("_p_to")]
-    joined = base.join(preds, cond, "left")
-    pred = F.when(F.col("_start"), F.lit(None)).otherwise(F.col("_pred"))
-    root = pred.isNull()
-    state = joined.select(
-        *g,
-        "_node",
-        F.when(root, F.col("_node")).otherwise(pred).alias("_ptr"),
-        F.when(root, F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("_dist"),
-        root.alias("_done"),
-        F.when(root, F.col("_start")).otherwise(F.lit(False)).alias("_root_start"),
+    enterable = base.filter(~F.col("_start")).select(*g, F.col("_node").alias("_next"))
+    links = base.join(enterable, [*g, "_next"]).select(*g, "_node", F.col("_next").alias("_to")).checkpoint(eager=True)
+    reached = base.filter("_start").select(
+        *g, "_node", F.struct(F.lit(1).alias("position"), F.col("_node").alias("start")).alias("_at")
     ).checkpoint(eager=True)
-    pending = state.filter(~F.col("_done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
-        hop = state.select(
-            *[F.col(c).alias(f"_h_{c}") for c in g],
-            F.col("_node").alias("_h_node"),
-            F.col("_ptr").alias("_h_ptr"),
-            F.col("_dist").alias("_h_dist"),
-            F.col("_done").alias("_h_done"),
-            F.col("_root_start").alias("_h_root_start"),
-        )
-        cond = [F.col(c) == F.col(f"_h_{c}") for c in g] + [F.col("_ptr") == F.col("_h_node")]
-        j = state.join(hop, cond, "left")
-        moving = ~F.col("_done") & F.col("_h_node").isNotNull()
-        state = j.select(
+    steps, known, before = 1, reached.count(), -1
+    while known != before:
+        further = reached.join(links, [*g, "_node"]).select(
             *g,
-            "_node",
-            F.when(moving, F.col("_h_ptr")).otherwise(F.col("_ptr")).alias("_ptr"),
-            F.when(moving, F.col("_dist") + F.col("_h_dist")).otherwise(F.col("_dist")).alias("_dist"),
-            F.when(moving, F.col("_h_done")).otherwise(F.col("_done")).alias("_done"),
-            F.when(moving, F.col("_h_root_start")).otherwise(F.col("_root_start")).alias("_root_start"),
-        ).checkpoint(eager=True)
-        # Every round settles at least one more node of a chain that reaches a root; nodes
-        # left after a round that settles none sit on a cycle and are never reached.
-        still = state.filter(~F.col("_done")).count()
-        if still == pending:
-            break
-        pending = still
-    reached = F.col("_done") & F.col("_root_start")
-    return state.select(
+            F.col("_to").alias("_node"),
+            F.struct((F.col("_at.position") + steps).alias("position"), F.col("_at.start").alias("start")).alias("_at"),
+        )
+        reached = reached.unionByName(further).groupBy(*g, "_node").agg(F.min("_at").alias("_at")).checkpoint(eager=True)
+        onward = links.select(*g, F.col("_node").alias("_to"), F.col("_to").alias("_end"))
+        links = links.join(onward, [*g, "_to"]).select(*g, "_node", F.col("_end").alias("_to")).checkpoint(eager=True)
+        steps, known, before = 2 * steps, reached.count(), known
+    return base.join(reached, [*g, "_node"], "left").select(
         *g,
         F.col("_node").alias(node),
-        F.when(reached, F.col("_ptr")).alias("chain_start"),
-        F.when(reached, F.col("_dist") + 1).cast("int").alias("position"),
+        F.col("_at.start").alias("chain_start"),
+        F.col("_at.position").cast("int").alias("position"),
     )

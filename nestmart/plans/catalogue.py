@@ -17,12 +17,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestmart.functions.jsontext import is_json_object, parsed_ok, with_parsed
+from nestmart.functions.jsontext import is_json_object, with_parsed
 from nestmart.functions.urls import last_numeric_id, resource_of
 from nestmart.operators.flatten import flatten_array, flatten_path
 from nestmart.operators.joins import outer_join_all
 from nestmart.operators.latest import latest_by_key
-from nestmart.operators.spread import spread
 from nestmart.sources.landing import read_documents, write_documents
 from nestmart.sources.raw import read_raw
 from nestmart.workspace import Workspace, checkpoint_dir, replace_mode
@@ -63,8 +62,6 @@ CURRENT_CREATURE_COLUMNS = [
 CONTENT_COLUMNS = ["entity_name", "family_id", "tag_ids", "category_ids", "metrics", "history"]
 DOC_ORDER = ["fetched_at", "file_name", "line_no"]
 
-# Tables whose rows carry response bodies: parsing them is the expensive step.
-SPREAD_TABLES = ("creature_fetches", "generation_fetches", "listing_fetches")
 
 # Landing files that may be staged: ``landing/<resource>/dt=<date>/<name>.jsonl``.
 LANDING_FILE_PATTERN = r"^landing/([^/]+)/dt=[^/]+/[^/]+\.jsonl$"
@@ -90,7 +87,7 @@ def validate_creature_rows(rows: DataFrame) -> DataFrame:
         .when(last_numeric_id("url").isNull(), "no_id")
         .when(F.col("status").isNull() | (F.col("status") != 200), "http_error")
         .when(F.col("body").isNull(), "no_body")
-        .when(~parsed_ok(F.col("_doc"), F.col("body")), "unparsable")
+        .when(F.col("_doc").isNull(), "unparsable")
         .when(F.col("_doc.name").isNull(), "no_name")
     )
     return parsed.withColumn("reason", reason)
@@ -135,7 +132,7 @@ def trim_generations(rows: DataFrame) -> DataFrame:
         F.col("file_name").endswith(".jsonl")
         & (F.col("status") == 200)
         & F.col("body").isNotNull()
-        & parsed_ok(F.col("_doc"), F.col("body"))
+        & F.col("_doc").isNotNull()
     )
     families = F.transform(
         F.col("_doc.member_species"),
@@ -154,7 +151,7 @@ def trim_generations(rows: DataFrame) -> DataFrame:
 def parse_listings(rows: DataFrame) -> DataFrame:
     """Successful listing pages with their resource and parsed body (``page``)."""
     parsed = with_parsed(rows, "body", LISTING_BODY, "page")
-    ok = (F.col("status") == 200) & F.col("body").isNotNull() & parsed_ok(F.col("page"), F.col("body"))
+    ok = (F.col("status") == 200) & F.col("body").isNotNull() & F.col("page").isNotNull()
     return parsed.filter(F.coalesce(ok, F.lit(False))).withColumn("resource", resource_of("page_url"))
 
 
@@ -176,8 +173,7 @@ class Catalogue:
 
     # -- raw tables -------------------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
-        table = read_raw(self.spark, self.root, name)
-        return spread(table) if name in SPREAD_TABLES else table
+        return read_raw(self.spark, self.root, name)
 
     # -- creature fetches -------------------------------------------------------------
     @cached_property

@@ -33,7 +33,6 @@ def write_csv_export(df: DataFrame, header: str, fields: Sequence[Column],
     body = numbered.select((F.col("row_no") + 1).cast("int").alias("line_no"), "line")
     head = spark.createDataFrame([(1, header)], "line_no int, line string")
     lines = head.unionByName(body)
-    # Partitions are in line order (header first), so one partition streams the file in order.
     write_lines(lines, path)
     return lines
 

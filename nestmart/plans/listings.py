@@ -11,7 +11,7 @@ from nestmart.operators.latest import latest_by_key
 from nestmart.operators.sequence import walk_chains
 from nestmart.plans.catalogue import CREATURE_CTES_SQL, LISTING_CTES_SQL, sql_id
 from nestmart.plans.session import catalogue
-from nestmart.sources.tables import append_table
+from nestmart.sources.tables import append_new
 
 def listing_name_lists(spark: SparkSession, root: str) -> DataFrame:
     """The latest type and move listings as landed ``(resource, id, name)`` name lists."""
@@ -81,7 +81,7 @@ def daily_resource_count(spark: SparkSession, root: str) -> DataFrame:
         F.format_string("Current number of %ss is %d", F.col("resource"), F.col("count")).alias("message"),
         F.lit("daily_resource_count").alias("source"),
     )
-    append_table(records, c.workspace.table("run_log"))
+    append_new(records, c.workspace.table("run_log"))
     return daily.select("day", "resource", "count", "checks")
 
 
@@ -110,7 +110,7 @@ def format_run_log(spark: SparkSession, root: str) -> DataFrame:
         F.col("fetched_at").alias("ts"), F.lit("INFO").alias("level"), "message",
         F.lit("format_run_log").alias("source"),
     )
-    append_table(records, c.workspace.table("run_log"))
+    append_new(records, c.workspace.table("run_log"))
     return out
 
 
@@ -206,11 +206,12 @@ pages AS (
     QUALIFY row_number() OVER (PARTITION BY CAST(timezone('UTC', fetched_at) AS DATE), page_url ORDER BY fetched_at DESC) = 1
 ),
 walk AS (
-    SELECT crawl_day, page_url, page_url AS chain_start, 1 AS position, next_url FROM pages WHERE previous_url IS NULL
+    SELECT crawl_day, page_url, page_url AS chain_start, 1 AS position, next_url, [page_url] AS seen
+    FROM pages WHERE previous_url IS NULL
     UNION ALL
-    SELECT p.crawl_day, p.page_url, w.chain_start, w.position + 1, p.next_url
+    SELECT p.crawl_day, p.page_url, w.chain_start, w.position + 1, p.next_url, list_append(w.seen, p.page_url)
     FROM walk w JOIN pages p ON p.crawl_day = w.crawl_day AND p.page_url = w.next_url AND p.previous_url IS NOT NULL
-    WHERE w.position < 100000
+    WHERE NOT list_contains(w.seen, p.page_url)
 )
 SELECT p.crawl_day, p.page_url, w.chain_start, CAST(w.position AS INTEGER) AS position, p.next_url, p.results
 FROM pages p LEFT JOIN walk w ON w.crawl_day = p.crawl_day AND w.page_url = p.page_url

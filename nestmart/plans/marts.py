@@ -32,7 +32,8 @@ def _grouped_counts(pairs: DataFrame, pair_key: str, dim: DataFrame, dim_key: st
     known = dim.select(F.col(dim_key).alias("_known")).distinct()
     tagged = per_key.join(known, per_key["_key"] == known["_known"], "left")
     counts = tagged.groupBy(F.col("_known").alias("_gid")).agg(F.sum("_n").alias("entity_count"))
-    members = dim.select(F.col(dim_key).alias("_gid"), F.col(dim_name).alias("_name")).distinct()
+    # An id listed under several names is one member, under the least of them.
+    members = dim.groupBy(F.col(dim_key).alias("_gid")).agg(F.min(dim_name).alias("_name"))
     named = members.join(counts.filter(F.col("_gid").isNotNull()), "_gid", "left")
     named = named.select("_gid", "_name", F.coalesce("entity_count", F.lit(0)).cast("bigint").alias("entity_count"))
     shared = counts.filter(F.col("_gid").isNull()).select(

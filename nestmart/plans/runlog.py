@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nestmart.functions.logtext import LOG_RECORD_PATTERN, record_time
 from nestmart.operators.sequence import last_marked
 from nestmart.plans.session import catalogue
-from nestmart.sources.tables import append_table
+from nestmart.sources.tables import append_new
 from nestmart.workspace import checkpoint_dir
 
 LINES_PER_BLOCK = 4096
@@ -77,8 +77,8 @@ def parse_run_log(spark: SparkSession, root: str) -> DataFrame:
     """
     c = catalogue(spark, root)
     parsed, malformed = parse_lines(c.raw("crawl_log").select("file_name", "line_no", "line").distinct())
-    malformed.write.mode("append").parquet(c.workspace.quarantine("crawl_log"))
-    append_table(
+    append_new(malformed, c.workspace.quarantine("crawl_log"))
+    append_new(
         parsed.select("ts", "level", "message", F.col("file_name").alias("source")), c.workspace.table("run_log")
     )
     return parsed

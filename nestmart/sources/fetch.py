@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestmart.functions.jsontext import parsed_ok, with_parsed
+from nestmart.functions.jsontext import with_parsed
 
 # The fetch loop and fetchers run in Python workers; ship their code with each task so the
 # executors need no copy of this package.
@@ -97,7 +97,7 @@ _LISTING_PAGE = "struct<count: string, results: array<struct<name: string, url:
 
 def _listed(pages: DataFrame) -> DataFrame:
     parsed = with_parsed(pages, "body", _LISTING_PAGE, "_page")
-    return parsed.filter((F.col("status") == 200) & parsed_ok(F.col("_page"), F.col("body")))
+    return parsed.filter((F.col("status") == 200) & F.col("_page").isNotNull())
 
 
 def list_urls(endpoints: DataFrame, fetcher: Fetcher, workers: int = 2, per_sec: float = 5.0,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nestmart.workspace import replace_mode
 
@@ -27,11 +29,21 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_new(df: DataFrame, path: str) -> None:
+    """Append the rows that the table at ``path`` doesn't hold yet, creating it on first write.
+
+    Running a job twice thereby leaves the table as after one run.
+    """
+    held = read_table_or_empty(df.sparkSession, path, df.schema).select(*[F.col(c).alias(f"_{c}") for c in df.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in df.columns]
+    append_table(df.join(held, same, "left_anti"), path)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: str, schema_on_read: bool = False) -> DataFrame:
+def read_table_or_empty(spark: SparkSession, path: str, schema: str | StructType, schema_on_read: bool = False) -> DataFrame:
     """The table at ``path``, or an empty one with ``schema`` when nothing was written yet.
 
     With ``schema_on_read`` the table is read with ``schema`` (partition columns included),

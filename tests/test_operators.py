@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from nestmart.functions.csvtext import csv_line
-from nestmart.functions.jsontext import is_json_object, parse_lenient, parsed_ok
+from nestmart.functions.jsontext import is_json_object, parse_lenient
 from nestmart.functions.urls import is_listing_url, last_numeric_id, resource_of
 from nestmart.operators.approx import approx_distinct_per_group
 from nestmart.operators.checks import key_violations
@@ -44,11 +44,15 @@ def test_lenient_json(spark):
         ("<html></html>", False),
         ('[{"name": "d"}]', False),
         ('{"name": 5, "stats": {"odd": 1}}', True),
+        ('{"name": "e"} and more', False),
+        ('{"name": "e"}{"name": "f"}', False),
+        ('{"name": "e"},{"name": "f"}', False),
+        ('{"name": "e"}]', False),
         (None, False),
     ]
     df = spark.createDataFrame(bodies, "body string, ok boolean")
     parsed = df.withColumn("p", parse_lenient("body", "struct<name: string, stats: array<struct<v: string>>>"))
-    got = parsed.select(parsed_ok(F.col("p"), F.col("body")), is_json_object("body"), "ok").collect()
+    got = parsed.select(F.col("p").isNotNull(), is_json_object("body"), "ok").collect()
     for a, b, want in got:
         assert a == want and b == want
 
@@ -196,3 +200,24 @@ def test_flatten_and_join_shapes(spark):
     b = spark.createDataFrame([(1, 5), (2, 6)], "e int, b int")
     got = sorted((tuple(r) for r in outer_join_all(spine, "e", [a, b]).collect()), key=repr)
     assert got == sorted([(1, "x", 5), (1, "y", 5), (2, None, 6), (None, None, None)], key=repr)
+
+
+def test_lenient_json_keeps_the_other_fields_of_an_odd_body(spark):
+    df = spark.createDataFrame([('{"name": "a", "stats": 7}',)], "body string")
+    parsed = df.select(parse_lenient("body", "struct<name: string, stats: array<struct<v: string>>>").alias("p")).first().p
+    assert parsed.name == "a" and parsed.stats is None
+
+
+def test_walk_chains_where_two_pages_name_the_same_next_page(spark):
+    pages = [("d", "a", "m", "lost"), ("d", "b", "m", None), ("d", "m", "n", "b"), ("d", "n", None, "m")]
+    df = spark.createDataFrame(pages, "day string, page string, nxt string, prev string")
+    got = {r.page: (r.chain_start, r.position) for r in walk_chains(df, ["day"], "page", "nxt", F.col("prev").isNull()).collect()}
+    assert got == {"a": (None, None), "b": ("b", 1), "m": ("b", 2), "n": ("b", 3)}
+
+
+def test_pivot_by_dimension_with_a_null_member_and_equal_names(spark):
+    facts = spark.createDataFrame([("red", 1, 10), ("red", 2, 11), ("red", None, 12)], "cat string, era int, e int")
+    dim = spark.createDataFrame([(2, "same"), (1, "same"), (None, "none")], "era int, name string")
+    out = pivot_by_dimension(facts, "cat", "era", "e", dim, "era", "name")
+    assert out.columns == ["cat", "same (1)", "same (2)"]
+    assert [tuple(r) for r in out.collect()] == [("red", 1, 1)]

@@ -38,3 +38,19 @@ def test_paths_outside_the_workspace_are_never_replaced(spark, scratch):
     with pytest.raises(AnalysisException):
         write_documents(_docs(spark), target)
     assert spark.read.parquet(target).count() == 3
+
+
+def test_lines_are_written_in_order_whatever_their_partition(spark, scratch):
+    from nestmart.sources.csvfile import write_lines
+
+    lines = spark.createDataFrame([(3, "c"), (1, "header"), (2, "b")], "line_no int, line string").repartition(3)
+    write_lines(lines, f"{scratch}/out")
+    assert [r.value for r in spark.read.text(f"{scratch}/out").collect()] == ["header", "b", "c"]
+
+
+def test_append_new_leaves_held_rows_alone(spark, scratch):
+    from nestmart.sources.tables import append_new
+
+    for rows in ([(1, None)], [(1, None), (2, "b")], [(2, "b")]):
+        append_new(spark.createDataFrame(rows, "k int, v string"), f"{scratch}/log")
+    assert sorted(r.k for r in spark.read.parquet(f"{scratch}/log").collect()) == [1, 2]
