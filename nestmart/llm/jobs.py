@@ -17,6 +17,7 @@ from nestmart.llm import (
     packing,
     perspectives,
     quality,
+    repeated_passages,
     token_files,
     url_templates,
 )
@@ -96,3 +97,8 @@ def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
     )
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What removing passages of 400 bytes that occur again leaves of every document."""
+    return repeated_passages.remove_repeated_passages(_table(spark, root, "documents")).drop("kept")
