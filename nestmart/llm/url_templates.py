@@ -79,7 +79,8 @@ def blocked_shares(templates: DataFrame, keys: list[str]) -> DataFrame:
     count the judged pages of each row and the blocked ones among them.
     """
     total = templates.agg(F.sum("labelled"), F.sum("bad")).first()
-    templates = templates.withColumn("share", F.lit((total[1] or 0) / total[0] if total[0] else 0.0))
+    # What is known of other hosts alone blocks nothing.
+    templates = templates.withColumn("share", F.lit(min(total[1] / total[0], 0.5) if total[0] else 0.0))
     for depth in range(1, len(keys) + 1):
         node, parent = keys[:depth], keys[: depth - 1]
         branches = templates.groupBy(node).agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"), F.max("share").alias("above"))
