@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestmart.llm.components import connected_components
@@ -157,13 +157,14 @@ def _open_buckets(members: DataFrame, forest: DataFrame, compared: int) -> DataF
     return stored(placed.join(together, "id"))
 
 
-def _pivot_pairs(placed: DataFrame, pivots: DataFrame, threshold_percent: int) -> DataFrame:
+def _pivot_pairs(placed: DataFrame, is_pivot: Column, threshold_percent: int) -> DataFrame:
     """Each member of a bucket with each pivot of it that may be similar and isn't linked yet.
 
     What two sets share is at most what the lone shingles of either leave.  Two documents meet
-    only in the first bucket that they have in common.
+    only in the first bucket that they have in common, and two pivots only once.
     """
-    pivots = pivots.select(
+    placed = placed.withColumn("is_pivot", is_pivot)
+    pivots = placed.where("is_pivot").select(
         "bucket",
         F.col("id").alias("pivot"),
         F.col("component").alias("pivot_component"),
@@ -176,6 +177,7 @@ def _pivot_pairs(placed: DataFrame, pivots: DataFrame, threshold_percent: int) -
     return (
         placed.join(pivots, "bucket")
         .where((F.col("component") != F.col("pivot_component")) & (100 * most >= threshold_percent * union))
+        .where(~F.col("is_pivot") | (F.col("id") < F.col("pivot")))
         .where(F.array_min(F.array_intersect("buckets", "pivot_buckets")) == F.col("bucket"))
         .select(F.least("id", "pivot").alias("low"), F.greatest("id", "pivot").alias("high"))
         .distinct()
@@ -250,17 +252,17 @@ def near_duplicates(
         placed.select("bucket", "id", "n_shingles").join(lone, "id", "left").withColumn("lone", F.coalesce("lone", F.lit(0)))
     )
     placed = _open_buckets(members, forest, 0)
-    pivots, compared = placed.where((F.col("size") <= FEW) | (F.col("id") == F.col("centre"))), FEW
+    is_pivot, compared = (F.col("size") <= FEW) | (F.col("id") == F.col("centre")), FEW
     compared_pairs = first_pairs
     while not placed.isEmpty():
-        pairs = stored(_pivot_pairs(placed, pivots, threshold_percent).join(compared_pairs, ["low", "high"], "left_anti"))
+        pairs = stored(_pivot_pairs(placed, is_pivot, threshold_percent).join(compared_pairs, ["low", "high"], "left_anti"))
         compared_pairs = compared_pairs.unionByName(pairs)
         found = confirmed(pairs)
         forest = connected_components(forest.toDF("low", "high").unionByName(found))
         placed = _open_buckets(members, forest, compared)
         compared *= PIVOT_GROWTH
         # A bucket of so many members, or fewer, has all of them as pivots.
-        pivots = placed.where(F.pmod(F.xxhash64("id", "bucket", F.lit(compared)), F.col("size")) < compared)
+        is_pivot = F.pmod(F.xxhash64("id", "bucket", F.lit(compared)), F.col("size")) < compared
     groups = sets.select(*same_set, F.col("first_id").alias("node")).join(forest, "node", "left").select(
         *same_set, F.coalesce("component", "node").alias("component")
     )
