@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from nestmart.functions.jsontext import is_json_object, with_parsed
 from nestmart.functions.urls import last_numeric_id, resource_of
 from nestmart.operators.flatten import flatten_array, flatten_path
-from nestmart.operators.joins import outer_join_all
 from nestmart.operators.latest import latest_by_key
 from nestmart.sources.landing import read_documents, write_documents
 from nestmart.sources.raw import read_raw
@@ -344,27 +343,6 @@ class Catalogue:
         return entity_metrics(self.current_creatures)
 
     # -- the fan-out fact -------------------------------------------------------------
-    @cached_property
-    def spine(self) -> DataFrame:
-        """Creatures full-joined to the debut eras of their family.
-
-        ``entity_id`` and ``family_id`` come from the creature side and ``era_id`` from
-        the era side; a listed family without creatures gives a row with only its era.
-        The full join is written as a left join of the creatures to the family-to-era
-        table plus the era rows no creature matches.  A full join can be neither broadcast
-        nor split when one family holds a third of all creatures; this form lets adaptive
-        execution broadcast the family-to-era table, whose size is bounded by the families
-        the era documents list, and keeps the creatures where they are.
-        """
-        ef = self.bridge_entity_family
-        era = self.bridge_era_family.withColumnRenamed("family_id", "_era_family")
-        matched = ef.join(era, ef["family_id"] == era["_era_family"], "left").select("entity_id", "family_id", "era_id")
-        used = ef.select(F.col("family_id").alias("_used")).filter(F.col("_used").isNotNull()).distinct()
-        alone = era.join(used, era["_era_family"] == used["_used"], "left_anti").select(
-            F.lit(None).cast("bigint").alias("entity_id"), F.lit(None).cast("bigint").alias("family_id"), "era_id"
-        )
-        return matched.unionByName(alone)
-
     @cached_property
     def lone_families(self) -> DataFrame:
         """Era rows of listed families that no current creature belongs to (``era_id``)."""
@@ -391,20 +369,37 @@ class Catalogue:
              metrics: bool = True) -> DataFrame:
         """The fan-out fact, or its projection onto fewer relations.
 
-        Every relation contributes its rows or one NULL row per spine row, so projecting
-        the full fact onto some columns and de-duplicating equals building the fact from
-        only those relations and de-duplicating.  Marts use the narrow form.
+        A creature's row is repeated for every debut era of its family, and then for every
+        element of each of its lists, or once with NULL for an empty one.  All lists are in the
+        creature's own document, so only the small table of eras is joined.  A listed family
+        without creatures adds a row with nothing but its era.
+
+        Every relation contributes its rows or one NULL row, so projecting the full fact onto
+        some columns and de-duplicating equals building the fact from only those relations and
+        de-duplicating.  Marts use the narrow form.
         """
-        rels = []
+        past = F.flatten(F.transform("history", lambda h: F.transform(
+            F.coalesce(h["category_ids"], _empty("bigint")),
+            lambda category: F.struct(h["era_id"].alias("past_era_id"), category.alias("past_category_id")),
+        )))
+        value = F.transform("metrics", lambda m: F.struct(m["metric_id"], m["value"].alias("metric_value")))
+        lists = {}
         if tags:
-            rels.append(self.bridge_entity_tag)
+            lists["_tags"] = (F.transform("tag_ids", lambda t: F.struct(t.alias("tag_id"))), ["tag_id"])
         if categories:
-            rels.append(self.bridge_entity_category)
+            lists["_categories"] = (F.transform("category_ids", lambda t: F.struct(t.alias("category_id"))), ["category_id"])
         if history:
-            rels.append(self.bridge_entity_history)
+            lists["_past"] = (past, ["past_era_id", "past_category_id"])
         if metrics:
-            rels.append(self.bridge_entity_metric.withColumnRenamed("value", "metric_value"))
-        return outer_join_all(self.spine, "entity_id", rels)
+            lists["_metrics"] = (value, ["metric_id", "metric_value"])
+        era = self.bridge_era_family.withColumnRenamed("family_id", "_era_family")
+        docs = self.current_creatures.select("entity_id", "family_id", *[items.alias(n) for n, (items, _) in lists.items()])
+        rows = docs.join(era, docs["family_id"] == era["_era_family"], "left").drop("_era_family")
+        for name, (_, fields) in lists.items():
+            rows = rows.withColumn(name, F.explode_outer(name)).select(
+                *[c for c in rows.columns if c != name], *[F.col(f"{name}.{field}").alias(field) for field in fields]
+            )
+        return rows.unionByName(self.lone_families, allowMissingColumns=True)
 
     @cached_property
     def wide_fact(self) -> DataFrame:

@@ -7,7 +7,7 @@ same distinct rows without multiplying every creature's tags by its metrics firs
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestmart.operators.approx import approx_distinct_per_group
@@ -137,9 +137,11 @@ def effective_assignments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_by_era_of(c: Catalogue) -> DataFrame:
-    assigned = effective_assignments_of(c)
-    named = assigned.join(c.dim_era, "era_id").join(c.dim_category, "category_id")
-    return pivot_by_dimension(named, "category_name", "era_id", "entity_id", c.dim_era, "era_id", "era_name")
+    counts = effective_assignments_of(c).groupBy("category_id", "era_id").agg(F.count("entity_id").alias("creatures"))
+    named = counts.join(c.dim_era.select("era_id"), "era_id").join(c.dim_category, "category_id")
+    return pivot_by_dimension(
+        named, "category_name", "era_id", "creatures", c.dim_era, "era_id", "era_name", counted=True
+    )
 
 
 def category_by_era(spark: SparkSession, root: str) -> DataFrame:
@@ -193,13 +195,50 @@ def tag_counts_by_debut_era(spark: SparkSession, root: str) -> DataFrame:
     triples = c.fact(categories=False, history=False, metrics=False).select(
         "entity_id", "tag_id", "era_id"
     ).filter(F.col("entity_id").isNotNull() & F.col("tag_id").isNotNull() & F.col("era_id").isNotNull()).distinct()
-    named = triples.join(c.dim_tag, "tag_id").join(c.dim_era, "era_id")
-    out = named.groupBy("tag_id", "tag_name", "era_id", "era_name").agg(
-        F.countDistinct("entity_id").alias("creatures")
-    )
+    counts = triples.groupBy("tag_id", "era_id").agg(F.count(F.lit(1)).alias("creatures"))
+    out = counts.join(c.dim_tag.distinct(), "tag_id").join(c.dim_era, "era_id")
     return out.select("tag_id", "tag_name", "era_id", "era_name", "creatures")
 
 
+def score_by_category_and_era(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and top total score per category and debut era, with totals.
+
+    NULL stands for all categories or all eras.  A creature counts once in every row that it
+    belongs to, so totals can be less than the sum of their parts.
+    """
+    everything = F.array(F.lit(None).cast("bigint"))
+    rated = entity_profile(spark, root).filter("rating is not null")
+    cells = rated.select(
+        "rating", F.explode(F.concat("category_ids", everything)).alias("category_id"), "era_ids"
+    ).select("rating", "category_id", F.explode(F.concat("era_ids", everything)).alias("era_id"))
+    return cells.groupBy("category_id", "era_id").agg(
+        F.count(F.lit(1)).alias("creatures"), F.avg("rating").alias("mean_rating"), F.max("rating").alias("top_rating")
+    )
+
+
+def category_history_by_era(spark: SparkSession, root: str) -> DataFrame:
+    """How many creatures gained or lost each category from one era to the next.
+
+    A creature's categories change only after the last era of one of its former records: to
+    those of its next record or, after the newest, to the current ones.
+    """
+    c = catalogue(spark, root)
+    past = c.bridge_entity_history.dropna().groupBy("entity_id", "past_era_id").agg(
+        F.collect_set("past_category_id").alias("before")
+    )
+    own = Window.partitionBy("entity_id").orderBy("past_era_id")
+    held = c.current_creatures.select("entity_id", F.filter("category_ids", lambda x: x.isNotNull()).alias("current"))
+    steps = past.withColumn("next", F.lead("before").over(own)).join(held, "entity_id").select(
+        (F.col("past_era_id") + 1).alias("era_id"), "before", F.coalesce("next", "current").alias("after")
+    )
+    gained = steps.select("era_id", F.explode(F.array_except("after", "before")).alias("category_id"), F.lit(1).alias("change"))
+    lost = steps.select("era_id", F.explode(F.array_except("before", "after")).alias("category_id"), F.lit(-1).alias("change"))
+    counts = gained.unionByName(lost).groupBy("era_id", "category_id").agg(
+        F.count_if(F.col("change") > 0).alias("gained"), F.count_if(F.col("change") < 0).alias("lost")
+    )
+    return counts.join(c.dim_era.select("era_id"), "era_id", "left_semi")
+
+
 def category_history_changes(spark: SparkSession, root: str) -> DataFrame:
     """Former categories a creature no longer holds, with the last era that held them."""
     c = catalogue(spark, root)
@@ -368,3 +407,50 @@ SELECT c.entity_id, c.entity_name, c.family_id,
         SELECT DISTINCT m.metric_id AS i, m.value AS v FROM (SELECT unnest(c.metrics) AS m))) AS rating
 FROM cf_current c LEFT JOIN fam_eras f ON f.family_id = c.family_id
 """
+
+SCORE_BY_CATEGORY_AND_ERA_SQL = f"""
+WITH profile AS ({ENTITY_PROFILE_SQL}),
+rated AS (SELECT * FROM profile WHERE rating IS NOT NULL),
+by_category AS (SELECT entity_id, rating, era_ids, unnest(category_ids) AS category_id FROM rated),
+by_era AS (SELECT entity_id, rating, unnest(era_ids) AS era_id FROM rated),
+by_both AS (SELECT rating, category_id, unnest(era_ids) AS era_id FROM by_category),
+cells AS (
+    SELECT category_id, era_id, rating FROM by_both
+    UNION ALL SELECT category_id, NULL, rating FROM by_category
+    UNION ALL SELECT NULL, era_id, rating FROM by_era
+    UNION ALL SELECT NULL, NULL, rating FROM rated
+)
+SELECT category_id, era_id, count(*) AS creatures, avg(rating) AS mean_rating, max(rating) AS top_rating
+FROM cells GROUP BY category_id, era_id
+"""
+
+# Every era is compared with the one before by looking up what each creature held in both.
+CATEGORY_HISTORY_BY_ERA_SQL = f"""WITH {STAR_CTES_SQL},
+past AS (
+    SELECT DISTINCT * FROM bridge_entity_history
+    WHERE entity_id IS NOT NULL AND past_era_id IS NOT NULL AND past_category_id IS NOT NULL
+),
+eras AS (SELECT DISTINCT era_id FROM dim_era WHERE era_id IS NOT NULL),
+points AS (SELECT era_id AS point FROM eras UNION SELECT era_id - 1 FROM eras),
+records AS (
+    SELECT p.point, e.entity_id, min(h.past_era_id) FILTER (h.past_era_id >= p.point) AS record
+    FROM points p, (SELECT DISTINCT entity_id FROM past) e JOIN past h ON h.entity_id = e.entity_id
+    GROUP BY p.point, e.entity_id
+),
+held AS (
+    SELECT r.point, r.entity_id, h.past_category_id AS category_id
+    FROM records r JOIN past h ON h.entity_id = r.entity_id AND h.past_era_id = r.record
+    UNION
+    SELECT r.point, r.entity_id, b.category_id
+    FROM records r JOIN bridge_entity_category b ON b.entity_id = r.entity_id
+    WHERE r.record IS NULL AND b.category_id IS NOT NULL
+),
+now_held AS (SELECT point AS era_id, entity_id, category_id FROM held WHERE point IN (FROM eras)),
+held_before AS (SELECT point + 1 AS era_id, entity_id, category_id FROM held WHERE point + 1 IN (FROM eras)),
+changes AS (
+    SELECT *, 1 AS gain FROM (FROM now_held EXCEPT FROM held_before)
+    UNION ALL SELECT *, 0 FROM (FROM held_before EXCEPT FROM now_held)
+)
+SELECT era_id, category_id, CAST(sum(gain) AS BIGINT) AS gained, CAST(sum(1 - gain) AS BIGINT) AS lost
+FROM changes GROUP BY era_id, category_id
+"""

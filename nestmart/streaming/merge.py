@@ -1,12 +1,9 @@
 """Merging staged fetch rows into the current documents as they stream in.
 
-Each micro-batch is validated (failing rows go to quarantine), trimmed and upserted into
-the bucketed current state of ``plans.refresh.BucketedBridges``: latest fetch position
-wins, so a late older fetch never replaces a newer one and a replayed batch changes
-nothing.  Only the hash buckets of creatures in the batch are rewritten, and the entity
-bridges follow in the same commit.  The number of current creatures per category is kept
-from the same changes: each changed creature adds its new categories and removes its old
-ones, committed together with the buckets.
+Each micro-batch is validated (failing rows go to quarantine), trimmed and upserted into the
+current state of ``plans.state``: the latest fetch wins, so a late older fetch never replaces
+a newer one and a replayed batch changes nothing.  The entity bridges follow, and with them
+the number of current creatures per category.
 """
 
 from __future__ import annotations
@@ -23,14 +20,12 @@ from nestmart.plans.catalogue import (
     trim_creatures,
     validate_creature_rows,
 )
-from nestmart.plans.buckets import BucketedBridges
+from nestmart.plans.state import CurrentState
 
 STAGED_CREATURE_SCHEMA = (
     "file_name string, line_no int, url string, fetched_at timestamp, status int, payload string,"
     " copied_at timestamp, copied_by string, dt string"
 )
-COUNTS_SCHEMA = "category_id bigint, creatures bigint"
-COUNTS = "category_counts"
 
 
 def staged_stream(spark: SparkSession, staging_root: str, resource: str = "creature",
@@ -42,50 +37,23 @@ def staged_stream(spark: SparkSession, staging_root: str, resource: str = "creat
     return reader.parquet(posixpath.join(staging_root, f"resource={resource}"))
 
 
-def _category_delta(changes: DataFrame) -> DataFrame:
-    """+1 per distinct category of each changed creature's new document, -1 per old one."""
-    new = changes.select(F.explode(F.array_distinct("category_ids")).alias("category_id"), F.lit(1).alias("d"))
-    old = changes.select(
-        F.explode(F.array_distinct(F.coalesce("previous_category_ids", F.array().cast("array<bigint>")))).alias(
-            "category_id"
-        ),
-        F.lit(-1).alias("d"),
-    )
-    return new.unionByName(old).filter(F.col("category_id").isNotNull())
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: BucketedBridges,
-                quarantine_root: str) -> None:
-    """Upsert one micro-batch of staged rows into the current state and category counts."""
+def merge_batch(batch: DataFrame, state: CurrentState, quarantine_root: str) -> None:
+    """Upsert one micro-batch of staged rows into the current state."""
     validated = validate_creature_rows(batch.withColumnRenamed("payload", "body"))
     bad = validated.filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "url", "reason", "status", "body"
     ).dropDuplicates(["file_name", "line_no"])
     bad.write.mode("append").parquet(quarantine_root)
-
-    def counts(changes: DataFrame) -> dict[str, DataFrame]:
-        held = store.log.read(COUNTS, COUNTS_SCHEMA)
-        merged = (
-            held.select("category_id", F.col("creatures").alias("d"))
-            .unionByName(_category_delta(changes))
-            .groupBy("category_id")
-            .agg(F.sum("d").cast("bigint").alias("creatures"))
-            .filter(F.col("creatures") != 0)
-        )
-        return {COUNTS: merged}
-
-    store.refresh(batch_id, trim_creatures(validated), extra=counts)
+    state.refresh(trim_creatures(validated))
 
 
 def merge_staged_changes(spark: SparkSession, staging_root: str, state_root: str, checkpoint: str,
-                         quarantine_root: str, max_files_per_trigger: int | None = None,
-                         buckets: int = 64) -> StreamingQuery:
+                         quarantine_root: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Consume newly staged creature rows and merge them; stops when caught up."""
-    store = BucketedBridges(spark, state_root, buckets)
     stream = staged_stream(spark, staging_root, "creature", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, batch_id, store, quarantine_root)
+        merge_batch(batch, CurrentState(batch.sparkSession, state_root), quarantine_root)
 
     return (
         stream.writeStream.foreachBatch(merge)
@@ -97,12 +65,13 @@ def merge_staged_changes(spark: SparkSession, staging_root: str, state_root: str
 
 def current_snapshot(spark: SparkSession, state_root: str) -> DataFrame:
     """The newest merged current documents."""
-    return BucketedBridges(spark, state_root).docs().select(*CURRENT_CREATURE_COLUMNS)
+    return CurrentState(spark, state_root).docs().select(*CURRENT_CREATURE_COLUMNS)
 
 
 def category_counts_snapshot(spark: SparkSession, state_root: str) -> DataFrame:
     """The newest number of current creatures per category."""
-    return BucketedBridges(spark, state_root).log.read(COUNTS, COUNTS_SCHEMA)
+    held = CurrentState(spark, state_root).bridge("bridge_entity_category").filter(F.col("category_id").isNotNull())
+    return held.distinct().groupBy("category_id").agg(F.count(F.lit(1)).alias("creatures"))
 
 
 # Reference SQL (DuckDB over the raw tables): the counts the stream converges to.

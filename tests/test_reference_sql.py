@@ -7,9 +7,15 @@ import os
 import pytest
 
 import oracle
-from nestmart.plans import exports, fetches, listings, marts, runlog, star
+from nestmart.plans import crawls, exports, fetches, listings, marts, runlog, star
 
 CASES = {
+    "list_urls": (crawls.list_urls, crawls.LIST_URLS_SQL),
+    "listing_changes": (crawls.listing_changes, crawls.LISTING_CHANGES_SQL),
+    "crawl_gap_days": (crawls.crawl_gap_days, crawls.CRAWL_GAP_DAYS_SQL),
+    "stale_creatures": (crawls.stale_creatures, crawls.STALE_CREATURES_SQL),
+    "score_by_category_and_era": (marts.score_by_category_and_era, marts.SCORE_BY_CATEGORY_AND_ERA_SQL),
+    "category_history_by_era": (marts.category_history_by_era, marts.CATEGORY_HISTORY_BY_ERA_SQL),
     "listing_page_chain": (listings.listing_page_chain, listings.LISTING_PAGE_CHAIN_SQL),
     "category_history_changes": (marts.category_history_changes, marts.CATEGORY_HISTORY_CHANGES_SQL),
     "dedupe_repeated_loads": (fetches.dedupe_repeated_loads, fetches.DEDUPE_REPEATED_LOADS_SQL),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import oracle
 from nestmart.plans import marts
 from nestmart.plans.catalogue import Catalogue, trim_creatures, validate_creature_rows
-from nestmart.plans.buckets import BRIDGES, BucketedBridges, refresh_bridges
+from nestmart.plans.state import BRIDGES, DOCS, CurrentState, refresh_bridges
 from nestmart.sources.raw import read_raw
 
 
@@ -24,32 +24,48 @@ def test_refresh_in_batches_equals_full_build(spark, sf001, tmp_path):
     t = F.unix_micros("fetched_at")
     cut1, cut2 = trimmed.agg(F.percentile_approx(t, [0.4, 0.8], 1000)).first()[0]
     batches = [trimmed.filter(t <= cut1), trimmed.filter((t > cut1) & (t <= cut2)), trimmed.filter(t > cut2)]
-    store = refresh_bridges(spark, str(tmp_path / "state"), batches, buckets=8)
+    state = refresh_bridges(spark, str(tmp_path / "state"), batches)
     full = Catalogue(spark, sf001)
+    smaller = state.compacted(str(tmp_path / "compacted"))
     for name in BRIDGES:
-        assert oracle.rows_of_df(store.bridge(name)) == oracle.rows_of_df(getattr(full, name)), name
-
-    # A rerun of the last batch changes nothing and rewrites no creature.
-    before = store.log.latest_paths()
-    changed = store.refresh(99, batches[-1])
-    assert changed.count() == 0
-    assert store.log.latest_paths() == before
-
-
-def test_refresh_keeps_untouched_buckets(spark, sf001, tmp_path):
-    trimmed = trim_creatures(validate_creature_rows(read_raw(spark, sf001, "creature_fetches")))
-    store = BucketedBridges(spark, str(tmp_path / "state"), buckets=8)
-    store.refresh(0, trimmed)
-    before = store.log.latest_paths()
-    one = trimmed.filter(F.col("entity_id") == 133).orderBy(F.desc("fetched_at")).limit(1)
-    newer = one.withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY")).withColumn(
-        "tag_ids", F.array(F.lit(1).cast("bigint"))
+        expected = oracle.rows_of_df(getattr(full, name))
+        assert oracle.rows_of_df(state.bridge(name)) == expected, name
+        assert oracle.rows_of_df(smaller.bridge(name)) == expected, name
+
+    # A rerun of the last batch adds nothing.
+    before = _sizes(state)
+    assert state.refresh(batches[-1]).count() == 0
+    assert _sizes(state) == before
+
+
+def _sizes(state):
+    return {name: state.rows(name).count() for name in [*BRIDGES, DOCS]}
+
+
+def test_a_changed_creature_adds_only_its_own_rows(spark, tmp_path):
+    # Made-up documents: three creatures, of which one changes twice.
+    ids = "array<bigint>"
+    docs = spark.range(1, 4).select(
+        F.col("id").alias("entity_id"), F.timestamp_seconds("id").alias("fetched_at"), F.lit("a").alias("entity_name"),
+        F.lit(7).cast("bigint").alias("family_id"), F.array(F.lit(1), F.lit(1), F.lit(2)).cast(ids).alias("tag_ids"),
+        F.array(F.lit(5)).cast(ids).alias("category_ids"),
+        F.array().cast("array<struct<metric_id:bigint,metric_name:string,value:bigint>>").alias("metrics"),
+        F.array().cast("array<struct<era_id:bigint,category_ids:array<bigint>>>").alias("history"),
+        F.lit("f").alias("file_name"), F.lit(1).alias("line_no"),
     )
-    store.refresh(1, newer)
-    after = store.log.latest_paths()
-    moved = {k for k in after if after[k] != before.get(k)}
-    assert moved and all(k.split("#")[1] == moved.copy().pop().split("#")[1] for k in moved)
-    assert {r.tag_id for r in store.bridge("bridge_entity_tag").filter("entity_id = 133").collect()} == {1}
+    state = refresh_bridges(spark, str(tmp_path / "state"), [docs])
+    before = _sizes(state)
+    later = docs.filter("entity_id = 2").withColumn("fetched_at", F.timestamp_seconds(F.lit(100)))
+    state.refresh(later)  # fetched anew, same content
+    assert _sizes(state) == {**before, DOCS: 4}
+    state.refresh(later.withColumn("line_no", F.lit(2)).withColumn("tag_ids", F.array(F.lit(9)).cast(ids)))
+    assert _sizes(state) == {**before, DOCS: 5, "bridge_entity_tag": 10, "bridge_entity_category": 4}
+    state.refresh(later.withColumn("line_no", F.lit(3)).withColumn("tag_ids", F.array().cast(ids)))
+    assert _sizes(state)["bridge_entity_tag"] == 10
+    tags = sorted(tuple(r) for r in state.bridge("bridge_entity_tag").collect())
+    assert tags == [(1, 1), (1, 1), (1, 2), (3, 1), (3, 1), (3, 2)]
+    state.refresh(docs)  # older fetches
+    assert state.docs().filter("entity_id = 2").first().line_no == 3
 
 
 def test_approx_creatures_per_tag_within_bounds(spark, sf001):
