@@ -133,7 +133,8 @@ def _lone_shingles(documents: DataFrame, full_sets: DataFrame) -> DataFrame:
     kind = full_sets.schema["id"].dataType.simpleString()
     each = full_sets.join(documents, "id", "left_semi").mapInArrow(_each_shingle, f"shingle bigint, id {kind}")
     alone = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("id").alias("id")).where("holders = 1")
-    return alone.groupBy("id").agg(F.count(F.lit(1)).alias("lone"))
+    lone = alone.groupBy("id").agg(F.count(F.lit(1)).alias("lone"))
+    return documents.join(lone, "id", "left").select("id", F.coalesce("lone", F.lit(0).cast("long")).alias("lone"))
 
 
 def _open_buckets(members: DataFrame, forest: DataFrame, compared: int) -> DataFrame:
@@ -160,8 +161,9 @@ def _open_buckets(members: DataFrame, forest: DataFrame, compared: int) -> DataF
 def _pivot_pairs(placed: DataFrame, is_pivot: Column, threshold_percent: int) -> DataFrame:
     """Each member of a bucket with each pivot of it that may be similar and isn't linked yet.
 
-    What two sets share is at most what the lone shingles of either leave.  Two documents meet
-    only in the first bucket that they have in common, and two pivots only once.
+    What two sets share is at most what the lone shingles of either leave, if those of both
+    were counted; ``lone`` is null where they weren't.  Two documents meet only in the first
+    bucket that they have in common, and two pivots only once.
     """
     placed = placed.withColumn("is_pivot", is_pivot)
     pivots = placed.where("is_pivot").select(
@@ -172,7 +174,9 @@ def _pivot_pairs(placed: DataFrame, is_pivot: Column, threshold_percent: int) ->
         F.col("lone").alias("pivot_lone"),
         F.col("buckets").alias("pivot_buckets"),
     )
-    most = F.least(F.col("n_shingles") - F.col("lone"), F.col("pivot_shingles") - F.col("pivot_lone"))
+    counted = F.col("lone").isNotNull() & F.col("pivot_lone").isNotNull()
+    lone, pivot_lone = (F.when(counted, F.col(name)).otherwise(0) for name in ("lone", "pivot_lone"))
+    most = F.least(F.col("n_shingles") - lone, F.col("pivot_shingles") - pivot_lone)
     union = F.col("n_shingles") + F.col("pivot_shingles") - most
     return (
         placed.join(pivots, "bucket")
@@ -248,9 +252,7 @@ def near_duplicates(
     placed = _open_buckets(members, forest, 0)
     # Edits of a much copied text leave shingles that no other copy has.
     lone = _lone_shingles(placed.where(F.col("size") > FEW).select("id").distinct(), full_sets)
-    members = stored(
-        placed.select("bucket", "id", "n_shingles").join(lone, "id", "left").withColumn("lone", F.coalesce("lone", F.lit(0)))
-    )
+    members = stored(placed.select("bucket", "id", "n_shingles").join(lone, "id", "left"))
     placed = _open_buckets(members, forest, 0)
     is_pivot, compared = (F.col("size") <= FEW) | (F.col("id") == F.col("centre")), FEW
     compared_pairs = first_pairs

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
+from itertools import count
 
 from nestmart.llm.components import connected_components
 from nestmart.llm.near_duplicates import near_duplicates
@@ -44,6 +46,32 @@ def test_near_duplicates_of_many_edited_copies(spark):
     assert {r.component_id for r in found} == {0} and [r.doc_id for r in found if r.kept] == [0]
 
 
+def test_near_duplicates_of_versions_that_share_a_passage_with_other_texts(spark):
+    """Each version edits the one before; the passage alone makes no text similar to another."""
+    rows = []
+    for seed in (24, 63, 118, 154):
+        chance, fresh = random.Random(seed), count()
+        words = lambda n: [f"f{seed}x{next(fresh)}" for _ in range(n)]
+        passage = words(100)
+        texts = [words(30) + passage for _ in range(20)]
+        body = words(60)
+        for _ in range(8):
+            texts.append(body + passage)
+            body = list(body)
+            for at in chance.sample(range(60), 3):
+                body[at] = words(1)[0]
+        chance.shuffle(texts)
+        rows += [(1000 * seed + k, " ".join(text)) for k, text in enumerate(texts)]
+    sets = {k: shingle_set(text) for k, text in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    component = {k: k for k in sets}
+    for _ in range(8):
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == component
+
+
 def test_near_duplicates_without_ids_and_with_repeated_rows(spark, no_documents):
     rows = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (None, "alone here"), (2, None)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
