@@ -5,7 +5,8 @@ with digits, and levels with many different segments, become wildcards, so a few
 stand for all pages.  Judged URLs label the templates.  Going down the tree, a branch whose
 share of blocked pages doesn't differ from that of its parent is pooled with its siblings of
 the same kind, and every share is smoothed towards the level above.  Templates that are
-mostly blocked are blocked for all their pages.
+mostly blocked are blocked for all their pages, but never because of other branches alone
+from which they were told apart.
 """
 
 from __future__ import annotations
@@ -72,27 +73,34 @@ def _with_wildcards(shapes: DataFrame, names: list[str], max_branches: int) -> D
     return shapes
 
 
-def blocked_shares(templates: DataFrame, keys: list[str]) -> DataFrame:
+def blocked_shares(templates: DataFrame, keys: list[str], max_inherited: float = 0.5) -> DataFrame:
     """The templates with ``share``, their smoothed share of blocked pages.
 
     ``keys`` are the columns from the root of the tree to its leaves; ``labelled`` and ``bad``
-    count the judged pages of each row and the blocked ones among them.
+    count the judged pages of each row and the blocked ones among them.  A branch that has no
+    judged pages, nor has any sibling that it is pooled with, takes the share of the level
+    above, but ``max_inherited`` at most.
     """
     total = templates.agg(F.sum("labelled"), F.sum("bad")).first()
     # What is known of other hosts alone blocks nothing.
-    templates = templates.withColumn("share", F.lit(min(total[1] / total[0], 0.5) if total[0] else 0.0))
+    templates = templates.withColumn("share", F.lit(min(total[1] / total[0], max_inherited) if total[0] else 0.0))
     for depth in range(1, len(keys) + 1):
         node, parent = keys[:depth], keys[: depth - 1]
         branches = templates.groupBy(node).agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"), F.max("share").alias("above"))
         spread = F.greatest(F.col("above") * (1 - F.col("above")), F.lit(0.01))
         apart = F.abs(F.col("b") - F.col("n") * F.col("above")) > DIFFERS * F.sqrt(F.col("n") * spread)
         branches = branches.withColumn("apart", apart)
-        n, b = F.col("n"), F.col("b")
+        n, b, inherited = F.col("n"), F.col("b"), F.col("above")
         if parent:
-            pooled = branches.where("not apart").groupBy(parent).agg(F.sum("n").alias("pool_n"), F.sum("b").alias("pool_b"))
-            branches = branches.join(pooled, parent, "left")
-            n, b = F.when(F.col("apart"), n).otherwise(F.col("pool_n")), F.when(F.col("apart"), b).otherwise(F.col("pool_b"))
-        own = ((b + PRIOR_PAGES * F.col("above")) / (n + PRIOR_PAGES)).alias("share")
+            alike = ~F.col("apart")
+            pooled = branches.groupBy(parent).agg(
+                F.sum("n").alias("parent_n"), F.sum(F.when(alike, n)).alias("pool_n"), F.sum(F.when(alike, b)).alias("pool_b")
+            )
+            branches = branches.join(pooled, parent)
+            n, b = F.when(alike, F.col("pool_n")).otherwise(n), F.when(alike, F.col("pool_b")).otherwise(b)
+            # Below a branch without judged pages nothing was told apart.
+            inherited = F.when(F.col("parent_n") > 0, F.least(inherited, F.lit(max_inherited))).otherwise(inherited)
+        own = F.when(n == 0, inherited).otherwise((b + PRIOR_PAGES * F.col("above")) / (n + PRIOR_PAGES)).alias("share")
         templates = stored(templates.drop("share").join(branches.select(*node, own), node))
     return templates
 
@@ -126,7 +134,7 @@ def judge_urls(
         judged.groupBy("host", *names).agg(F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
     )
     branches = [f"branch_{k + 1}" for k in range(levels)]
-    shares = blocked_shares(_with_wildcards(shapes, names, max_branches), ["host", *branches])
+    shares = blocked_shares(_with_wildcards(shapes, names, max_branches), ["host", *branches], min(0.5, max_blocked_share))
     bad = F.coalesce(F.col("blocked") == 1, F.col("share") > max_blocked_share)
     return judged.join(shares.select("host", *names, "share"), ["host", *names]).select(
         F.col("id").alias(id_column),

@@ -105,3 +105,13 @@ def test_urls_by_rule_and_by_template(spark):
     assert {k: found[k] for k in range(len(urls))} == dict(enumerate(urls.values()))
     assert found[200][2:] == (None, "block")
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
+
+
+def test_sections_without_a_rule_are_not_blocked_for_other_sections(spark):
+    """Most pages of the host are blocked, all in one section; nothing is known of two others."""
+    rules = {"example.com/de/": "block", "example.com/fr/": "allow"}
+    pages = {"de": 60, "fr": 20, "en": 30, "es": 5}
+    rows = [(section, f"http://example.com/{section}/page{k}") for section, n in pages.items() for k in range(n)]
+    for limit in (0.5, 0.3):
+        found = judge_urls(spark.createDataFrame(rows, "page_id string, url string"), rules, max_blocked_share=limit)
+        assert {(r.page_id, r.verdict) for r in found.collect()} == {("de", "block"), ("fr", "allow"), ("en", "allow"), ("es", "allow")}
