@@ -27,10 +27,20 @@ def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: five-word shingles, similarity 0.8 or more."""
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group: five-word shingles, similarity 0.8 or more.
+
+    A document is named by its id and text, so an id may be missing or stand for two texts.
+    """
+    named = docs.withColumn("_name", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    groups = near_duplicates.near_duplicates(named, "_name")
+    copies = groups.where(~F.col("kept")).select("_name").distinct()
+    repeated = stored(groups.where("kept and n_shingles > 0").groupBy("_name").count().where("count > 1").select("_name"))
+    kept = named.join(copies, "_name", "left_anti")
+    if not repeated.isEmpty():
+        # Only rows that occur again are brought together.
+        once = kept.join(repeated, "_name", "left_anti")
+        kept = once.unionByName(kept.join(repeated, "_name", "left_semi").dropDuplicates(["_name"]))
+    return kept.select(*docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
