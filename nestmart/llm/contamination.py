@@ -139,7 +139,7 @@ def benchmark_hits(
     """What each document shares with the benchmark: (id, text_key, n_words, hit_words, items).
 
     Words are runs of letters, digits and characters beyond ASCII, with A-Z in lower case.
-    ``hit_words`` has the positions, from 0, of all words inside an occurrence of a window;
+    Rows that repeat an id and text are one document and give one row.  ``hit_words`` has the positions, from 0, of all words inside an occurrence of a window;
     an item of fewer than ``window`` words is one window.  ``items`` has the ids of the items
     found, as strings in order.  ``text_key`` is a hash of the text.
 
@@ -165,7 +165,7 @@ def benchmark_hits(
             )
         )
     if blocks == 1:
-        return parts[0]
+        return parts[0].dropDuplicates(["id", "text_key"])
     together = parts[0]
     for part in parts[1:]:
         together = together.unionByName(part)

@@ -43,6 +43,15 @@ def test_benchmark_hits_equal_a_search_for_each_window(spark, documents, texts,
     assert benchmark_hits(documents, benchmark.limit(0)).where("size(hit_words) > 0").count() == 0
 
 
+def test_benchmark_hits_have_one_row_for_each_id_and_text(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (1, "four"), (None, "four"), (None, "four")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "two three"), (2, "four")], "item_id long, text string")
+    for block_bytes in (1 << 20, 5):
+        found = benchmark_hits(documents, benchmark, block_bytes=block_bytes).collect()
+        assert sorted((r.id or 0, r.n_words, r.items) for r in found) == [(0, 1, ["2"]), (1, 1, ["2"]), (1, 3, ["1"])]
+
+
 def test_quality_figures_and_depleted_documents(spark, documents, texts, no_documents):
     found = {r.id: r for r in quality_rules(documents).collect()}
     for key, text in texts.items():
