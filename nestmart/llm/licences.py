@@ -58,6 +58,8 @@ NOTICES = {
 #: Documents whose paragraphs stand for text without a licence, half of them to set the threshold.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_PARAGRAPHS = 2000
+#: Characters from the start of each sampled document that are read, so that the sample stays small.
+SAMPLE_CHARS = 20_000
 #: Part of a notice's words that a paragraph must share with it.
 MIN_SHARED = 0.6
 
@@ -157,9 +159,11 @@ def fit_licence_model(paragraphs: list[str], penalty: float = 0.003, steps: int
 
 
 def sample_paragraphs(documents: DataFrame, text_column: str = "text") -> list[str]:
-    """Paragraphs without a word of licences, from the documents with the smallest text hashes."""
-    chosen = documents.select(F.xxhash64(text_column).alias("key"), F.substring(text_column, 1, 20_000).alias("text"))
-    rows = chosen.where("text is not null").orderBy("key", "text").limit(SAMPLE_DOCUMENTS).collect()
+    """Paragraphs without a word of licences, from the distinct texts with the smallest hashes."""
+    texts = documents.select(F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text")).where("text is not null")
+    keys = [row.key for row in texts.select("key").distinct().orderBy("key").limit(SAMPLE_DOCUMENTS).collect()]
+    chosen = texts.where(F.col("key").isin(keys)).select("key", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    rows = chosen.distinct().orderBy("key", "text").collect()
     lines = (line for row in rows for line in row.text.split("\n"))
     return [x for x in lines if not re.search("licen|copyright|rights", x, re.IGNORECASE)][:SAMPLE_PARAGRAPHS]
 

@@ -100,6 +100,11 @@ def test_licence_notices_are_found_among_other_text(spark, documents, no_documen
     assert find_licences(no_documents, model).count() == 0
 
 
+def test_copies_of_a_text_count_once_in_the_licence_sample(spark):
+    rows = [(f"text {k}",) for k in range(20) for _ in range(300)]
+    assert sorted(sample_paragraphs(spark.createDataFrame(rows, "text string"))) == sorted(f"text {k}" for k in range(20))
+
+
 def test_urls_by_rule_and_by_template(spark):
     rules = {"example.org/": "allow", "example.org/ads/": "block", "bad.example.net/x/1": "block"}
     urls = {
