@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from nestmart.llm.storage import stored
 
-#: Levels of a path that the tree tells apart; what lies deeper belongs to the last.
+#: Levels of a path that the tree always tells apart; it goes deeper while judged pages of one branch differ.
 LEVELS = 3
 #: A level with more different segments than this is a variable.
 MAX_BRANCHES = 20
@@ -52,25 +52,31 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _segments(path: Column, levels: int) -> dict[str, Column]:
-    """The first levels of a path; a segment with a digit is a variable."""
+def _segments(path: Column) -> Column:
+    """The segments of a path; one with a digit is a variable."""
     segments = F.split(F.regexp_replace(path, "^/+|/+$", ""), "/")
-    return {
-        f"level_{k + 1}": F.regexp_replace(F.coalesce(F.get(segments, F.lit(k)), F.lit("")), "^.*[0-9].*$", "*")
-        for k in range(levels)
-    }
+    return F.transform(segments, lambda segment: F.regexp_replace(segment, "^.*[0-9].*$", "*"))
 
 
-def _with_wildcards(shapes: DataFrame, names: list[str], max_branches: int) -> DataFrame:
-    """The shapes with ``branch_1``, ``branch_2`` and so on: wildcards where a level is wide."""
-    above, branches = ["host"], []
-    for k, name in enumerate(names):
-        branch = f"branch_{k + 1}"
-        wide = shapes.groupBy(above).agg((F.count_distinct(name) > max_branches).alias("wide"))
-        shapes = stored(shapes.join(wide, above).withColumn(branch, F.when(F.col("wide"), "*").otherwise(F.col(name))).drop("wide"))
-        branches.append(branch)
-        above = ["host", *branches]
-    return shapes
+def _with_branches(shapes: DataFrame, levels: int, max_branches: int) -> tuple[DataFrame, list[str]]:
+    """The shapes with ``branch_1``, ``branch_2`` and so on, wildcards where a level is wide; the tree's keys.
+
+    After ``levels`` the tree ends where no branch with longer paths has both blocked and
+    allowed pages.
+    """
+    keys = ["host"]
+    while True:
+        depth = len(keys)
+        segment = F.coalesce(F.get("segments", F.lit(depth - 1)), F.lit(""))
+        wide = shapes.groupBy(keys).agg((F.count_distinct(segment) > max_branches).alias("wide"))
+        branch = F.when(F.col("wide"), "*").otherwise(segment)
+        shapes = stored(shapes.join(wide, keys).withColumn(f"branch_{depth}", branch).drop("wide"))
+        keys.append(f"branch_{depth}")
+        if depth < levels:
+            continue
+        known = shapes.groupBy(keys).agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"), F.max(F.size("segments")).alias("longest"))
+        if known.where((F.col("b") > 0) & (F.col("b") < F.col("n")) & (F.col("longest") > depth)).isEmpty():
+            return shapes, keys
 
 
 def blocked_shares(templates: DataFrame, keys: list[str], max_inherited: float = 0.5) -> DataFrame:
@@ -127,16 +133,13 @@ def judge_urls(
     urls = pages.select(
         F.col(id_column).alias("id"), url_host(F.col(url_column)).alias("host"), url_path(F.col(url_column)).alias("path")
     ).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    segments = _segments(F.col("path"), levels)
-    names = list(segments)
-    judged = urls.withColumns(segments).withColumn("blocked", F.when(F.col("rule").isNotNull(), F.col("rule").isin(block).cast("int")))
+    judged = urls.withColumn("segments", _segments(F.col("path"))).withColumn("blocked", F.when(F.col("rule").isNotNull(), F.col("rule").isin(block).cast("int")))
     shapes = stored(
-        judged.groupBy("host", *names).agg(F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
+        judged.groupBy("host", "segments").agg(F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
     )
-    branches = [f"branch_{k + 1}" for k in range(levels)]
-    shares = blocked_shares(_with_wildcards(shapes, names, max_branches), ["host", *branches], min(0.5, max_blocked_share))
+    shares = blocked_shares(*_with_branches(shapes, levels, max_branches), min(0.5, max_blocked_share))
     bad = F.coalesce(F.col("blocked") == 1, F.col("share") > max_blocked_share)
-    return judged.join(shares.select("host", *names, "share"), ["host", *names]).select(
+    return judged.join(shares.select("host", "segments", "share"), ["host", "segments"]).select(
         F.col("id").alias(id_column),
         "host",
         "path",

@@ -129,3 +129,11 @@ def test_sections_without_a_rule_are_not_blocked_for_other_sections(spark):
     for limit in (0.5, 0.3):
         found = judge_urls(spark.createDataFrame(rows, "page_id string, url string"), rules, max_blocked_share=limit)
         assert {(r.page_id, r.verdict) for r in found.collect()} == {("de", "block"), ("fr", "allow"), ("en", "allow"), ("es", "allow")}
+
+
+def test_paths_that_differ_far_down_are_told_apart(spark):
+    top = "example.com/a/b/c/d"
+    rules = {f"{top}/ads/x": "block", f"{top}/news/x": "allow"}
+    rows = [(f"{kind} {page[0]}", f"http://{top}/{kind}/{page}{k}") for kind in ("ads", "news") for page in ("x", "y") for k in range(40)]
+    found = judge_urls(spark.createDataFrame(rows, "page_id string, url string"), rules).collect()
+    assert {(r.page_id, r.verdict) for r in found} == {("ads x", "block"), ("ads y", "block"), ("news x", "allow"), ("news y", "allow")}
