@@ -74,6 +74,13 @@ def test_quality_figures_and_depleted_documents(spark, documents, texts, no_docu
     assert quality_rules(no_documents).count() == 0
 
 
+def test_boilerplate_lines_can_be_cut_from_the_documents_that_stay(spark):
+    own = lambda k: " ".join(f"own{k}_{n}" for n in range(60))
+    pages = spark.createDataFrame([(k, f"Home and more\n{own(k)}", "a.example") for k in range(7)], "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in apply_quality_rules(pages, max_documents=5, remove_lines=True).collect()}
+    assert kept == {0: f"Home and more\n{own(0)}"} | {k: own(k) for k in range(1, 7)}
+
+
 def test_spread_lines_stay_only_in_their_first_document(spark, documents, no_documents):
     rows = [(k, f"Own {k}\nShared  line\n", f"s{k}") for k in range(12)] + [(20, "shared line", "s20"), (21, None, None), (22, "", "s1")]
     found = remove_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
