@@ -1,7 +1,7 @@
 """The operators applied to the tables of a corpus folder.
 
 Every job is a function ``(spark, root) -> DataFrame``; ``root`` holds ``documents``,
-``pages``, ``benchmark`` and ``conversations`` as Parquet.
+``pages``, ``benchmark``, ``labels``, ``embeddings`` and ``conversations`` as Parquet.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmart.llm import (
+    clustering,
     contamination,
+    filter_audit,
     licences,
     line_spread,
     near_duplicates,
@@ -102,3 +104,15 @@ def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What removing passages of 400 bytes that occur again leaves of every document."""
     return repeated_passages.remove_repeated_passages(_table(spark, root, "documents")).drop("kept")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters on texts remove from each source at every step of every order."""
+    return filter_audit.audit_filters(
+        filter_audit.judge_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
+    )
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding of 64 components in one of eight clusters, after ten rounds."""
+    return clustering.cluster_vectors(_table(spark, root, "embeddings"), clusters=8, rounds=10, dimensions=64, seed=3)
