@@ -21,6 +21,7 @@ from nestmart.llm import (
     quality,
     repeated_passages,
     token_files,
+    toxicity,
     url_templates,
 )
 from nestmart.llm.tokens import tokenizer_file
@@ -116,3 +117,13 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding of 64 components in one of eight clusters, after ten rounds."""
     return clustering.cluster_vectors(_table(spark, root, "embeddings"), clusters=8, rounds=10, dimensions=64, seed=3)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, by a model that never saw the labels of held-out ones."""
+    documents, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit_toxicity(*toxicity.sample_labelled_texts(documents, labels.where(~held_out)))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted"
+    )
