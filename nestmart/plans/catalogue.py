@@ -12,6 +12,7 @@ does) and read back, so the many relations that start from them share one stored
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -124,8 +125,11 @@ def trim_creatures(validated: DataFrame) -> DataFrame:
     )
 
 
-def trim_generations(rows: DataFrame) -> DataFrame:
-    """Valid era responses reduced to id, name and debuting families (copies kept)."""
+def trim_generations(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid era responses reduced to id, name and debuting families (copies kept).
+
+    ``keep`` names raw columns to carry along.
+    """
     parsed = with_parsed(rows, "body", GENERATION_BODY, "_doc")
     ok = (
         F.col("file_name").endswith(".jsonl")
@@ -144,6 +148,7 @@ def trim_generations(rows: DataFrame) -> DataFrame:
         "fetched_at",
         F.col("_doc.name").alias("era_name"),
         F.coalesce(families, _empty(FAMILY_TYPE)).alias("families"),
+        *keep,
     )
 
 

@@ -48,6 +48,8 @@ def test_lenient_json(spark):
         ('{"name": "e"}{"name": "f"}', False),
         ('{"name": "e"},{"name": "f"}', False),
         ('{"name": "e"}]', False),
+        ('{"name": "e"},{}]', False),
+        ('{"name": "e"},{}] and more', False),
         (None, False),
     ]
     df = spark.createDataFrame(bodies, "body string, ok boolean")

@@ -7,9 +7,11 @@ import os
 import pytest
 
 import oracle
-from nestmart.plans import crawls, exports, fetches, listings, marts, runlog, star
+from nestmart.plans import crawls, exports, fetches, listings, marts, profiles, runlog, star, trends
 
 CASES = {
+    "category_trend": (trends.category_trend, trends.CATEGORY_TREND_SQL),
+    "document_field_profile": (profiles.document_field_profile, profiles.DOCUMENT_FIELD_PROFILE_SQL),
     "list_urls": (crawls.list_urls, crawls.LIST_URLS_SQL),
     "listing_changes": (crawls.listing_changes, crawls.LISTING_CHANGES_SQL),
     "crawl_gap_days": (crawls.crawl_gap_days, crawls.CRAWL_GAP_DAYS_SQL),
