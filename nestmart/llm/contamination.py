@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestmart.llm.columns import unused_names
 from nestmart.llm.text import LETTERS_AND_DIGITS, Words, lower_ascii, prefix_hashes, span_hashes, text_slices
 
 BLOCK_BYTES = 4 << 20
@@ -208,14 +209,15 @@ def remove_contamination(
     as they are, with all columns.  ``options`` go to ``benchmark_hits``.
     """
     hits = benchmark_hits(documents, benchmark, id_column, text_column, **options)
+    name, key, words = unused_names(documents, "id", "key", "hits")
     found = hits.where(is_contaminated(F.size("hit_words"), F.col("n_words"), percent)).select(
-        F.col("id").alias("_id"), F.col("text_key").alias("_key"), F.col("hit_words").alias("_hits")
+        F.col("id").alias(name), F.col("text_key").alias(key), F.col("hit_words").alias(words)
     )
-    same = documents[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(documents[text_column]) == F.col("_key"))
+    same = documents[id_column].eqNullSafe(F.col(name)) & (F.xxhash64(documents[text_column]) == F.col(key))
     if not spans:
         return documents.join(found, same, "left_anti")
     cut = F.udf(without_words, "string", useArrow=True)
-    found = found.dropDuplicates(["_id", "_key"])
+    found = found.dropDuplicates([name, key])
     return documents.join(found, same, "left").withColumn(
-        text_column, F.when(F.col("_hits").isNull(), F.col(text_column)).otherwise(cut(F.col(text_column), F.col("_hits")))
-    ).drop("_id", "_key", "_hits")
+        text_column, F.when(F.col(words).isNull(), F.col(text_column)).otherwise(cut(F.col(text_column), F.col(words)))
+    ).drop(name, key, words)

@@ -103,8 +103,12 @@ def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """What removing passages of 400 bytes that occur again leaves of every document."""
-    return repeated_passages.remove_repeated_passages(_table(spark, root, "documents")).drop("kept")
+    """What removing passages of 400 bytes that occur again leaves of every document, as text too.
+
+    A cut may go through a character; what is left of it shows as U+FFFD in the text.
+    """
+    left = repeated_passages.remove_repeated_passages(_table(spark, root, "documents"))
+    return left.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:

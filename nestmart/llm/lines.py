@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestmart.llm.columns import unused_names
+
 SPACES = r"[\x20\x09-\x0D]+"
 DOCUMENT = ["id", "text_key"]
 
@@ -54,14 +56,14 @@ def drop_lines(documents: DataFrame, doomed: DataFrame, id_column: str, text_col
     A document that has no word left goes; one that had none before, or loses no line, stays
     as it is.  All columns are kept.
     """
-    cuts = doomed.groupBy(DOCUMENT).agg(F.collect_set("position").alias("_positions"))
-    cuts = cuts.withColumnsRenamed({"id": "_id", "text_key": "_text_key"})
+    name, key, positions = unused_names(documents, "id", "text_key", "positions")
+    cuts = doomed.groupBy(DOCUMENT).agg(F.collect_set("position").alias(positions)).withColumnsRenamed({"id": name, "text_key": key})
     text = documents[text_column]
-    same = documents[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(text.cast("string")) == F.col("_text_key"))
-    cut = F.when(F.col("_positions").isNull(), text).otherwise(without_lines(text, F.col("_positions")))
+    same = documents[id_column].eqNullSafe(F.col(name)) & (F.xxhash64(text.cast("string")) == F.col(key))
+    cut = F.when(F.col(positions).isNull(), text).otherwise(without_lines(text, F.col(positions)))
     return (
         documents.join(cuts, same, "left")
         .withColumn(text_column, cut)
-        .where(F.col("_positions").isNull() | F.col(text_column).rlike(r"[^\x20\x09-\x0D]"))
+        .where(F.col(positions).isNull() | F.col(text_column).rlike(r"[^\x20\x09-\x0D]"))
         .select(*documents.columns)
     )

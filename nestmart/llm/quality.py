@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestmart.llm.columns import unused_names
 from nestmart.llm.lines import DOCUMENT, SPACES, drop_lines, line_table, lines_of
 
 #: A line in more documents of one host than this is boilerplate there.
@@ -136,9 +137,10 @@ def apply_quality_rules(
     ``remove_lines`` also cuts boilerplate lines from their texts.
     """
     judged = quality_rules(documents, id_column, text_column, host_column, max_documents, **limits)
-    rejected = judged.where(~F.col("kept")).select(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
+    name, key = unused_names(documents, "id", "key")
+    rejected = judged.where(~F.col("kept")).select(F.col("id").alias(name), F.col("text_key").alias(key))
     text = documents[text_column].cast("string")
-    same = documents[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key"))
+    same = documents[id_column].eqNullSafe(F.col(name)) & (F.xxhash64(text) == F.col(key))
     kept = documents.join(rejected, same, "left_anti")
     if not remove_lines:
         return kept

@@ -22,12 +22,13 @@ _PLAIN = 18  # bits of the frequencies of ids
 _LOW = 32  # the range is kept from 2 ** 32 to 2 ** 48; 16 bits leave at a time
 _SLOTS = 12  # bits of a block's context tables
 _HEAD = struct.Struct("<III")
+_SIZE = struct.Struct("<Q")
+#: Different ids that one part can have: each needs a share of the frequencies.
+MOST_KNOWN = 1 << (_PLAIN - 1)
 
 
 def _frequencies(counts: np.ndarray) -> np.ndarray:
-    """Counts scaled to sum up to 2 ** 18, none below 1."""
-    if len(counts) >= 1 << _PLAIN:
-        raise ValueError("a chunk can have 262,143 different ids at most")
+    """Fewer than 2 ** 18 counts, scaled to sum up to 2 ** 18, none below 1."""
     scaled = counts * ((1 << _PLAIN) - len(counts)) // int(counts.sum()) + 1
     scaled[np.argmax(scaled)] += (1 << _PLAIN) - scaled.sum()
     return scaled
@@ -85,7 +86,16 @@ def _digits_to_bytes(digits: np.ndarray) -> bytes:
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
-    """A chunk: its length, its ids and their frequencies, and its blocks."""
+    """A chunk of any ids, as parts of few enough different ones with their sizes before them."""
+    if len(ids) > MOST_KNOWN and ids.max() >= MOST_KNOWN and len(np.unique(ids)) > MOST_KNOWN:
+        middle = len(ids) // 2 // BLOCK_IDS * BLOCK_IDS
+        return encode_ids(ids[:middle]) + encode_ids(ids[middle:])
+    part = _encode_part(ids)
+    return _SIZE.pack(len(part)) + part
+
+
+def _encode_part(ids: np.ndarray) -> bytes:
+    """The number of ids, the different ones with their frequencies, and the blocks."""
     known, back, counts = np.unique(ids, return_inverse=True, return_counts=True)
     head = zlib.compress(np.concatenate([known.astype("<u4"), counts.astype("<u4")]).tobytes(), 1)
     out = [_HEAD.pack(len(ids), len(known), len(head)), head]
@@ -134,9 +144,19 @@ def encode_ids(ids: np.ndarray) -> bytes:
 def decode_ids(chunk: bytes, damaged: Callable[[int], None] | None = None) -> np.ndarray:
     """The ids of a chunk.
 
-    A block whose checksum fails raises an error, or is reported to ``damaged`` while all
-    others are still returned.
+    A block whose checksum fails raises an error, or is reported to ``damaged`` by its number
+    in the chunk while all others are still returned.
     """
+    found, at = [], 0
+    while at < len(chunk):
+        (size,) = _SIZE.unpack_from(chunk, at)
+        at += _SIZE.size
+        found.append(_decode_part(chunk[at : at + size], sum(map(len, found)) // BLOCK_IDS, damaged))
+        at += size
+    return np.concatenate(found)
+
+
+def _decode_part(chunk: bytes, before: int, damaged: Callable[[int], None] | None) -> np.ndarray:
     length, n_known, n_head = _HEAD.unpack_from(chunk)
     if not length:
         return np.zeros(0, dtype=np.uint32)
@@ -184,6 +204,6 @@ def decode_ids(chunk: bytes, damaged: Callable[[int], None] | None = None) -> np
     for b in range(blocks):
         if zlib.crc32(ids[b * BLOCK_IDS : (b + 1) * BLOCK_IDS]) != sums[b]:
             if damaged is None:
-                raise ValueError(f"block {b} is damaged")
-            damaged(b)
+                raise ValueError(f"block {before + b} is damaged")
+            damaged(before + b)
     return ids

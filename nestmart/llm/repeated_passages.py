@@ -246,6 +246,8 @@ def remove_repeated_passages(
         .saveAsTable(table)
     )
     texts = spark.table(table)
+    # The name served to write buckets; the rows stay where they are.
+    spark.sql(f"DROP TABLE {table}")
     kind = texts.schema["id"].dataType.simpleString()
     found, open_cells, parent = [], texts.where("id is not null"), None
     for size in CELLS:
