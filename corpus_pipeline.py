@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestmart.llm import contamination, line_spread, near_duplicates, packing, quality
+from nestmart.llm.columns import unused_names
 from nestmart.llm.storage import stored
 from nestmart.llm.tokens import tokenizer_file
 
@@ -31,15 +32,16 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document is named by its id and text, so an id may be missing or stand for two texts.
     """
-    named = docs.withColumn("_name", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    groups = near_duplicates.near_duplicates(named, "_name")
-    copies = groups.where(~F.col("kept")).select("_name").distinct()
-    repeated = stored(groups.where("kept and n_shingles > 0").groupBy("_name").count().where("count > 1").select("_name"))
-    kept = named.join(copies, "_name", "left_anti")
+    (name,) = unused_names(docs, "name")
+    named = docs.withColumn(name, F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    groups = near_duplicates.near_duplicates(named, name)
+    copies = groups.where(~F.col("kept")).select(name).distinct()
+    repeated = stored(groups.where("kept and n_shingles > 0").groupBy(name).count().where("count > 1").select(name))
+    kept = named.join(copies, name, "left_anti")
     if not repeated.isEmpty():
         # Only rows that occur again are brought together.
-        once = kept.join(repeated, "_name", "left_anti")
-        kept = once.unionByName(kept.join(repeated, "_name", "left_semi").dropDuplicates(["_name"]))
+        once = kept.join(repeated, name, "left_anti")
+        kept = once.unionByName(kept.join(repeated, name, "left_semi").dropDuplicates([name]))
     return kept.select(*docs.columns)
 
 
