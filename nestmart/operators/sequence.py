@@ -3,6 +3,8 @@
 * :func:`previous_within` is ``lag`` per key that survives a key holding a third of all
   rows: the window runs per ``(key, bucket)`` and only the per-bucket last values are
   windowed per key.
+* :func:`previous_row` is the same without a bucket of the caller's: rows are dealt into ranges
+  of equal size, which hand their last row on to the next one.
 * :func:`last_marked` carries the last non-NULL marker forward per key, the same way.
 * :func:`number_rows` numbers rows in a global order without pulling them into one task.
 * :func:`walk_chains` follows ``next`` links forwards, twice as far in each round.
@@ -39,6 +41,18 @@ def previous_within(df: DataFrame, key: str, order: Sequence[str], value: str,
     return joined.withColumn(out, previous).drop("_bucket", "_lag", "_pos", "_before")
 
 
+def previous_row(df: DataFrame, key: str, order: Sequence[str], value: str, out: str = "previous") -> DataFrame:
+    """Add ``out``: ``value`` of the row before this one among the rows of the same key.
+
+    The rows are split into ranges of ``(key, order)`` whose bounds come from a sample, so
+    however many rows a key has and whatever values they are ordered by, no task gets more
+    than about its share.  The ranges are checkpointed: their bounds must not move once rows
+    were compared.
+    """
+    dealt = df.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    return previous_within(dealt, key, order, value, F.col("_range"), out).drop("_range")
+
+
 def last_marked(df: DataFrame, key: str, order: Sequence[str], marker: Column, bucket: Column,
                 out: str = "marked") -> DataFrame:
     """Add ``out``: ``marker`` of the nearest row at or before this one (in ``order``) among

@@ -6,8 +6,8 @@ the latest valid document per id becomes the current state.  Dimensions, bridges
 fan-out fact derive from the current documents; marts use the bridges directly instead of
 de-duplicating the fan-out.
 
-With ``materialize=True`` the current documents are landed as JSON (as the upsert step
-does) and read back, so the many relations that start from them share one stored copy.
+With ``materialize=True`` the parsed bodies and the current documents are stored, so the many
+relations that start from them share one copy; the documents are also landed as JSON.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from nestmart.operators.flatten import flatten_array, flatten_path
 from nestmart.operators.latest import latest_by_key
 from nestmart.sources.landing import read_documents, write_documents
 from nestmart.sources.raw import read_raw
+from nestmart.sources.tables import write_table
 from nestmart.workspace import Workspace, checkpoint_dir, replace_mode
 
 # Fields of a creature response that the catalogue reads; everything else is skipped.
@@ -190,7 +191,15 @@ class Catalogue:
 
     @cached_property
     def validated_creatures(self) -> DataFrame:
-        return validate_creature_rows(self.raw("creature_fetches"))
+        """Every fetch row with its reason and parsed body; stored when materializing.
+
+        Quarantine and trimming then read the one parse.  Only rejected rows keep their raw body.
+        """
+        rows = validate_creature_rows(self.raw("creature_fetches"))
+        if not self.materialize:
+            return rows
+        kept = rows.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+        return write_table(kept, self.workspace.fresh("tables", "parsed_creature_fetches"))
 
     @cached_property
     def quarantined_creatures(self) -> DataFrame:
@@ -231,8 +240,10 @@ class Catalogue:
         return df.checkpoint(eager=True)
 
     def land_current_creatures(self, latest: DataFrame) -> DataFrame:
-        path = write_documents(latest, self.workspace.fresh("landing", "current_creatures"))
-        return read_documents(self.spark, path, CREATURE_DOC_SCHEMA)
+        """Land the documents as JSON for others; later steps scan a typed copy."""
+        typed = write_table(latest, self.workspace.fresh("tables", "current_creatures"))
+        write_documents(typed, self.workspace.fresh("landing", "current_creatures"))
+        return typed
 
     @cached_property
     def current_creatures(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nestmart.functions.jsontext import is_json_object
 from nestmart.functions.urls import is_listing_url, last_numeric_id, resource_of
-from nestmart.operators.sequence import previous_within
+from nestmart.operators.sequence import previous_row
 from nestmart.operators.topk import top_k
 from nestmart.plans.catalogue import (
     CONTENT_COLUMNS,
@@ -77,20 +77,15 @@ def current_generations(spark: SparkSession, root: str) -> DataFrame:
 def document_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per creature, the valid fetches whose content differs from the previous valid fetch.
 
-    The previous fetch is found per (creature, minute) and then across minutes, so a
-    creature that is fetched far more often than the rest does not end up in one task.
+    Fetches are dealt into ranges by creature and time, so one that is fetched far more often
+    than the rest does not end up in one task.  Contents are compared by a 128-bit digest.
     """
     docs = catalogue(spark, root).trimmed_creatures
-    content = F.struct(*CONTENT_COLUMNS)
+    content = F.unhex(F.md5(F.to_json(F.struct(*CONTENT_COLUMNS), {"ignoreNullFields": "false"}).cast("binary")))
     keyed = docs.select("entity_id", "fetched_at", "file_name", "line_no", content.alias("_content"),
                         F.size("tag_ids").alias("tag_count"))
-    # The skew-safe lag reads its input twice; store the trimmed rows instead of parsing twice.
     checkpoint_dir(spark)
-    keyed = keyed.checkpoint(eager=True)
-    with_prev = previous_within(
-        keyed, "entity_id", ["fetched_at", "file_name", "line_no"], "_content",
-        F.date_trunc("minute", F.col("fetched_at")), out="_previous",
-    )
+    with_prev = previous_row(keyed, "entity_id", ["fetched_at", "file_name", "line_no"], "_content", out="_previous")
     change = (
         F.when(F.col("_previous").isNull(), F.lit("created"))
         .when(~F.col("_content").eqNullSafe(F.col("_previous")), F.lit("changed"))

@@ -2,10 +2,11 @@
 
 The work list is split over ``workers`` tasks; each task fetches its URLs one after
 another, sleeping so that it sends at most ``per_sec`` requests a second, and retries a
-failed request a bounded number of times.  Every URL yields one row, with the body or the
+failed request a bounded number of times, after growing waits if the service is busy.  Every URL yields one row, with the body or the
 error.  The fetcher is an argument (any picklable callable ``url -> (status, body)``), so a
 job can fetch from the live service or replay recorded responses.  Spark may run a task
 twice, so write the result before using it again instead of fetching anew.
+``fetch_pending`` does so piece by piece and takes up a broken-off work list where it ended.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestmart.functions.jsontext import with_parsed
+from nestmart.sources.tables import append_table, read_table_or_empty
+from nestmart.workspace import checkpoint_dir
 
 # The fetch loop and fetchers run in Python workers; ship their code with each task so the
 # executors need no copy of this package.
@@ -46,21 +49,28 @@ class HttpFetcher:
             return err.code, err.read().decode("utf-8", errors="replace")
 
 
+#: Answers handed on at a time, and the longest wait for a busy service in seconds.
+CHUNK = 100
+LONGEST_WAIT = 60.0
+
+
 def _retryable(status: int | None) -> bool:
     return status is None or status == 429 or status >= 500
 
 
-def _fetch_partition(fetcher: Fetcher, per_sec: float, retries: int):
+def _fetch_partition(fetcher: Fetcher, per_sec: float, retries: int, busy_wait: float):
     gap = 1.0 / per_sec if per_sec > 0 else 0.0
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = 0.0
-        for batch in batches:
+        for urls in (batch["url"][at : at + CHUNK] for batch in batches for at in range(0, len(batch), CHUNK)):
             out = []
-            for url in batch["url"]:
-                status, body, error, attempts = None, None, None, 0
+            for url in urls:
+                status, body, error, attempts, pause = None, None, None, 0, busy_wait
                 while attempts <= retries:
                     wait = last + gap - time.monotonic()
+                    if status == 429 or status == 503:
+                        wait, pause = max(wait, pause), min(2 * pause, LONGEST_WAIT)
                     if wait > 0:
                         time.sleep(wait)
                     last = time.monotonic()
@@ -81,14 +91,36 @@ def _fetch_partition(fetcher: Fetcher, per_sec: float, retries: int):
 
 
 def fetch_documents(urls: DataFrame, fetcher: Fetcher, workers: int = 2, per_sec: float = 5.0,
-                    retries: int = 2) -> DataFrame:
+                    retries: int = 2, busy_wait: float = 1.0) -> DataFrame:
     """``url, status, body, error, attempts, fetched_at`` for every URL of ``urls``.
 
     ``workers`` bounds the concurrent requests (one task each) and ``per_sec`` the rate of
-    each worker, as a polite crawler must.
+    each worker, as a polite crawler must.  After a status of 429 or 503 a worker waits
+    ``busy_wait`` seconds, and twice as long each further time for the same URL.
     """
     work = urls.select(F.col("url").cast("string")).repartition(workers, "url")
-    return work.mapInPandas(_fetch_partition(fetcher, per_sec, retries), FETCH_SCHEMA)
+    return work.mapInPandas(_fetch_partition(fetcher, per_sec, retries, busy_wait), FETCH_SCHEMA)
+
+
+def fetch_pending(urls: DataFrame, fetcher: Fetcher, table: str, workers: int = 2, piece: int = 1000,
+                  **options) -> DataFrame:
+    """Fetch the URLs that ``table`` has no final answer for and append what comes; returns the table.
+
+    The work list is taken in pieces of about ``piece`` URLs for each worker, and each piece is
+    written before the next begins.  A run that breaks off has lost no more than the piece it was
+    at, and the next run goes on from there.  An answer is final unless the request failed or
+    the service was busy or broken; such URLs are asked again by the next run.
+    """
+    spark = urls.sparkSession
+    answers = read_table_or_empty(spark, table, FETCH_SCHEMA)
+    final = answers.where("status is not null and status <> 429 and status < 500").select("url")
+    checkpoint_dir(spark)
+    pending = urls.select(F.col("url").cast("string")).distinct().join(final, "url", "left_anti").checkpoint(eager=True)
+    pieces = -(-pending.count() // (workers * piece))
+    for number in range(pieces):
+        part = pending.where(F.pmod(F.xxhash64("url"), F.lit(pieces)) == number)
+        append_table(fetch_documents(part, fetcher, workers, **options), table)
+    return read_table_or_empty(spark, table, FETCH_SCHEMA)
 
 
 # Fields of a listing page that the URL lister reads.

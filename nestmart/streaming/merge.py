@@ -21,6 +21,7 @@ from nestmart.plans.catalogue import (
     validate_creature_rows,
 )
 from nestmart.plans.state import CurrentState
+from nestmart.sources.tables import append_new
 
 STAGED_CREATURE_SCHEMA = (
     "file_name string, line_no int, url string, fetched_at timestamp, status int, payload string,"
@@ -43,7 +44,7 @@ def merge_batch(batch: DataFrame, state: CurrentState, quarantine_root: str) ->
     bad = validated.filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "url", "reason", "status", "body"
     ).dropDuplicates(["file_name", "line_no"])
-    bad.write.mode("append").parquet(quarantine_root)
+    append_new(bad, quarantine_root)
     state.refresh(trim_creatures(validated))
 
 

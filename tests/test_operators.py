@@ -7,6 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+import oracle
 from nestmart.functions.csvtext import csv_line
 from nestmart.functions.jsontext import is_json_object, parse_lenient
 from nestmart.functions.urls import is_listing_url, last_numeric_id, resource_of
@@ -17,7 +18,8 @@ from nestmart.operators.gaps import adjacent_row_gaps, distinct_value_gaps
 from nestmart.operators.joins import join_keep_unused, lookup, outer_join_all
 from nestmart.operators.latest import latest_by_key, upsert_latest
 from nestmart.operators.pivot import pivot_by_dimension
-from nestmart.operators.sequence import last_marked, number_rows, previous_within, walk_chains
+from nestmart.operators.sequence import last_marked, number_rows, previous_row, previous_within, walk_chains
+from nestmart.workspace import checkpoint_dir
 
 
 def test_last_numeric_id_and_resource(spark):
@@ -116,6 +118,22 @@ def test_previous_within_equals_lag(spark):
     assert {tuple(r) for r in got.select("k", "t", "v", "prev").collect()} == {tuple(r) for r in want.collect()}
 
 
+def test_previous_row_splits_a_key_that_has_most_rows(spark):
+    """Nearly all rows have one key and the same time."""
+    checkpoint_dir(spark)
+    df = spark.range(4000).select((F.col("id") % 50 == 0).cast("int").alias("k"), F.lit(5).alias("t"), (F.col("id") * 7919 % 4000).alias("v"))
+    got = previous_row(df, "k", ["t", "v"], "v", out="prev")
+    want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("t", "v")))
+    assert oracle.rows_of_df(got) == oracle.rows_of_df(want)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = previous_row(df, "k", ["t", "v"], "v", out="prev").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(t["count"] for t in tasks) < 0.6 * 4000
+    assert previous_row(df.limit(0), "k", ["t", "v"], "v").count() == 0
+
+
 def test_number_rows_is_a_global_order(spark):
     df = spark.range(0, 500).select((F.col("id") * 7919 % 500).alias("x")).repartition(7)
     got = number_rows(df, [F.col("x")]).collect()

@@ -68,6 +68,16 @@ def test_a_changed_creature_adds_only_its_own_rows(spark, tmp_path):
     assert state.docs().filter("entity_id = 2").first().line_no == 3
 
 
+def test_a_refresh_opens_only_the_parts_of_its_creatures(spark, sf001, tmp_path):
+    trimmed = trim_creatures(validate_creature_rows(read_raw(spark, sf001, "creature_fetches")))
+    state = refresh_bridges(spark, str(tmp_path / "state"), [trimmed])
+    one = trimmed.select("entity_id").where("entity_id = 133").distinct()
+    assert oracle.rows_of_df(state.rows_of(one)) == oracle.rows_of_df(state.rows(DOCS).where("entity_id = 133"))
+    plan = state.rows_of(one)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part" in plan and "GreaterThanOrEqual(entity_id,133)" in plan
+    assert state.rows_of(one.limit(0)).count() == 0
+
+
 def test_approx_creatures_per_tag_within_bounds(spark, sf001):
     est = {r.tag_id: r.estimate for r in marts.approx_creatures_per_tag(spark, sf001).collect()}
     tags = Catalogue(spark, sf001).bridge_entity_tag

@@ -131,3 +131,27 @@ def test_log_stream_equals_batch_parse(spark, tmp_path):
     durations = {r.file_name: r for r in runlog.run_durations(batch).collect()}
     assert durations["logs/crawler-000-0001.log"].seconds == 155
     assert durations["logs/crawler-000-0001.log"].failures == 1
+
+
+def test_a_large_log_file_is_numbered_split_by_split(spark, tmp_path):
+    """A made-up log with blank lines and tracebacks, read in splits far smaller than the file."""
+    base = tmp_path / "files"
+    (base / "logs").mkdir(parents=True)
+    lines = []
+    for k in range(900):
+        lines += [f"[21-01-2026 04:{k % 60:02d}:11: ERROR] Request {k} failed"] + ["Traceback", "", f"ValueError: {k}"][: k % 4]
+    names = ["logs/big.log", "logs/small.log"]
+    for name, text in zip(names, (lines, lines[:5]), strict=True):
+        (base / name).write_text("\n".join(text) + "\n")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert spark.read.text(str(base / "logs")).rdd.getNumPartitions() > 8
+        _run(stream_run_log(spark, str(base), str(tmp_path / "records"), str(tmp_path / "bad"), str(tmp_path / "ck")))
+    finally:
+        for k, value in old.items():
+            spark.conf.set(k, value)
+    rows = [(n, i + 1, line) for n, text in zip(names, (lines, lines[:5]), strict=True) for i, line in enumerate(text)]
+    batch, _ = runlog.parse_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    assert oracle.rows_of_df(spark.read.parquet(str(tmp_path / "records"))) == oracle.rows_of_df(batch)
