@@ -1,18 +1,20 @@
 """Licence notices in documents.
 
-A paragraph is a line of a document.  A logistic regression over the presence of word
-n-grams tells licence families from other text.  It is fitted on the notices below, with
-words left out and with other text around them, against a bounded sample of paragraphs of
-the corpus; the probability from which on a family counts is set above what any of a second
-such sample reaches.  A prediction stands only if the paragraph also shares enough of its
-words with a notice of that family.  L1 regularisation leaves few n-grams, so scoring is an
-expression over each paragraph without joins or shuffles.
+A paragraph is a line of a document.  A logistic regression over the presence of word n-grams
+tells licence families from each other, from licences of no known family and from other text.
+It is fitted on notices made of the ways to grant a licence and the names of licences, on
+sentences from their texts, and on a bounded sample of paragraphs of the corpus.  The
+probability from which on a prediction counts is set on notices and paragraphs that were held
+out.  A prediction stands only if the paragraph also has the words of a name or most of a
+sentence of that family.  L1 regularisation leaves few n-grams, so scoring is an expression
+over each paragraph without joins or shuffles.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,47 +23,99 @@ from pyspark.sql import functions as F
 
 from nestmart.llm.lines import lines_of
 
-#: Notices by which works commonly name their licence.
-NOTICES = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ],
+#: What each family is called: names, short forms and SPDX identifiers.
+NAMES = {
+    "MIT": ["the MIT License", "the MIT licence", "MIT", "an MIT-style license", "the Expat license"],
     "Apache": [
-        "Licensed under the Apache License, Version 2.0.",
-        "you may not use this file except in compliance with the License",
+        "the Apache License, Version 2.0", "the Apache 2.0 license", "Apache-2.0", "Apache License 2.0", "the Apache Software License",
     ],
     "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "Distributed under the 3-clause BSD License.",
+        "the BSD license", "the 3-clause BSD License", "the 2-clause BSD license", "BSD-3-Clause", "BSD-2-Clause",
+        "the New BSD License", "the Simplified BSD License",
     ],
     "GPL": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU GPL",
+        "the GNU General Public License, version 3", "the GNU General Public License v2 or later", "the GNU GPL", "the GPL",
+        "the GPLv3", "the GPLv2", "GPL-3.0-or-later", "GPL-2.0-only", "GPL version 2",
     ],
-    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "LGPL": ["the GNU Lesser General Public License", "the LGPL", "LGPL-2.1-or-later", "the LGPLv3", "the GNU LGPL, version 3"],
+    "AGPL": ["the GNU Affero General Public License", "the AGPL", "AGPL-3.0-only", "the AGPLv3", "the GNU AGPL version 3"],
+    "MPL": ["the Mozilla Public License, v. 2.0", "the Mozilla Public License", "MPL-2.0", "the MPL 2.0"],
+    "ISC": ["the ISC License", "the ISC licence", "ISC"],
     "CC BY": [
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Licensed under CC BY 4.0.",
+        "a Creative Commons Attribution 4.0 International License", "the Creative Commons Attribution License", "CC BY 4.0",
+        "CC-BY-4.0", "CC BY 3.0", "CC BY",
     ],
     "CC BY-SA": [
-        "This text is available under the Creative Commons Attribution-ShareAlike License.",
-        "Licensed under CC BY-SA 4.0.",
+        "a Creative Commons Attribution-ShareAlike 4.0 International License", "the Creative Commons Attribution-ShareAlike License",
+        "CC BY-SA 4.0", "CC-BY-SA-3.0", "CC BY-SA",
     ],
     "CC BY-NC": [
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License.",
-        "Licensed under CC BY-NC 4.0.",
+        "a Creative Commons Attribution-NonCommercial 4.0 License", "the Creative Commons Attribution-NonCommercial License",
+        "CC BY-NC 4.0", "CC-BY-NC-4.0", "CC BY-NC",
+    ],
+    "CC BY-ND": ["a Creative Commons Attribution-NoDerivatives 4.0 License", "CC BY-ND 4.0", "CC-BY-ND-4.0", "CC BY-ND"],
+    "CC0": ["CC0 1.0 Universal", "CC0", "CC0-1.0", "the Creative Commons CC0 dedication", "the Creative Commons Zero license"],
+    # Licences of no family above; made-up names stand for those that are listed nowhere.
+    "other": [
+        "the Eclipse Public License", "EPL-2.0", "the Artistic License 2.0", "the zlib license", "the Open Font License",
+        "the Python Software Foundation License", "the European Union Public Licence", "the Open Database License",
+        "the Quorvex Public License", "the Tamarin Software License 1.0", "the Blenkin Open License, version 3", "the Vostra Source License",
+        "a custom license", "the Zandt Community License 2.0", "the Microsoft Public License", "a proprietary license",
+    ],
+}
+#: Ways to grant a licence.
+GRANTS = [
+    "Licensed under {}.", "Released under {}", "This project is licensed under {}", "Distributed under the terms of {}.",
+    "SPDX-License-Identifier: {}", "Available under {}", "This work is licensed under {}.", "License: {}",
+    "The source code is published under {}", "You may use it under {}", "It is free software, covered by {}.",
+    "All content is made available under {} unless noted otherwise", "dual-licensed, also under {}", "Code and data are under {}",
+    "The module is {} licensed.", "{} licensed",
+]
+#: Sentences that only the text of a licence or its usual notice has.
+SENTENCES = {
+    "MIT": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+    ],
+    "Apache": ["you may not use this file except in compliance with the License"],
+    "BSD": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+    ],
+    "GPL": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "You should have received a copy of the GNU General Public License along with this program",
     ],
-    "CC0": ["To the extent possible under law, the author has waived all copyright. CC0 1.0 Universal, public domain."],
-    "All rights reserved": ["All rights reserved."],
+    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "CC0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
+    "All rights reserved": ["All rights reserved.", "Copyright 2020 the authors. All rights reserved."],
 }
+#: Text that speaks of such things without granting a licence.
+ORDINARY = [
+    "The driver showed a license to the officer and was free to go", "She renewed her fishing licence under the new law",
+    "A license plate was found at the scene", "Researchers at MIT released a study under embargo", "The bar lost its liquor license",
+    "He was licensed to practise medicine in two states", "The Apache helicopter was released from service", "Copyright law protects authors",
+    "The public has a right to know the terms of the deal", "Tickets are available under the usual terms", "The city granted a building permit",
+    "All rooms are reserved for members", "The software was distributed to all schools", "Creative people have much in common",
+    "You need a license to drive this car", "The general public is welcome", "The licence fee pays for public television",
+    "All seats were reserved and rights of way marked", "All workers have equal rights",
+]
 #: Documents whose paragraphs stand for text without a licence, half of them to set the threshold.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_PARAGRAPHS = 2000
 #: Characters from the start of each sampled document that are read, so that the sample stays small.
 SAMPLE_CHARS = 20_000
-#: Part of a notice's words that a paragraph must share with it.
-MIN_SHARED = 0.6
+#: Part of a name's or sentence's telling words that a paragraph must share with it.
+MIN_SHARED = 0.7
+#: Part of the predictions on held-out text that must be right.
+MIN_PRECISION = 0.99
+#: Words of names that tell no family from another.
+_FILLING = {"a", "an", "the", "or", "later", "only", "version", "v", "international", "0", "1", "2", "3", "4"}
+#: Names that are words of other languages or short for other things, and the words of which one
+#: must stand beside them.
+_AMBIGUOUS = {"mit", "isc"}
+_GRANTING = ["license", "licence", "licensed", "licenses", "spdx"]
 
 _BETWEEN_WORDS = "[^a-z0-9]+"
 
@@ -80,7 +134,7 @@ def _ngrams(text: str) -> set[str]:
 class LicenceModel:
     """Weights of n-grams for each family, the intercepts, and the probability that counts.
 
-    Paragraphs without any of the ``cues`` cannot reach that probability.
+    Paragraphs without any of the ``cues``, which are words, cannot reach that probability.
     """
 
     families: list[str]
@@ -111,53 +165,97 @@ def _probabilities(scores: np.ndarray) -> np.ndarray:
     return scores / scores.sum(axis=1, keepdims=True)
 
 
-def fit_licence_model(paragraphs: list[str], penalty: float = 0.003, steps: int = 600) -> LicenceModel:
-    """Fits the classifier; ``paragraphs`` are examples of text without a licence."""
+def _notices(grants: list[str]) -> list[tuple[str, str]]:
+    """(family, notice) for every way to grant and every name, and the sentences."""
+    named = [(family, grant.format(name)) for family, names in NAMES.items() for name in names for grant in grants]
+    return named + [(family, text) for family, texts in SENTENCES.items() for text in texts for _ in range(len(grants))]
+
+
+def _presence(rows: list[str], place: dict[str, int]) -> np.ndarray:
+    out = np.zeros((len(rows), len(place)), dtype=np.float32)
+    for k, row in enumerate(rows):
+        out[k, [place[g] for g in _ngrams(row) if g in place]] = 1
+    return out
+
+
+def _fit(families: list[str], notices: list[tuple[str, str]], plain: list[str], place: dict[str, int], penalty: float, steps: int):
+    """Weights and intercepts by proximal gradient steps with momentum; both kinds of text weigh the same."""
     shuffled = random.Random(7)
+    texts = []
+    for k, (_, notice) in enumerate(notices):
+        # Some notices lack words, and some stand in other text.
+        kept = [w for w in notice.split() if k % 3 or shuffled.random() > 0.1]
+        texts.append(" ".join([*(shuffled.choice(plain).split()[:12] if k % 4 == 1 else []), *kept]))
+    rows = [*texts, *plain, *ORDINARY * 5]
+    x, y = _presence(rows, place), np.zeros((len(rows), len(families) + 1), dtype=np.float32)
+    labels = [families.index(family) for family, _ in notices]
+    y[np.arange(len(rows)), labels + [len(families)] * (len(rows) - len(labels))] = 1
+    each = y.sum(axis=0)
+    weight = (y / np.maximum(each, 1)).sum(axis=1) / len(each)
+    weight[len(labels) :] *= 4
+    weight = (weight / weight.sum())[:, None]
+    w, b = np.zeros((len(place), len(families)), dtype=np.float32), np.full(len(families), -3.0, dtype=np.float32)
+    ahead, before, rate = w, w, 2.0
+    for step in range(steps):
+        off = ((_probabilities(x @ ahead + b) - y) * weight)[:, :-1]
+        w = ahead - rate * (x.T @ off)
+        w = np.sign(w) * np.maximum(np.abs(w) - rate * penalty, 0)
+        ahead, before = w + step / (step + 3) * (w - before), w
+        b = b - rate * off.sum(axis=0)
+    return w, b
+
+
+def _threshold(families: list[str], scores: np.ndarray, labels: list[str | None]) -> float:
+    """The least probability from which on so many predictions as wanted are right."""
+    found = _probabilities(scores)[:, :-1]
+    best = found.max(axis=1)
+    right = np.array([families[k] == label for k, label in zip(found.argmax(axis=1), labels, strict=True)])
+    order = np.argsort(-best)
+    precise = np.cumsum(right[order]) / np.arange(1, len(order) + 1) >= MIN_PRECISION
+    enough = np.flatnonzero(precise)
+    return float(np.clip(best[order][enough[-1]] if len(enough) else 0.95, 0.5, 0.95))
+
+
+def fit_licence_model(paragraphs: list[str], penalty: float = 0.001, steps: int = 250) -> LicenceModel:
+    """Fits the classifier; ``paragraphs`` are examples of text without a licence.
+
+    A first fit without every other way to grant and half of the paragraphs sets the threshold
+    on these; the model is then fitted on all.
+    """
     plain = [p for p in paragraphs if p.strip()] or ["text"]
-    families = list(NOTICES)
-    texts, labels = [], []
-    for label, family in enumerate(families):
-        for notice in NOTICES[family]:
-            for copy in range(12):
-                words = notice.split()
-                kept = [w for w in words if copy == 0 or shuffled.random() > 0.1]
-                around = shuffled.choice(plain).split()[:15] if copy % 3 == 2 else []
-                texts.append(" ".join([*around, *kept]))
-                labels.append(label)
-    features = sorted({g for t in NOTICES.values() for notice in t for g in _ngrams(notice)})
+    families = [*NAMES, *(f for f in SENTENCES if f not in NAMES)]
+    notices = _notices(GRANTS)
+    features = sorted({g for _, notice in notices for g in _ngrams(notice)})
     place = {g: k for k, g in enumerate(features)}
-
-    def presence(rows: list[str]) -> np.ndarray:
-        out = np.zeros((len(rows), len(features)))
-        for k, row in enumerate(rows):
-            out[k, [place[g] for g in _ngrams(row) if g in place]] = 1
-        return out
-
-    fitted, held_out = plain[::2], plain[1::2]
-    x = presence([*texts, *fitted])
-    y = np.zeros((len(x), len(families) + 1))
-    y[np.arange(len(x)), [*labels, *[len(families)] * len(fitted)]] = 1
-    weight = np.where(np.arange(len(x)) < len(texts), 0.5 / len(texts), 0.5 / len(fitted))[:, None]
-    w, b = np.zeros((len(features), len(families))), np.full(len(families), -3.0)
-    rate = 2.0
-    for _ in range(steps):
-        off = ((_probabilities(x @ w + b) - y) * weight)[:, :-1]
-        w -= rate * (x.T @ off)
-        w = np.sign(w) * np.maximum(np.abs(w) - rate * penalty, 0)
-        b -= rate * off.sum(axis=0)
-    reached = _probabilities(presence(held_out or plain) @ w + b)[:, :-1].max(initial=0)
+    w, b = _fit(families, _notices(GRANTS[::2]), plain[::2], place, penalty, steps)
+    unseen = [(f, t) for f, t in _notices(GRANTS[1::2])] + [(None, p) for p in plain[1::2]]
+    threshold = _threshold(families, _presence([t for _, t in unseen], place) @ w + b, [f for f, _ in unseen])
+    w, b = _fit(families, notices, plain, place, penalty, steps)
     used = np.flatnonzero(np.abs(w).max(axis=1) > 0)
-    threshold = float(min(max(0.5, 1.05 * reached), 0.9))
+    usual = Counter(word for p in plain for word in set(_normal(p).split()))
     return LicenceModel(
         families,
-        {features[k]: w[k].tolist() for k in used},
-        b.tolist(),
+        {features[k]: [round(float(v), 5) for v in w[k]] for k in used},
+        [float(v) for v in b],
         threshold,
-        [features[k] for k in _cues(w, b, threshold)],
+        # Of each n-gram the word that other text has least.
+        sorted({min(features[k].split(), key=lambda word: (usual[word], word)) for k in _cues(w, b, threshold)}),
     )
 
 
+def _templates(family: str) -> list[list[str]]:
+    """The telling words of each name and sentence of a family."""
+    if family == "other":
+        return [["license"], ["licence"], ["licensed"]]
+    found = set()
+    for text in NAMES.get(family, []) + SENTENCES.get(family, []):
+        words = frozenset(_normal(text).split()) - {"a", "an", "the"}
+        # A number tells more than nothing if there is but one other word.
+        words = words - _FILLING if len(words - _FILLING) > 1 else words
+        found |= {words | {grant} for grant in _GRANTING} if words <= _AMBIGUOUS else {words}
+    return [sorted(words) for words in sorted(found, key=sorted)]
+
+
 def sample_paragraphs(documents: DataFrame, text_column: str = "text") -> list[str]:
     """Paragraphs without a word of licences, from the distinct texts with the smallest hashes."""
     texts = documents.select(F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text")).where("text is not null")
@@ -181,37 +279,35 @@ def find_licences(documents: DataFrame, model: LicenceModel, id_column: str = "d
     )
     notices = F.array(
         *(
-            F.struct(F.lit(k).alias("family"), F.array(*map(F.lit, sorted(set(_normal(n).split())))).alias("words"))
+            F.struct(F.lit(k).alias("family"), F.array(*map(F.lit, words)).alias("words"))
             for k, family in enumerate(model.families)
-            for n in NOTICES[family]
+            for words in _templates(family)
         )
     )
     intercepts = F.array(*map(F.lit, model.intercepts))
 
     def words_of(line: Column, position: Column) -> Column:
-        text = F.regexp_replace(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), _BETWEEN_WORDS, " ")
-        return F.struct(position.alias("position"), text.alias("text"))
+        return F.struct(position.alias("position"), F.split(F.lower(line), _BETWEEN_WORDS).alias("words"))
 
     def judge(line: Column) -> Column:
-        text = line["text"]
+        text = F.concat(F.lit(" "), F.array_join(line["words"], " "), F.lit(" "))
         scores = F.aggregate(
             F.flatten(F.transform(F.array(text), lambda t: F.filter(features, lambda f: F.contains(t, f["ngram"])))),
             intercepts,
             lambda total, f: F.zip_with(total, f["weights"], lambda a, b: a + b),
             lambda total: F.transform(total, F.exp),
         )
-        return F.struct(line["position"].alias("position"), text.alias("text"), scores.alias("odds"))
+        return F.struct(line["position"].alias("position"), line["words"].alias("words"), scores.alias("odds"))
 
+    # Words are looked up by hash, so a line costs the same however many cues there are.
     cues = F.array(*map(F.lit, model.cues))
-    possible = F.filter(
-        F.transform(lines_of(F.col("text")), words_of), lambda line: F.exists(cues, lambda cue: F.contains(line["text"], cue))
-    )
+    possible = F.filter(F.transform(lines_of(F.col("text")), words_of), lambda line: F.arrays_overlap(line["words"], cues))
     judged = F.transform(possible, judge)
 
     def predicted(line: Column) -> Column:
         best = F.array_max(line["odds"])
         family = F.array_position(line["odds"], best).cast("int") - 1
-        words = F.split(F.trim(line["text"]), " ")
+        words = line["words"]
         shared = F.transform(
             F.filter(notices, lambda n: n["family"] == family),
             lambda n: F.size(F.array_intersect(n["words"], words)) / F.size(n["words"]),

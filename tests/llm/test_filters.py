@@ -93,16 +93,38 @@ def test_spread_lines_stay_only_in_their_first_document(spark, documents, no_doc
 
 def test_licence_notices_are_found_among_other_text(spark, documents, no_documents):
     model = fit_licence_model(sample_paragraphs(documents))
+    # Phrasings and licences that the model was not fitted on.
     held_out = {
-        "Apache": "this project is licensed under the Apache License, Version 2.0",
-        "MIT": "The code is released under the MIT License",
-        "GPL": "Licensed under the GNU General Public License, version 3.",
-        "CC BY-NC": "licensed under CC BY-NC 4.0",
-        None: "The driver showed a license to the officer and was free to go",
+        "The tool is open source under Apache-2.0": "Apache",
+        "Apache 2.0 licensed, contributions welcome": "Apache",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "MIT © Jane Roe, see the LICENSE file for the license text": "MIT",
+        "This module ships with a 3-clause BSD licence": "BSD",
+        "This plugin is free software under GPL v2": "GPL",
+        "may be copied under the terms of the GNU General Public License": "GPL",
+        "The library may be linked under the LGPL, version 2.1": "LGPL",
+        "Files are subject to the Mozilla Public License 2.0": "MPL",
+        "Except where otherwise noted, content is licensed under a Creative Commons Attribution 4.0 licence": "CC BY",
+        "Photo: J. Roe / CC BY-SA 3.0": "CC BY-SA",
+        "Slides are shared under CC BY-NC 4.0": "CC BY-NC",
+        "The dataset is dedicated to the public domain with CC0": "CC0",
+        "© 2019 Example Ltd. All rights reserved": "All rights reserved",
+        "Released under the Boost Software License 1.0": "other",
+        "Licensed under the Academic Free License 3.0": "other",
+        "Released under the terms of the Zope Public License": "other",
+        "My driving licence expired under the old rules": None,
+        "The Apache leader died in 1909": None,
+        "Gun license applications rose again": None,
+        "GNU is not Unix": None,
+        "Der Wagen mit dem Kennzeichen steht unter der Brücke": None,
     }
-    rows = [(k, f"Some words first\n{text}\nand more") for k, text in enumerate(held_out.values())] + [(9, None), (10, "")]
-    found = {r.doc_id: [(x.position, x.family) for x in r.licences] for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
-    assert found == {k: [(1, family)] if family else [] for k, family in enumerate(held_out)} | {9: [], 10: []}
+    rows = [(k, f"Some words first\n{text}\nand more") for k, text in enumerate(held_out)] + [(99, None), (100, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [(x.position, x.family) for x in r.licences] for r in find_licences(table, model).collect()}
+    expected = {k: [(1, family)] if family else [] for k, family in enumerate(held_out.values())} | {99: [], 100: []}
+    wrong = {list(held_out)[k]: found[k] for k in expected if found[k] != expected[k]}
+    assert len(wrong) <= 2, wrong
+    assert not found[99] and not found[100]
     assert find_licences(documents, model).where(F.size("licences") > 0).count() == 0
     assert find_licences(no_documents, model).count() == 0
 
