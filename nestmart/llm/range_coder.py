@@ -52,7 +52,7 @@ def _situations(by_two: np.ndarray, by_one: np.ndarray, before: np.ndarray) -> n
 
 def _learned(predictions: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The predictions to make next time, now that ``ids`` are known."""
-    fresh = ids.astype(np.int32) * 4 + 1
+    fresh = ids * 4 + 1
     lately = (predictions - fresh).view(np.uint32)  # 0 to 2 if the prediction was right
     return fresh + (lately < 3) + ((lately - 1) < 2)
 
@@ -190,12 +190,12 @@ def _encode_part(ids: np.ndarray) -> bytes:
         width = unit * size[step]
         small = np.flatnonzero(width < 1 << _LOW)
         while len(small):
-            out_now = low[small]
-            digits[small, used[small]] = out_now >> _LOW
-            used[small] += 1
+            at, out_now, wider = used[small], low[small], width[small] << 16
+            digits[small, at] = out_now >> _LOW
+            used[small] = at + 1
             low[small] = (out_now & ((1 << _LOW) - 1)) << 16
-            width[small] <<= 16
-            small = small[width[small] < 1 << _LOW]
+            width[small] = wider
+            small = small[wider < 1 << _LOW]
     for _ in range(3):
         digits[np.arange(blocks), used] = low >> _LOW
         used += 1
@@ -234,15 +234,17 @@ def _decode_part(chunk: bytes, before: int, damaged: Callable[[int], None] | Non
     blocks = -(-length // BLOCK_IDS)
     sizes, sums = np.frombuffer(chunk, dtype="<u4", count=2 * blocks, offset=at).reshape(2, blocks)
     at += 8 * blocks
-    digits = np.zeros(int(sizes.sum()) // 2 + 3, dtype=np.int64)
-    digits[:-3] = np.frombuffer(chunk, dtype="<u2", count=len(digits) - 3, offset=at)
+    n_digits = int(sizes.sum()) // 2
+    digits = np.zeros(n_digits + 3 + 2 * BLOCK_IDS, dtype=np.int64)  # a damaged block may read two for each id
+    digits[:n_digits] = np.frombuffer(chunk, dtype="<u2", count=n_digits, offset=at)
     place = (np.cumsum(sizes.astype(np.int64)) - sizes) // 2
     near, far = (hashes.astype(np.int64) for hashes in _context_hashes(n_known))
     first_slots = (np.arange(2 * blocks) << _SLOTS).reshape(2, blocks)
     first_situations = np.arange(blocks) * _SITUATIONS
     table = np.full(2 * blocks << _SLOTS, _NONE, dtype=np.int32)
     counts = np.tile(_first_counts(), blocks)
-    last, second, came = np.zeros(blocks, dtype=np.int64), np.zeros(blocks, dtype=np.int64), np.full(blocks, 2)
+    last = second = np.zeros(blocks, dtype=np.int32)
+    came = np.full(blocks, 2, dtype=np.int32)
     width = np.full(blocks, 1 << (_LOW + 15), dtype=np.int64)
     code = (digits[place] << 32) | (digits[place + 1] << 16) | digits[place + 2]
     place += 3
@@ -257,8 +259,8 @@ def _decode_part(chunk: bytes, before: int, damaged: Callable[[int], None] | Non
         end_two, end_one = unit * (seen >> 32), unit * (seen >> 16 & 0xFFFF)
         code = np.minimum(code, width - 1)  # only a damaged block has more
         after_two, after_one = code >= end_two, code >= end_one
-        came = after_two.astype(np.int64) + after_one
-        now = np.where(after_two, found[1], found[0]).astype(np.int64) >> 2
+        came = after_two.astype(np.int32) + after_one
+        now = np.where(after_two, found[1], found[0]) >> 2
         start = end_two * after_two
         width, whole = np.where(after_two, end_one - end_two, end_two), width
         # Where neither prediction holds the code, the id is the one whose interval does.
@@ -270,10 +272,12 @@ def _decode_part(chunk: bytes, before: int, damaged: Callable[[int], None] | Non
         code -= start
         small = np.flatnonzero(width < 1 << _LOW)
         while len(small):
-            code[small] = (code[small] << 16) | digits[np.minimum(place[small], len(digits) - 1)]
-            place[small] += 1
-            width[small] <<= 16
-            small = small[width[small] < 1 << _LOW]
+            at = place[small]
+            wider = width[small] << 16
+            code[small] = (code[small] << 16) | digits[at]
+            place[small] = at + 1
+            width[small] = wider
+            small = small[wider < 1 << _LOW]
         counts[situation] = seen + _COUNT[came]
         table[slots] = _learned(found, now)
         last, second = now, last
