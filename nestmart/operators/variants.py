@@ -2,87 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Levels of nesting that are opened within one pass over the rows.
-LEVELS = 8
-
-
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value worked out once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _kind(value: Column) -> Column:
-    """The outermost SQL type of a variant, such as ``OBJECT``, ``ARRAY`` or ``BIGINT``."""
-    return F.substring_index(F.schema_of_variant(value), "<", 1)
-
-
-def _json_type(kind: Column) -> Column:
-    return (
-        F.when(kind == "VOID", "null")
-        .when(kind.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(kind))
-        .otherwise("number")
-    )
-
+# The fields are noted in Python workers; ship the code with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _members(parent: Column) -> Column:
-    """The members of an object or array: ``(path, kind, value)``."""
-
-    def member(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), _kind(value).alias("kind"), value.alias("value"))
-
-    path, value = parent["path"], parent["value"]
-    prefix = F.when(path == "", path).otherwise(F.concat(path, F.lit(".")))
-    fields = F.map_entries(value.try_cast("map<string, variant>"))
-    return F.when(
-        parent["kind"] == "OBJECT", F.transform(fields, lambda f: member(F.concat(prefix, f["key"]), f["value"]))
-    ).otherwise(F.transform(value.try_cast("array<variant>"), lambda e: member(F.concat(path, F.lit("[]")), e)))
-
-
-def _descend(parents: Column, levels: int) -> Column:
-    """``(fields, open)``: what lies up to ``levels`` below the parents, and what to open next."""
-
-    def note(members: Column) -> Column:
-        # As strings, which are compared by hash and not pair by pair.
-        found = F.array_distinct(F.transform(members, lambda m: F.concat(m["kind"], F.lit(" "), m["path"])))
-        nested = F.filter(members, lambda m: m["kind"].isin("OBJECT", "ARRAY"))
-        if levels == 1:
-            return F.struct(found.alias("fields"), nested.alias("open"))
-        return _with(
-            _descend(nested, levels - 1),
-            lambda deeper: F.struct(F.concat(found, deeper["fields"]).alias("fields"), deeper["open"].alias("open")),
-        )
+#: Levels of nesting that are opened by recursion; what lies deeper waits its turn in a list.
+LEVELS = 8
 
-    return _with(F.flatten(F.transform(parents, _members)), note)
+_TYPES = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+
+
+def _fields_of(document: object) -> frozenset[tuple[str, str]]:
+    """The distinct ``(path, type)`` of all that a parsed document holds."""
+    found: set[tuple[str, str]] = set()
+    waiting = [("", [document])]
+
+    def note(path: str, parents: list, levels: int) -> None:
+        """Note the members of all objects and arrays at a path together, as a list has many alike."""
+        prefix = f"{path}." if path else ""
+        members: dict[str, list] = {}
+        for parent in parents:
+            if type(parent) is dict:
+                for key, value in parent.items():
+                    members.setdefault(prefix + key, []).append(value)
+            elif type(parent) is list and parent:
+                members.setdefault(f"{path}[]", []).extend(parent)
+        for at, values in members.items():
+            kinds = set(map(type, values))
+            found.update((at, _TYPES[kind]) for kind in kinds)
+            if dict in kinds or list in kinds:
+                if levels > 1:
+                    note(at, values, levels - 1)
+                else:
+                    waiting.append((at, values))
+
+    while waiting:
+        note(*waiting.pop(), LEVELS)
+    return frozenset(found)
 
 
 def nested_fields(df: DataFrame, value: str, keep: Sequence[str], out: str = "fields") -> DataFrame:
     """The distinct ``(path, type)`` of all that each row's variant holds: ``(*keep, out)``.
 
     A path is the field names from the top joined by ``.``, with ``[]`` for an array's elements;
-    types are those of JSON.  The variant itself is not among them.  Rows nested deeper than a
-    pass goes have a further row for each pass, with the fields it found, so no field of a row
-    comes twice.  NULL has no fields.  Passes are checkpointed.
+    types are those of JSON.  The variant itself is not among them, and a scalar has no fields.
+    NULL has no row.  The result is checkpointed, so that documents are walked once.
     """
-    top = F.struct(F.lit("").alias("path"), _kind(F.col(value)).alias("kind"), F.col(value).alias("value"))
-    rows = df.where(F.col(value).isNotNull()).select(*keep, F.array(top).alias("_open"))
-
-    def field(note: Column) -> Column:
-        kind = F.substring_index(note, " ", 1)
-        return F.struct(F.substring(note, F.length(kind) + 2, F.length(note)).alias("path"), _json_type(kind).alias("type"))
-
-    # Numbers of several SQL types are one field.
-    fields = F.array_distinct(F.array_sort(F.transform("_found.fields", field)))
-    passes = None
-    while True:
-        # A generator keeps the optimizer from repeating the work for both columns made of it.
-        found = rows.select(*keep, F.explode(F.array(_descend(F.col("_open"), LEVELS))).alias("_found"))
-        rows = found.select(*keep, fields.alias(out), F.col("_found.open").alias("_open")).checkpoint(eager=True)
-        passes = rows.select(*keep, out) if passes is None else passes.unionByName(rows.select(*keep, out))
-        rows = rows.where(F.size("_open") > 0).drop(out)
-        if rows.isEmpty():
-            return passes
+    rows = df.where(F.col(value).isNotNull()).select(*keep, F.to_json(value).alias("_text"))
+    fields = pa.list_(pa.struct([("path", pa.string()), ("type", pa.string())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Many documents have the same fields; each set is turned into an Arrow value once.
+            sets: dict[frozenset[tuple[str, str]], int] = {}
+            which = [sets.setdefault(_fields_of(json.loads(text.as_py(), parse_int=float)), len(sets)) for text in batch.column(len(keep))]
+            distinct = pa.array([[{"path": path, "type": kind} for path, kind in sorted(held)] for held in sets], fields)
+            columns = [*batch.columns[: len(keep)], distinct.take(pa.array(which, pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keep, out])
+
+    kept = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema[: len(keep)])
+    return rows.mapInArrow(run, f"{kept}, `{out}` array<struct<path: string, type: string>>").checkpoint(eager=True)

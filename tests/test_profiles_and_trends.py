@@ -58,3 +58,13 @@ def test_members_by_day_equal_looking_at_every_day(spark):
     found = members_by_day(documents.union(documents), "kinds").collect()
     assert {(r.day, r.member): r.holders for r in found} == expected and len(found) == len(expected)
     assert members_by_day(documents.limit(0), "kinds").count() == 0
+
+
+def test_a_document_has_one_row_however_deep_it_is(spark):
+    checkpoint_dir(spark)
+    deep = {"end": None}
+    for _ in range(300):
+        deep = {"a": [deep, {"b": 1}]}
+    parsed = spark.createDataFrame([(json.dumps(deep),)], "body string").select(parse_variant("body").alias("doc"))
+    (row,) = nested_fields(parsed, "doc", []).collect()
+    assert {(f.path, f.type) for f in row.fields} == fields_of(deep)
