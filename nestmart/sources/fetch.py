@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from nestmart.functions.jsontext import with_parsed
 from nestmart.sources.tables import append_table, read_table_or_empty
-from nestmart.workspace import checkpoint_dir
+from nestmart.workspace import Workspace, checkpoint_dir
 
 # The fetch loop and fetchers run in Python workers; ship their code with each task so the
 # executors need no copy of this package.
@@ -117,8 +117,12 @@ def fetch_pending(urls: DataFrame, fetcher: Fetcher, table: str, workers: int =
     checkpoint_dir(spark)
     pending = urls.select(F.col("url").cast("string")).distinct().join(final, "url", "left_anti").checkpoint(eager=True)
     pieces = -(-pending.count() // (workers * piece))
+    # A folder for each piece, so that a piece reads its own URLs and not the whole list.
+    dealt = Workspace.of(spark).fresh("pending")
+    numbered = pending.withColumn("piece", F.pmod(F.xxhash64("url"), F.lit(max(pieces, 1))).cast("int"))
+    numbered.repartition("piece").write.partitionBy("piece").parquet(dealt)
     for number in range(pieces):
-        part = pending.where(F.pmod(F.xxhash64("url"), F.lit(pieces)) == number)
+        part = read_table_or_empty(spark, f"{dealt}/piece={number}", "url string")
         append_table(fetch_documents(part, fetcher, workers, **options), table)
     return read_table_or_empty(spark, table, FETCH_SCHEMA)
 

@@ -7,6 +7,7 @@ import os
 import time
 import uuid
 
+from nestmart.sources import fetch
 from nestmart.sources.fetch import fetch_documents, fetch_pending, list_urls
 
 API = "https://catalog.example.test/api/v2"
@@ -90,3 +91,19 @@ def test_waits_grow_while_the_service_is_busy(spark):
     start = time.monotonic()
     (row,) = fetch_documents(urls, TableFetcher(), workers=1, per_sec=0, retries=2, busy_wait=0.5).collect()
     assert row.attempts == 3 and time.monotonic() - start >= 0.5 + 1.0
+
+
+def test_a_piece_reads_its_own_urls_alone(spark, tmp_path, monkeypatch):
+    pieces = []
+
+    def noted(urls, *args, **options):
+        pieces.append((set(urls.inputFiles()), {row.url for row in urls.collect()}))
+        return fetch_documents(urls, *args, **options)
+
+    monkeypatch.setattr(fetch, "fetch_documents", noted)
+    urls = {f"{API}/creature/{k}/" for k in range(40)}
+    table = str(tmp_path / "answers")
+    fetch_pending(spark.createDataFrame([(u,) for u in urls], "url string"), TableFetcher(), table, workers=1, piece=10, per_sec=0, busy_wait=0)
+    assert len(pieces) == 4 and set.union(*(asked for _, asked in pieces)) == urls
+    files = [file for read, asked in pieces if asked for file in read]
+    assert files and len(files) == len(set(files))
