@@ -220,7 +220,8 @@ def stage_files(spark: SparkSession, rows: DataFrame, staging_root: str) -> Data
         "resource", "file_name", "line_no", "url", "fetched_at", "status", "payload",
         F.current_timestamp().alias("copied_at"), F.current_user().alias("copied_by"), "dt",
     )
-    stamped.write.mode("append").partitionBy("resource", "dt").parquet(staging_root)
+    # Few files for each date: readers that follow the table pay for every file.
+    stamped.hint("rebalance", "resource", "dt").write.mode("append").partitionBy("resource", "dt").parquet(staging_root)
     return stamped
 
 
