@@ -155,3 +155,18 @@ def test_a_large_log_file_is_numbered_split_by_split(spark, tmp_path):
     rows = [(n, i + 1, line) for n, text in zip(names, (lines, lines[:5]), strict=True) for i, line in enumerate(text)]
     batch, _ = runlog.parse_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
     assert oracle.rows_of_df(spark.read.parquet(str(tmp_path / "records"))) == oracle.rows_of_df(batch)
+
+
+def test_a_load_writes_one_file_for_each_date(spark, tmp_path):
+    """Made-up rows; small partitions are not merged, as in a load of many gigabytes."""
+    rows = spark.range(400).selectExpr(
+        "concat('landing/creature/dt=2026-01-1', id % 3, '/run-', id % 30, '.jsonl') file_name", "cast(id as int) line_no",
+        "'u' url", "timestamp'2026-01-01' fetched_at", "200 status", "'{}' body",
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        fetches.stage_files(spark, rows, str(tmp_path / "staging"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    staged = spark.read.parquet(str(tmp_path / "staging"))
+    assert staged.count() == 400 and len(staged.inputFiles()) == 3
