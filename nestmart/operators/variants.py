@@ -68,5 +68,6 @@ def nested_fields(df: DataFrame, value: str, keep: Sequence[str], out: str = "fi
             columns = [*batch.columns[: len(keep)], distinct.take(pa.array(which, pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, out])
 
-    kept = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema[: len(keep)])
-    return rows.mapInArrow(run, f"{kept}, `{out}` array<struct<path: string, type: string>>").checkpoint(eager=True)
+    columns = [f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema[: len(keep)]]
+    columns.append(f"`{out}` array<struct<path: string, type: string>>")
+    return rows.mapInArrow(run, ", ".join(columns)).checkpoint(eager=True)
